@@ -101,11 +101,17 @@ def replay_snapshot(notes: DataFrame, commands: DataFrame,
                                           F.col("seq")).alias("_u")))
     live = life.where(F.col("dead_seq").isNull())
     edited = F.coalesce(F.col("_u.seq") > F.col("born_seq"), F.lit(False))
-    return live.join(latest, "id", "left").select(
+    kept = live.join(latest, "id", "left").select(
         F.col("born_seq").alias("seq"), "id",
         *[F.when(edited, F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in S.PAYLOAD_FIELDS],
         "created_at",
         F.when(edited, F.col("_u.ts")).otherwise(F.col("edited_at")).alias("edited_at"))
+    # A create logged without an id still stored a note; no command can
+    # reach it afterwards, so it stays as created.
+    unreachable = commands.where((F.col("op") == "create") & F.col("id").isNull()).select(
+        "seq", "id", "title", "tags", "body", F.col("ts").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+    return kept.unionByName(unreachable)
 
 
 def _state(note_seq, title, tags, body, created_at, edited_at):
