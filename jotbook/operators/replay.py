@@ -226,3 +226,25 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
     return events.where(F.col("_probe")).select(
         "seq", "ts", F.col("n_notes").cast("bigint").alias("n_notes"),
         F.when(F.col("_min_born") < F.col("seq"), F.col("_min_born")).alias("first_seq"))
+
+
+def command_effects(notes: DataFrame, commands: DataFrame,
+                    buckets: SeqBuckets | None = None) -> DataFrame:
+    """Every command's code and the note right after it:
+    ``seq, ts, op, id, code, title, tags, body, edited_at``.
+
+    The note fields are NULL when no note with that id is stored after the
+    command (deletes, misses, lists). A create logged without an id stored
+    a note only it can show.
+    """
+    buckets = SeqBuckets.fit(commands) if buckets is None else buckets
+    judged = judge(commands, lifecycle(notes, commands))
+    states = replay_states(notes, commands, judged, buckets)
+    keyed = states.select("seq", "ts", "op", "id", "code",
+                          *[F.col(f"after.{c}").alias(c)
+                            for c in ("title", "tags", "body", "edited_at")])
+    unkeyed = judged.where(F.col("id").isNull()).select(
+        "seq", "ts", "op", "id", "code",
+        *[F.when(F.col("op") == "create", F.col(c)).alias(c) for c in ("title", "tags", "body")],
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+    return keyed.unionByName(unkeyed)

@@ -17,12 +17,13 @@ from jotbook.functions.routes import route
 from jotbook.sources import read_note_requests
 
 
-def classify_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct seq with ``op``, ``id``, payload fields and
-    ``reason`` (NULL for a valid command, else ``route`` or ``payload``)."""
-    distinct = requests.dropDuplicates(["seq"])
+def classify_rows(rows: DataFrame) -> DataFrame:
+    """Each row with ``op``, ``id``, payload fields and ``reason`` (NULL for
+    a valid command, else ``route`` or ``payload``). Columns beyond the log's
+    own (such as a stream's event time) are kept."""
+    extra = [c for c in rows.columns if c not in S.NOTE_REQUESTS.fieldNames()]
     r = route(F.col("method"), F.col("path"), F.col("assigned_id"))
-    with_route = distinct.withColumn("_route", r)
+    with_route = rows.withColumn("_route", r)
     op = F.col("_route.op")
     writes = op.isin(*S.WRITE_OPS)
     body = F.when(writes, parse_body(F.col("payload")))
@@ -32,7 +33,12 @@ def classify_requests(requests: DataFrame) -> DataFrame:
         "seq", "ts", "method", "path", "payload", "remote_addr", "ingested_at",
         op.alias("op"), F.col("_route.id").alias("id"),
         body.getField("title").alias("title"), body.getField("tags").alias("tags"),
-        body.getField("body").alias("body"), reason.alias("reason"))
+        body.getField("body").alias("body"), reason.alias("reason"), *extra)
+
+
+def classify_requests(requests: DataFrame) -> DataFrame:
+    """One row per distinct seq, classified as by ``classify_rows``."""
+    return classify_rows(requests.dropDuplicates(["seq"]))
 
 
 def commands_of(classified: DataFrame) -> DataFrame:
