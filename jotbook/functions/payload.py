@@ -14,13 +14,13 @@ Unusable bodies are classified:
   array of strings.
 
 All checks are Spark expressions. The body is parsed once into the typed
-struct; the second, more expensive parses (JSON validity, tag element types)
-run only inside CASE branches reached by the few rows that need them.
+struct; the second parses (JSON validity, tag element types) run only
+inside CASE branches reached by the few rows that need them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BODY_SCHEMA = "title string, tags array<string>, body string, _corrupt string"
@@ -46,40 +46,36 @@ def _tags_all_strings(raw: Column) -> Column:
         F.lit(True))
 
 
-def parse_body(raw: Column) -> Column:
-    """Struct ``(title, tags, body, problem)`` for a raw JSON body column.
+def with_body(df: DataFrame, raw_col: str, guard: Column | None = None) -> DataFrame:
+    """Add ``title``, ``tags``, ``body`` and ``problem`` parsed from ``raw_col``.
 
     ``problem`` is NULL for a usable body, else ``empty``, ``json`` or
-    ``shape``; the payload fields are NULL whenever ``problem`` is set.
+    ``shape``; the payload fields are NULL whenever ``problem`` is set. Rows
+    where ``guard`` is false are not parsed and get NULL in all four.
+
+    The parsed struct is its own column, so the parse runs once per row:
+    the later steps only read its fields.
     """
-    parsed = F.from_json(raw, _BODY_SCHEMA, _BODY_OPTIONS)
+    raw = F.col(raw_col)
+    guard = F.lit(True) if guard is None else guard
+    parsed = F.col("_parsed")
     tags = parsed.getField("tags")
     broken = (parsed.isNull() | parsed.getField("_corrupt").isNotNull()
               | ~raw.rlike(_OBJECT_TEXT))
     problem = (
-        F.when(raw.isNull() | raw.rlike(_BLANK), F.lit("empty"))
+        F.when(~guard, F.lit(None))
+        .when(raw.isNull() | raw.rlike(_BLANK), F.lit("empty"))
         .when(broken, F.when(is_json_text(raw), F.lit("shape")).otherwise(F.lit("json")))
         .when(F.exists(tags, lambda t: t.isNull()), F.lit("shape"))
         .when(F.exists(tags, lambda t: t.rlike(_NON_STRING_LOOKING))
               & ~_tags_all_strings(raw), F.lit("shape"))
-    )
-    ok = problem.isNull()
-    return F.struct(
-        F.when(ok, parsed.getField("title")).alias("title"),
-        F.when(ok, tags).alias("tags"),
-        F.when(ok, parsed.getField("body")).alias("body"),
-        problem.alias("problem"),
-    )
-
-
-def with_payload(df, raw_col: str, problem_col: str = "problem"):
-    """Add ``title``, ``tags``, ``body`` and ``problem`` parsed from ``raw_col``."""
-    parsed = parse_body(F.col(raw_col))
-    return (df.withColumn("_parsed", parsed)
-            .withColumn("title", F.col("_parsed.title"))
-            .withColumn("tags", F.col("_parsed.tags"))
-            .withColumn("body", F.col("_parsed.body"))
-            .withColumn(problem_col, F.col("_parsed.problem"))
+    ).cast("string")
+    ok = guard & F.col("problem").isNull()
+    return (df.withColumn("_parsed", F.when(guard, F.from_json(raw, _BODY_SCHEMA, _BODY_OPTIONS)))
+            .withColumn("problem", problem)
+            .withColumn("title", F.when(ok, parsed.getField("title")))
+            .withColumn("tags", F.when(ok, tags))
+            .withColumn("body", F.when(ok, parsed.getField("body")))
             .drop("_parsed"))
 
 

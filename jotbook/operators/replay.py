@@ -86,32 +86,58 @@ def replay_outcomes(notes: DataFrame, commands: DataFrame, life: DataFrame | Non
         F.when(F.col("op") == "create", F.col("id")).alias("note_id"))
 
 
-def replay_snapshot(notes: DataFrame, commands: DataFrame,
-                    life: DataFrame | None = None) -> DataFrame:
+_VERSION = ("seq", "ts", "title", "tags", "body")
+
+
+def note_facts(commands: DataFrame) -> DataFrame:
+    """Order-free facts per id, in one aggregate over the log: ``born`` (its
+    create), ``last_delete`` (latest delete seq) and ``last_update`` (its
+    latest update). Creates logged without an id are kept apart by seq in
+    ``_orphan``. The aggregate combines map-side, so a hot id costs one
+    partial row per task.
+    """
+    version = F.struct(*_VERSION)
+    op = F.col("op")
+    return (commands.where(op.isin("create", "update", "delete"))
+            .groupBy("id", F.when(F.col("id").isNull(), F.col("seq")).alias("_orphan"))
+            .agg(F.min(F.when(op == "create", version)).alias("born"),
+                 F.max(F.when(op == "delete", F.col("seq"))).alias("last_delete"),
+                 F.max_by(F.when(op == "update", version),
+                          F.when(op == "update", F.col("seq"))).alias("last_update")))
+
+
+def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
+    """The store from the seed ``notes`` and per-id ``facts``.
+
+    A note is born at its seed row's seq, else at its create. It is gone
+    when its latest delete is later than its birth (any delete after the
+    birth removes it), and shows its latest update when that came after
+    the birth (every update between birth and removal succeeds).
+    """
+    seeds = notes.select("id", F.struct(*[F.col(c) for c in S.NOTE_COLUMNS]).alias("_seed"))
+    merged = facts.join(seeds, "id", "full_outer")
+    seed, born, upd = F.col("_seed"), F.col("born"), F.col("last_update")
+    born_seq = F.coalesce(seed.getField("seq"), born.getField("seq"))
+    edited = F.coalesce(upd.getField("seq") > born_seq, F.lit(False))
+    alive = born_seq.isNotNull() & ~F.coalesce(F.col("last_delete") > born_seq, F.lit(False))
+    initial = {c: F.when(seed.isNotNull(), seed.getField(c)).otherwise(born.getField(c))
+               for c in S.PAYLOAD_FIELDS}
+    return merged.where(alive).select(
+        born_seq.alias("seq"), "id",
+        *[F.when(edited, upd.getField(c)).otherwise(initial[c]).alias(c) for c in S.PAYLOAD_FIELDS],
+        F.when(seed.isNotNull(), seed.getField("created_at")).otherwise(born.getField("ts"))
+        .alias("created_at"),
+        F.when(edited, upd.getField("ts")).when(seed.isNotNull(), seed.getField("edited_at"))
+        .cast("timestamp_ntz").alias("edited_at"))
+
+
+def replay_snapshot(notes: DataFrame, commands: DataFrame) -> DataFrame:
     """The store after every command of ``commands``, in the notes schema.
 
-    Only live ids (no successful delete) are kept. For a live note every
-    update after its birth succeeded, so its values are those of its latest
-    update if that came after the birth, else its initial values. Updates
-    are reduced to one row per id with partial aggregation before the join.
+    One aggregate over the log and one join with the seed table: the log is
+    read once and never joined row by row.
     """
-    life = lifecycle(notes, commands) if life is None else life
-    latest = (commands.where((F.col("op") == "update") & F.col("id").isNotNull())
-              .groupBy("id").agg(F.max_by(F.struct("seq", "ts", "title", "tags", "body"),
-                                          F.col("seq")).alias("_u")))
-    live = life.where(F.col("dead_seq").isNull())
-    edited = F.coalesce(F.col("_u.seq") > F.col("born_seq"), F.lit(False))
-    kept = live.join(latest, "id", "left").select(
-        F.col("born_seq").alias("seq"), "id",
-        *[F.when(edited, F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in S.PAYLOAD_FIELDS],
-        "created_at",
-        F.when(edited, F.col("_u.ts")).otherwise(F.col("edited_at")).alias("edited_at"))
-    # A create logged without an id still stored a note; no command can
-    # reach it afterwards, so it stays as created.
-    unreachable = commands.where((F.col("op") == "create") & F.col("id").isNull()).select(
-        "seq", "id", "title", "tags", "body", F.col("ts").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
-    return kept.unionByName(unreachable)
+    return merge_facts(notes, note_facts(commands))
 
 
 def _state(note_seq, title, tags, body, created_at, edited_at):

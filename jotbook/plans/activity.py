@@ -180,7 +180,7 @@ def stale_notes(spark: SparkSession, folder: str, before: dt.datetime = STALE_BE
     """Notes stored at the end whose last activity (create, edit or
     successful read) is before ``before``."""
     run = LogRun(spark, folder)
-    current = replay_snapshot(run.notes, run.commands, run.life)
+    current = replay_snapshot(run.notes, run.commands)
     reads = (run.judged.where((F.col("op") == "get") & F.col("hit"))
              .groupBy("id").agg(F.max("ts").alias("_last_read")))
     last = F.greatest("created_at", "edited_at", "_last_read")

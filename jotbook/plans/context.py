@@ -15,19 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from jotbook.operators.ordered import SeqBuckets
 from jotbook.operators.replay import judge, lifecycle, replay_states
 from jotbook.plans.ingest import classify_requests, commands_of, quarantine_of
-from jotbook.session import checkpoint_dir, scratch_path
+from jotbook.session import scratch_path
 from jotbook.sources import read_note_requests, read_notes
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back, cutting its lineage.
 
-    A reliable checkpoint, not a local one: if an executor is lost later,
-    its partitions are read back from the shared folder, not recomputed
-    from a lost block.
+    Unlike an RDD checkpoint, the written table is columnar: later reads
+    prune columns and push filters into the scan. If an executor is lost
+    later, its partitions are re-read from the shared folder, not
+    recomputed.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
@@ -54,7 +58,7 @@ class LogRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return materialize(classify_requests(read_note_requests(self.spark, self.folder)))
+        return materialize(classify_requests(read_note_requests(self.spark, self.folder)), "classified")
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -72,7 +76,7 @@ class LogRun:
 
     @cached_property
     def judged(self) -> DataFrame:
-        return materialize(judge(self.commands, self.life))
+        return materialize(judge(self.commands, self.life), "judged")
 
     @cached_property
     def buckets(self) -> SeqBuckets:

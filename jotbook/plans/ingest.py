@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
-from jotbook.functions.payload import parse_body
+from jotbook.functions.payload import with_body
 from jotbook.functions.routes import route
 from jotbook.sources import read_note_requests
 
@@ -23,17 +23,15 @@ def classify_rows(rows: DataFrame) -> DataFrame:
     own (such as a stream's event time) are kept."""
     extra = [c for c in rows.columns if c not in S.NOTE_REQUESTS.fieldNames()]
     r = route(F.col("method"), F.col("path"), F.col("assigned_id"))
-    with_route = rows.withColumn("_route", r)
-    op = F.col("_route.op")
-    writes = op.isin(*S.WRITE_OPS)
-    body = F.when(writes, parse_body(F.col("payload")))
-    reason = (F.when(op.isNull(), F.lit("route"))
-              .when(writes & body.getField("problem").isNotNull(), F.lit("payload")))
-    return with_route.select(
+    routed = rows.withColumn("_route", r).withColumn("op", F.col("_route.op")) \
+        .withColumn("id", F.col("_route.id"))
+    writes = F.coalesce(F.col("op").isin(*S.WRITE_OPS), F.lit(False))
+    parsed = with_body(routed, "payload", guard=writes)
+    reason = (F.when(F.col("op").isNull(), F.lit("route"))
+              .when(F.col("problem").isNotNull(), F.lit("payload")))
+    return parsed.select(
         "seq", "ts", "method", "path", "payload", "remote_addr", "ingested_at",
-        op.alias("op"), F.col("_route.id").alias("id"),
-        body.getField("title").alias("title"), body.getField("tags").alias("tags"),
-        body.getField("body").alias("body"), reason.alias("reason"), *extra)
+        "op", "id", "title", "tags", "body", reason.alias("reason"), *extra)
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:

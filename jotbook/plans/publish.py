@@ -73,7 +73,7 @@ def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = N
         commands = spark.read.schema(S.COMMANDS).parquet(f"{root}/commands")
         run = LogRun(spark, folder, commands=commands)
         _write_once(replay_outcomes(run.notes, commands, run.life), f"{root}/outcomes")
-        _write_once(replay_snapshot(run.notes, commands, run.life), f"{root}/notes")
+        _write_once(replay_snapshot(run.notes, commands), f"{root}/notes")
         notes = spark.read.schema(S.NOTES).parquet(f"{root}/notes")
         _write_once(export_lines(notes).orderBy("seq").select("line"), f"{root}/export", "text")
         _mark(spark, root, key)
@@ -122,7 +122,7 @@ def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None
         if not _complete(spark, f"{day_root}/{MARKER}", "json"):
             commands = log.where(F.col("day") == F.lit(day)).drop("day")
             life = lifecycle(store, commands)
-            (replay_snapshot(store, commands, life)
+            (replay_snapshot(store, commands)
              .write.mode("overwrite").parquet(f"{day_root}/store"))
             live = spark.read.schema(S.NOTES).parquet(f"{day_root}/store").count()
             (_day_counts(judge(commands, life), day, live)

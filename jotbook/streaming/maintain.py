@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook import schema as S
+from jotbook.operators.replay import merge_facts, note_facts
 from jotbook.plans.ingest import classify_requests
 from jotbook.streaming.requests import _run, request_stream
 from jotbook.streaming.sinks import latest_per_key, read_batches, write_batch
@@ -36,14 +36,8 @@ def maintain_stream(spark: SparkSession, source: str, root: str, *,
                     files_per_batch: int | None = None, available_now: bool = True):
     """Run the per-note aggregate stream; writes ``{root}/changes`` revisions."""
     commands = classify_requests(request_stream(spark, source, files_per_batch)) \
-        .where(F.col("reason").isNull() & F.col("op").isin("create", "update", "delete"))
-    version = F.struct("seq", "ts", "title", "tags", "body")
-    op = F.col("op")
-    per_note = commands.groupBy(
-        "id", F.when(F.col("id").isNull(), F.col("seq")).alias("_orphan")).agg(
-        F.min(F.when(op == "create", version)).alias("born"),
-        F.max(F.when(op == "delete", F.col("seq"))).alias("last_delete"),
-        F.max_by(F.when(op == "update", version), F.when(op == "update", F.col("seq"))).alias("last_update"))
+        .where(F.col("reason").isNull())
+    per_note = note_facts(commands)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/changes", batch_id)
@@ -55,17 +49,4 @@ def maintain_stream(spark: SparkSession, source: str, root: str, *,
 def current_table(spark: SparkSession, notes: DataFrame, root: str) -> DataFrame:
     """The seed table merged with the latest per-note aggregates."""
     changes = latest_per_key(read_batches(spark, f"{root}/changes", CHANGES_DDL), ["id", "_orphan"])
-    seeds = notes.select("id", F.struct(*[F.col(c) for c in S.NOTE_COLUMNS]).alias("_seed"))
-    merged = changes.join(seeds, "id", "full_outer")
-    seed, born, upd = F.col("_seed"), F.col("born"), F.col("last_update")
-    born_seq = F.coalesce(seed.seq, born.seq)
-    edited = F.coalesce(upd.seq > born_seq, F.lit(False))
-    alive = born_seq.isNotNull() & ~F.coalesce(F.col("last_delete") > born_seq, F.lit(False))
-    initial = {c: F.when(seed.isNotNull(), seed.getField(c)).otherwise(born.getField(c))
-               for c in S.PAYLOAD_FIELDS}
-    return merged.where(alive).select(
-        born_seq.alias("seq"), "id",
-        *[F.when(edited, upd.getField(c)).otherwise(initial[c]).alias(c) for c in S.PAYLOAD_FIELDS],
-        F.when(seed.isNotNull(), seed.created_at).otherwise(born.ts).alias("created_at"),
-        F.when(edited, upd.ts).when(seed.isNotNull(), seed.edited_at)
-        .cast("timestamp_ntz").alias("edited_at"))
+    return merge_facts(notes, changes)
