@@ -243,3 +243,16 @@ def rapid_overwrites(spark: SparkSession, folder: str, within_ms: int = 1000) ->
     return (prev.where(F.col("_prev").isNotNull())
             .select("seq", "id", F.col("_prev.seq").alias("prev_seq"), gap.alias("gap_ms"))
             .where(F.col("gap_ms") < within_ms))
+
+
+def verify_assigned_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids assigned on create that were used by more than one create or
+    already belonged to a stored note; no rows means the ids are sound."""
+    run = LogRun(spark, folder)
+    creates = (run.commands.where((F.col("op") == "create") & F.col("id").isNotNull())
+               .groupBy("id").agg(F.count_distinct("seq").alias("n_creates")))
+    stored = run.notes.select("id").where(F.col("id").isNotNull()).distinct() \
+        .withColumn("in_notes", F.lit(True))
+    checked = creates.join(stored, "id", "left").select(
+        "id", "n_creates", F.coalesce("in_notes", F.lit(False)).alias("in_notes"))
+    return checked.where((F.col("n_creates") > 1) | F.col("in_notes"))
