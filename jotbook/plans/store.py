@@ -49,3 +49,28 @@ def validate_notes_export(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("edited_at") < F.col("created_at"), F.lit("edit_before_create")),
         F.when(F.exists("tags", lambda t: t.isNull()), F.lit("null_tag")))
     return (j.select("seq", "id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")))
+
+
+# Reference SQL (DuckDB, tables as views) for the export jobs.
+LIST_NOTES_SQL = """
+SELECT row_number() OVER (ORDER BY seq) AS position, * FROM notes
+"""
+
+OLDEST_NOTE_SQL = """
+SELECT * FROM notes
+WHERE id = (SELECT id FROM notes ORDER BY seq LIMIT 1)
+ORDER BY seq LIMIT 1
+"""
+
+VALIDATE_NOTES_SQL = """
+WITH flagged AS (
+  SELECT seq, id, [
+    CASE WHEN NOT coalesce(regexp_full_match(id, '[A-Za-z0-9_-]{16}'), false) THEN 'id_format' END,
+    CASE WHEN id IS NOT NULL AND count(*) OVER (PARTITION BY id) > 1 THEN 'id_repeated' END,
+    CASE WHEN seq IS NOT NULL AND count(*) OVER (PARTITION BY seq) > 1 THEN 'seq_repeated' END,
+    CASE WHEN edited_at < created_at THEN 'edit_before_create' END,
+    CASE WHEN list_contains(list_transform(tags, lambda t: t IS NULL), true) THEN 'null_tag' END
+  ] AS rules
+  FROM notes)
+SELECT seq, id, rule FROM (SELECT seq, id, unnest(rules) AS rule FROM flagged) WHERE rule IS NOT NULL
+"""
