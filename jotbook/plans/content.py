@@ -21,20 +21,23 @@ def current_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tag_occurrences(notes: DataFrame) -> DataFrame:
-    return (notes.select("id", F.posexplode("tags").alias("pos", "tag"))
+    return (notes.select("seq", "id", F.posexplode("tags").alias("pos", "tag"))
             .where(F.col("tag").isNotNull()))
 
 
 def tag_index_of(notes: DataFrame) -> DataFrame:
-    """One row per (tag, note): first 1-based position and occurrences."""
-    return (_tag_occurrences(notes).groupBy("tag", "id")
+    """One row per (tag, note): first 1-based position and occurrences.
+
+    Notes are told apart by seq as well as id, so notes stored without an
+    id stay separate."""
+    return (_tag_occurrences(notes).groupBy("tag", "seq", "id")
             .agg((F.min("pos") + 1).cast("int").alias("first_position"),
                  F.count(F.lit(1)).cast("int").alias("n_times")))
 
 
 def tag_index(spark: SparkSession, folder: str) -> DataFrame:
     """Inverted index from tag to the notes carrying it; written as a table."""
-    return publish(tag_index_of(current_notes(spark, folder)), "tag_index")
+    return publish(tag_index_of(current_notes(spark, folder)).drop("seq"), "tag_index")
 
 
 def tag_counts_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +97,11 @@ def render_command_responses(spark: SparkSession, folder: str) -> DataFrame:
     other outcome answers status and message.
     """
     run = LogRun(spark, folder)
-    rows = run.states.where(F.col("op") != "list")
+    keyed = run.states.where(F.col("op") != "list")
+    unkeyed = run.judged.where(F.col("id").isNull() & (F.col("op") != "list")) \
+        .withColumn("before", F.lit(None).cast(keyed.schema["before"].dataType))
+    rows = keyed.select("seq", "op", "id", "hit", "code", "status", "message", "before") \
+        .unionByName(unkeyed.select("seq", "op", "id", "hit", "code", "status", "message", "before"))
     before = F.col("before")
     note = note_object(before.title, before.tags, before.body, F.col("id"),
                        before.created_at, before.edited_at)
