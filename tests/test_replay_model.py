@@ -182,3 +182,30 @@ def test_outcome_reports_match_model(spark, case):
             prev[o["id"]] = o
     got = {r["seq"]: (r["prev_seq"], r["gap_ms"]) for r in _rows(activity.rapid_overwrites(spark, folder))}
     assert got == rapid
+
+
+def test_many_buckets_match_model(spark, case):
+    """Small seq buckets spread every note over many buckets, exercising the
+    carry between buckets that keeps hot notes off a single task."""
+    from jotbook.operators.ordered import SeqBuckets
+    from jotbook.operators.replay import list_sizes, replay_reads, version_history
+    from jotbook.plans.context import LogRun
+    run = LogRun(spark, case["folder"])
+    buckets = SeqBuckets.fit(run.commands, rows_per_bucket=7)
+    assert (buckets.width * 7) < (max(c["seq"] for c in case["cmds"]) - min(c["seq"] for c in case["cmds"]))
+    from jotbook.operators.replay import replay_states
+    states = replay_states(run.notes, run.commands, run.judged, buckets)
+    got = {r.seq: r for r in replay_reads(states).collect()}
+    for seq, note in case["reads"].items():
+        assert got[seq].hit == (note is not None)
+        if note is not None:
+            assert (got[seq].note_seq, got[seq].title, got[seq].tags, got[seq].body) == \
+                (note["seq"], note["title"], note["tags"], note["body"])
+    sizes = {r.seq: (r.n_notes, r.first_seq)
+             for r in list_sizes(run.notes, run.judged, run.life, buckets).collect()}
+    assert sizes == case["lists"]
+    small = {(r.id, r.version): (r.from_seq, r.to_seq, r.deleted)
+             for r in version_history(run.notes, run.judged, buckets).collect()}
+    large = {(r.id, r.version): (r.from_seq, r.to_seq, r.deleted)
+             for r in version_history(run.notes, run.judged, SeqBuckets.fit(run.commands)).collect()}
+    assert small == large
