@@ -89,23 +89,38 @@ def replay_outcomes(notes: DataFrame, commands: DataFrame, life: DataFrame | Non
 _VERSION = ("seq", "ts", "title", "tags", "body")
 
 
-def note_facts(commands: DataFrame) -> DataFrame:
+def note_facts(commands: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Order-free facts per id, in one aggregate over the log: ``born`` (its
     create), ``last_delete`` (latest delete seq) and ``last_update`` (its
-    latest update). Creates logged without an id are kept apart by seq in
-    ``_orphan``. The aggregate combines map-side, so a hot id costs one
+    latest update). The aggregate combines map-side, so a hot id costs one
     partial row per task.
+
+    Creates logged without an id are dropped, or with ``keep_orphans`` kept
+    apart by seq in an ``_orphan`` key (for the streaming table, which has
+    no second pass over the log).
     """
     version = F.struct(*_VERSION)
     op = F.col("op")
-    return (commands.where(op.isin("create", "update", "delete"))
-            .groupBy("id", F.when(F.col("id").isNull(), F.col("seq")).alias("_orphan"))
+    rows = commands.where(op.isin("create", "update", "delete"))
+    if keep_orphans:
+        keys = ["id", F.when(F.col("id").isNull(), F.col("seq")).alias("_orphan")]
+    else:
+        rows, keys = rows.where(F.col("id").isNotNull()), ["id"]
+    return (rows.groupBy(*keys)
             .agg(F.min(F.when(op == "create", version)).alias("born"),
                  F.max(F.when(op == "delete", F.col("seq"))).alias("last_delete"),
                  F.max_by(F.when(op == "update", version),
                           F.when(op == "update", F.col("seq"))).alias("last_update")))
 
 
+def orphan_notes(commands: DataFrame) -> DataFrame:
+    """Notes stored by creates logged without an id: no command can reach
+    them afterwards, so they stay as created."""
+    return commands.where((F.col("op") == "create") & F.col("id").isNull()).select(
+        "seq", "id", "title", "tags", "body", F.col("ts").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+
+
 def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
     """The store from the seed ``notes`` and per-id ``facts``.
 
@@ -134,10 +149,11 @@ def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
 def replay_snapshot(notes: DataFrame, commands: DataFrame) -> DataFrame:
     """The store after every command of ``commands``, in the notes schema.
 
-    One aggregate over the log and one join with the seed table: the log is
-    read once and never joined row by row.
+    One aggregate over the log, hash-partitioned by id, and one join with
+    the seed table on the same partitioning: the log is read once and never
+    joined row by row.
     """
-    return merge_facts(notes, note_facts(commands))
+    return merge_facts(notes, note_facts(commands)).unionByName(orphan_notes(commands))
 
 
 def _state(note_seq, title, tags, body, created_at, edited_at):

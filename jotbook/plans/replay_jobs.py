@@ -39,16 +39,16 @@ def replay_current_notes(spark: SparkSession, folder: str) -> DataFrame:
 AS_OF = dt.datetime(2024, 3, 15)
 
 
-def notes_as_of(notes: DataFrame, commands: DataFrame, before: dt.datetime) -> DataFrame:
-    """The store after every command with ``ts`` before ``before``."""
-    return replay_snapshot(notes, commands.where(F.col("ts") < F.lit(before).cast("timestamp_ntz")))
+def replay_notes_as_of(spark: SparkSession, folder: str, before: dt.datetime = AS_OF) -> DataFrame:
+    """The store as it stood at ``before`` (commands with ts before it apply).
 
-
-def replay_notes_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The store as it stood at 2024-03-15 00:00:00 (commands before then)."""
+    Repeated deliveries of a line are identical, so the time filter applies
+    to the raw log before deduplication, where it reaches the Parquet scan.
+    """
     notes = read_notes(spark, folder)
-    commands = commands_of(classify_requests(read_note_requests(spark, folder)))
-    return notes_as_of(notes, commands, AS_OF)
+    cutoff = F.lit(before).cast("timestamp_ntz")
+    raw = read_note_requests(spark, folder).where(F.col("ts") < cutoff)
+    return replay_snapshot(notes, commands_of(classify_requests(raw)))
 
 
 def list_request_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def maintain_stream(spark: SparkSession, source: str, root: str, *,
     """Run the per-note aggregate stream; writes ``{root}/changes`` revisions."""
     commands = classify_requests(request_stream(spark, source, files_per_batch)) \
         .where(F.col("reason").isNull())
-    per_note = note_facts(commands)
+    per_note = note_facts(commands, keep_orphans=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/changes", batch_id)
