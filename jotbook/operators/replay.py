@@ -32,23 +32,24 @@ from jotbook.operators.mutate import response_columns
 from jotbook.operators.ordered import (BUCKET, SeqBuckets, first_after, last_before,
                                        running_min_after, running_sum)
 
-_BORN = ["born_seq", "created_at", "seeded", "title", "tags", "body", "edited_at"]
-
-
 def lifecycle(notes: DataFrame, commands: DataFrame) -> DataFrame:
-    """One row per id ever born: ``id, born_seq, created_at, seeded, title,
-    tags, body, edited_at`` (its initial values) and ``dead_seq``."""
+    """One row per id ever born: ``id, born_seq, created_at, seeded`` and
+    ``dead_seq`` (its first delete after birth, NULL while it lives).
+
+    Only fixed-width values are aggregated, so both aggregates are hash
+    aggregates and no note content is shuffled.
+    """
     seeds = notes.where(F.col("id").isNotNull()).select(
-        "id", F.col("seq").alias("born_seq"), "created_at", F.lit(True).alias("seeded"),
-        "title", "tags", "body", "edited_at")
+        "id", F.col("seq").alias("born_seq"), "created_at", F.lit(True).alias("seeded"))
     creates = commands.where((F.col("op") == "create") & F.col("id").isNotNull()).select(
         "id", F.col("seq").alias("born_seq"), F.col("ts").alias("created_at"),
-        F.lit(False).alias("seeded"), "title", "tags", "body",
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+        F.lit(False).alias("seeded"))
     # With unique ids each group has one row; if an id were born twice, the
     # first birth is the one the service finds.
     born = (seeds.unionByName(creates).groupBy("id")
-            .agg(F.min(F.struct(*_BORN)).alias("_b")).select("id", "_b.*"))
+            .agg(F.min("born_seq").alias("born_seq"),
+                 F.min_by("created_at", "born_seq").alias("created_at"),
+                 F.min_by("seeded", "born_seq").alias("seeded")))
     deletes = commands.where((F.col("op") == "delete") & F.col("id").isNotNull()) \
         .select("id", F.col("seq").alias("_dseq"))
     dead = (deletes.join(born.select("id", "born_seq"), "id")
