@@ -122,18 +122,30 @@ def running_sum(rows: DataFrame, key, value: str, out: str,
             .drop("_carry"))
 
 
-def running_min_after(rows: DataFrame, value: str, out: str,
-                      seq: str = "seq", bucket: str = BUCKET) -> DataFrame:
-    """Add ``out``: the minimum non-null ``value`` over all rows with a larger
-    seq, across the whole table (a suffix minimum)."""
-    summary = rows.groupBy(bucket).agg(F.min(value).alias("_in_bucket"))
-    later = Window.orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-    carry = summary.select(bucket, F.min("_in_bucket").over(later).alias("_carry"))
-    inside = Window.partitionBy(bucket).orderBy(seq).rowsBetween(
-        1, Window.unboundedFollowing)
+def sum_before_min_after(rows: DataFrame, sum_value: str, sum_out: str,
+                         min_value: str, min_out: str,
+                         seq: str = "seq", bucket: str = BUCKET) -> DataFrame:
+    """Over the whole table in seq order, add ``sum_out`` (the sum of
+    ``sum_value`` up to and including each row) and ``min_out`` (the minimum
+    non-null ``min_value`` over the rows after it).
+
+    Both scans share one summary per bucket, one join and one window per
+    bucket; only the summary (one row per bucket) is ever in one partition.
+    """
+    summary = rows.groupBy(bucket).agg(F.sum(sum_value).alias("_bs"), F.min(min_value).alias("_bm"))
+    order = Window.orderBy(bucket)
+    carry = summary.select(
+        bucket,
+        F.coalesce(F.sum("_bs").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_cs"),
+        F.min("_bm").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_cm"))
+    inside = Window.partitionBy(bucket).orderBy(seq)
     return (rows.join(carry, on=[bucket], how="left")
-            .withColumn(out, F.least(F.min(value).over(inside), F.col("_carry")))
-            .drop("_carry"))
+            .withColumn(sum_out, F.col("_cs") + F.coalesce(F.sum(sum_value).over(
+                inside.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+            .withColumn(min_out, F.least(F.min(min_value).over(
+                inside.rowsBetween(1, Window.unboundedFollowing)), F.col("_cm")))
+            .drop("_cs", "_cm"))
 
 
 _INDEX_BITS = 33

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from jotbook import schema as S
 from jotbook.operators.mutate import response_columns
 from jotbook.operators.ordered import (BUCKET, SeqBuckets, first_after, last_before,
-                                       running_min_after, running_sum)
+                                       running_sum, sum_before_min_after)
 
 def lifecycle(notes: DataFrame, commands: DataFrame) -> DataFrame:
     """One row per id ever born: ``id, born_seq, created_at, seeded`` and
@@ -264,8 +264,7 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
               .unionByName(never_dead.withColumn("_probe", F.lit(False)).withColumn("seq", F.lit(2 ** 62))))
     events = events.withColumn(BUCKET, F.when(F.col("seq") == 2 ** 62, F.lit(2 ** 40))
                                .otherwise(buckets.of(F.col("seq"))))
-    events = running_sum(events, None, "_delta", "n_notes")
-    events = running_min_after(events, "_born", "_min_born")
+    events = sum_before_min_after(events, "_delta", "n_notes", "_born", "_min_born")
     return events.where(F.col("_probe")).select(
         "seq", "ts", F.col("n_notes").cast("bigint").alias("n_notes"),
         F.when(F.col("_min_born") < F.col("seq"), F.col("_min_born")).alias("first_seq"))
