@@ -34,6 +34,19 @@ def _window_start(ts):
     return F.window(ts, WINDOW).getField("start").cast("timestamp_ntz")
 
 
+def unkeyed_effects(commands: DataFrame) -> DataFrame:
+    """Effects of commands without an id: a list answers 200 and changes
+    nothing; a create logged without an id answers 201 and stores a note
+    no later command can reach."""
+    new = commands.where(F.col("id").isNull())
+    create = F.col("op") == "create"
+    return new.select(
+        "seq", "ts", "op", "id",
+        F.when(create, F.lit(201)).otherwise(F.lit(200)).cast("int").alias("code"),
+        *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+
+
 def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
                  files_per_batch: int | None = None, available_now: bool = True,
                  window_counts: bool = False):
@@ -51,7 +64,7 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
         touched = new.where(F.col("id").isNotNull()).select("id").distinct()
         keyed = command_effects(notes.join(touched, "id", "left_semi"),
                                 history.join(touched, "id", "left_semi"))
-        unkeyed = command_effects(notes.limit(0), new.where(F.col("id").isNull()))
+        unkeyed = unkeyed_effects(new)
         revised = keyed.unionByName(unkeyed).persist()
         write_batch(revised, f"{root}/effects", batch_id)
         if window_counts:
