@@ -147,13 +147,18 @@ def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
         .cast("timestamp_ntz").alias("edited_at"))
 
 
-def replay_snapshot(notes: DataFrame, commands: DataFrame) -> DataFrame:
-    """The store after every command of ``commands``, in the notes schema.
+def replay_snapshot(notes: DataFrame, commands: DataFrame,
+                    as_of_seq: int | None = None) -> DataFrame:
+    """The store after every command of ``commands`` (only those with seq up
+    to ``as_of_seq`` when given: what a list request right after that
+    command returns), in the notes schema.
 
     One aggregate over the log, hash-partitioned by id, and one join with
     the seed table on the same partitioning: the log is read once and never
     joined row by row.
     """
+    if as_of_seq is not None:
+        commands = commands.where(F.col("seq") <= F.lit(as_of_seq))
     return merge_facts(notes, note_facts(commands)).unionByName(orphan_notes(commands))
 
 

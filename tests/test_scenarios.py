@@ -73,6 +73,6 @@ def test_edge_cases(spark):
     assert final["a"].edited_at == T0 + dt.timedelta(seconds=5)
     assert final["b"].edited_at == T0 + dt.timedelta(seconds=14) and final["b"].seq == 3
     assert final["d"].edited_at is None
-    as_of_9 = sorted(r.id for r in replay_snapshot(notes, log.where("seq <= 9")).collect())
+    as_of_9 = sorted(r.id for r in replay_snapshot(notes, log, as_of_seq=9).collect())
     assert as_of_9 == ["a", "b", "c"]
-    assert replay_snapshot(notes, log.where("seq <= 1")).count() == 0
+    assert replay_snapshot(notes, log, as_of_seq=1).count() == 0
