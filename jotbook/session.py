@@ -17,6 +17,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (seen seqs, per-note facts) lives in RocksDB, off the
+    # JVM heap, so it can grow with the log.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
