@@ -61,6 +61,8 @@ def _judge_waiting(key, frames, state):
         state.setTimeoutTimestamp(max(waiting[0][1], watermark + 1))
     elif born_seq is not None or deleted:
         state.update((born_seq, deleted, "[]"))
+    elif state.exists:
+        state.remove()
     if out:
         yield pd.DataFrame(out, columns=["seq", "ts_ms", "op", "id", "hit"])
 

@@ -98,3 +98,37 @@ def test_stream_maintained_table_equals_replay(spark, landing):
     got = current_table(spark, read_notes(spark, folder), root).select(*want.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_bounded_stream_emits_final_outcomes(spark):
+    """Lines landed in request-time order: nothing is dropped, every emitted
+    outcome equals the batch replay's, and all commands older than the
+    bound are emitted once."""
+    import datetime as dt
+
+    import pyspark.sql.functions as F
+
+    from jotbook.operators.replay import replay_outcomes
+    from jotbook.streaming.bounded import bounded_outcomes
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("odd tables not present")
+    table = pq.read_table(f"{folder}/note_requests.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    step = -(-table.num_rows // 4)
+    parts = [(f"{land}/part-{i:03d}.parquet", table.slice(i * step, step)) for i in range(4)]
+    notes = read_notes(spark, folder)
+    for upto in (2, 4):
+        _land(parts, upto)
+        bounded_outcomes(spark, land, notes, f"{root}/out", f"{root}/ck", files_per_batch=1)
+    got = spark.read.parquet(f"{root}/out")
+    assert got.count() == got.select("seq").distinct().count()
+    run = LogRun(spark, folder)
+    want = {r.seq: r.code for r in replay_outcomes(run.notes, run.commands).collect()}
+    emitted = {r.seq: r.code for r in got.collect()}
+    assert all(want[s] == c for s, c in emitted.items())
+    last = run.commands.agg(F.max("ts")).first()[0]
+    early = {r.seq for r in run.commands.where(F.col("ts") <= F.lit(last - dt.timedelta(hours=2))).collect()}
+    assert early <= set(emitted)
