@@ -78,7 +78,7 @@ def export_lines(notes: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the JSON lines as text files, ordered by seq within the export."""
-    lines.orderBy("seq").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("seq").select("line").write.mode("errorifexists").text(path)
 
 
 def export_current_notes_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Shared inputs of the log jobs, built once per run.
 
-The typed commands are checkpointed (lineage cut, written once to the
-checkpoint folder) because every log job reads them several times; the
-judged commands (each with its hit flag and response) are checkpointed for
-the same reason.
+The typed commands are materialized (written once as Parquet to the shared
+checkpoint folder, which cuts lineage) because every log job reads them
+several times; the judged commands (each with its hit flag and response)
+are materialized for the same reason.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -38,7 +38,7 @@ def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -1,16 +1,20 @@
 """Publishing jobs: the nightly store refresh and the day-by-day store.
 
-Outputs go to folders under the shared checkpoint folder (or a given root).
-A run is published by a marker written after all of its tables; readers
-trust only run folders that carry it. Reruns on the same inputs write to the
-same folder, so a finished run is reused and an interrupted one resumes
-table by table: nothing partly written is ever published.
+Outputs go to folders under the shared checkpoint folder (or a given root),
+keyed by the exact input files. Every attempt writes its tables into a new
+attempt folder and nothing is ever deleted or overwritten. An attempt is
+published by a marker, written after all of its tables, that names the
+attempt folder; readers follow only the marker. So a partly written attempt
+(a stopped run) is never visible, a rerun on the same inputs finds the
+marker and reuses the published tables, and a resumed run starts a fresh
+attempt that publishes the same content.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,48 +40,53 @@ def _run_key(kind: str, *inputs: DataFrame) -> str:
     return hashlib.sha256("|".join([kind, *files]).encode()).hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, path: str, fmt: str) -> bool:
-    """True when a committed table is readable at ``path``."""
+def published_attempt(spark: SparkSession, root: str) -> str | None:
+    """The attempt folder the marker under ``root`` names, if published."""
     try:
-        spark.read.format(fmt).load(path).limit(0).collect()
-        return True
+        row = spark.read.json(f"{root}/{MARKER}").first()
     except AnalysisException:
-        return False
+        return None
+    return None if row is None else row["attempt"]
 
 
-def _write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` unless a committed copy already exists (a resumed run)."""
-    if not _complete(df.sparkSession, path, fmt):
-        df.write.mode("overwrite").format(fmt).save(path)
+def _new_attempt(root: str) -> str:
+    return f"{root}/attempt-{uuid.uuid4().hex[:12]}"
 
 
-def _mark(spark: SparkSession, root: str, run_key: str) -> None:
-    (spark.range(1).select(F.lit(run_key).alias("run"))
-     .write.mode("overwrite").json(f"{root}/{MARKER}"))
+def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    df.write.mode("errorifexists").format(fmt).save(path)
+
+
+def _publish(spark: SparkSession, root: str, attempt: str) -> None:
+    """Write the marker naming ``attempt``; fails if another run published first."""
+    spark.range(1).select(F.lit(attempt).alias("attempt")) \
+        .write.mode("errorifexists").json(f"{root}/{MARKER}")
 
 
 def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replay the request log over the last export and publish the new store.
 
-    Publishes, under one run folder: ``commands`` (the typed log),
+    Publishes, in one attempt folder: ``commands`` (the typed log),
     ``quarantine`` (rows that are not commands), ``outcomes`` (the response
     to each command), ``notes`` (the new store version) and ``export`` (the
     store as JSON lines). The marker is written last. Returns the new store.
     """
     key = _run_key("nightly", read_notes(spark, folder), read_note_requests(spark, folder))
     root = root or f"{checkpoint_dir(spark)}/nightly_store_refresh/{key}"
-    if not _complete(spark, f"{root}/{MARKER}", "json"):
+    attempt = published_attempt(spark, root)
+    if attempt is None:
+        attempt = _new_attempt(root)
         raw = LogRun(spark, folder)
-        _write_once(raw.commands, f"{root}/commands")
-        _write_once(raw.quarantine, f"{root}/quarantine")
-        commands = spark.read.schema(S.COMMANDS).parquet(f"{root}/commands")
+        _write(raw.commands, f"{attempt}/commands")
+        _write(raw.quarantine, f"{attempt}/quarantine")
+        commands = spark.read.schema(S.COMMANDS).parquet(f"{attempt}/commands")
         run = LogRun(spark, folder, commands=commands)
-        _write_once(replay_outcomes(run.notes, commands, run.life), f"{root}/outcomes")
-        _write_once(replay_snapshot(run.notes, commands), f"{root}/notes")
-        notes = spark.read.schema(S.NOTES).parquet(f"{root}/notes")
-        _write_once(export_lines(notes).orderBy("seq").select("line"), f"{root}/export", "text")
-        _mark(spark, root, key)
-    return spark.read.schema(S.NOTES).parquet(f"{root}/notes")
+        _write(replay_outcomes(run.notes, commands, run.life), f"{attempt}/outcomes")
+        _write(replay_snapshot(run.notes, commands), f"{attempt}/notes")
+        notes = spark.read.schema(S.NOTES).parquet(f"{attempt}/notes")
+        _write(export_lines(notes).orderBy("seq").select("line"), f"{attempt}/export", "text")
+        _publish(spark, root, attempt)
+    return spark.read.schema(S.NOTES).parquet(f"{attempt}/notes")
 
 
 DAILY_COUNTS = "day date, live_notes bigint, created bigint, updated bigint, deleted bigint, misses bigint"
@@ -96,38 +105,42 @@ def _day_counts(judged: DataFrame, day: dt.date, live: int) -> DataFrame:
 def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None,
                        first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Apply the log one day at a time, each day starting from the previous
-    day's written store, and report the daily figures.
+    day's published store, and report the daily figures.
 
-    The typed commands are written once, partitioned by day, so each day's
-    run reads only its own partition. Each day writes its store version and
-    its counts, then a marker; a rerun skips marked days and rewrites an
-    unmarked one from scratch, so reruns and resumed runs are idempotent.
+    The typed commands are published once, partitioned by day, so each
+    day's run reads only its own partition. Each day publishes its store
+    version and its counts; a rerun reuses published days and redoes an
+    unpublished one in a fresh attempt, so reruns and resumed runs are
+    idempotent.
     """
     key = _run_key("daily", read_notes(spark, folder), read_note_requests(spark, folder))
     root = root or f"{checkpoint_dir(spark)}/daily_store_counts/{key}"
-    log_path = f"{root}/commands"
-    run = LogRun(spark, folder)
-    if not _complete(spark, log_path, "parquet"):
-        (run.commands.withColumn("day", F.to_date("ts"))
-         .write.mode("overwrite").partitionBy("day").parquet(log_path))
-    log = spark.read.parquet(log_path)
+    log_root = f"{root}/commands"
+    log_attempt = published_attempt(spark, log_root)
+    if log_attempt is None:
+        log_attempt = _new_attempt(log_root)
+        (LogRun(spark, folder).commands.withColumn("day", F.to_date("ts"))
+         .write.mode("errorifexists").partitionBy("day").parquet(log_attempt))
+        _publish(spark, log_root, log_attempt)
+    log = spark.read.parquet(log_attempt)
     if first_day is None or last_day is None:
         bounds = log.agg(F.min("day"), F.max("day")).first()
         first_day = first_day or bounds[0]
         last_day = last_day or bounds[1]
-    store = run.notes
-    day = first_day
+    store = read_notes(spark, folder)
+    day, counts = first_day, []
     while day <= last_day:
         day_root = f"{root}/days/{day.isoformat()}"
-        if not _complete(spark, f"{day_root}/{MARKER}", "json"):
+        attempt = published_attempt(spark, day_root)
+        if attempt is None:
+            attempt = _new_attempt(day_root)
             commands = log.where(F.col("day") == F.lit(day)).drop("day")
-            life = lifecycle(store, commands)
-            (replay_snapshot(store, commands)
-             .write.mode("overwrite").parquet(f"{day_root}/store"))
-            live = spark.read.schema(S.NOTES).parquet(f"{day_root}/store").count()
-            (_day_counts(judge(commands, life), day, live)
-             .write.mode("overwrite").parquet(f"{day_root}/counts"))
-            _mark(spark, day_root, day.isoformat())
-        store = spark.read.schema(S.NOTES).parquet(f"{day_root}/store")
+            _write(replay_snapshot(store, commands), f"{attempt}/store")
+            live = spark.read.schema(S.NOTES).parquet(f"{attempt}/store").count()
+            _write(_day_counts(judge(commands, lifecycle(store, commands)), day, live),
+                   f"{attempt}/counts")
+            _publish(spark, day_root, attempt)
+        store = spark.read.schema(S.NOTES).parquet(f"{attempt}/store")
+        counts.append(f"{attempt}/counts")
         day += dt.timedelta(days=1)
-    return spark.read.schema(DAILY_COUNTS).parquet(f"{root}/days/*/counts")
+    return spark.read.schema(DAILY_COUNTS).parquet(*counts)

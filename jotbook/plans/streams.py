@@ -46,7 +46,7 @@ def stream_maintain_notes_table(spark: SparkSession, folder: str) -> DataFrame:
     notes = read_notes(spark, folder)
     maintain_stream(spark, table_source(folder), root)
     path = f"{root}/notes"
-    current_table(spark, notes, root).write.mode("overwrite").parquet(path)
+    current_table(spark, notes, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -60,7 +60,8 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS).persist()
         write_batch(new, f"{root}/commands", batch_id)
-        history = read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id).drop("_batch")
+        history = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id)
+                   .drop("_batch").dropDuplicates(["seq"]))
         touched = new.where(F.col("id").isNotNull()).select("id").distinct()
         keyed = command_effects(notes.join(touched, "id", "left_semi"),
                                 history.join(touched, "id", "left_semi"))

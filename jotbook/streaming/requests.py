@@ -1,5 +1,9 @@
 """Streaming readers and ingestion of the request log.
 
+Sinks are append-only revision folders (``jotbook.streaming.sinks``); a
+micro-batch replayed after a restart appends identical rows, which readers
+collapse by seq, so the final content is exactly once.
+
 Log files land in a folder in arrival order; lines can come hours late and
 twice, possibly in different micro-batches. Repeated deliveries are dropped
 by a streaming ``dropDuplicates`` on seq, whose state (every seq seen, kept
@@ -68,10 +72,10 @@ def ingest_stream(spark: SparkSession, source: str, root: str, *,
 
 
 def ingested_commands(spark: SparkSession, root: str) -> DataFrame:
-    """The commands sink's content."""
-    return read_batches(spark, f"{root}/commands", COMMANDS_DDL).drop("_batch")
+    """The commands sink's content (one row per seq)."""
+    return read_batches(spark, f"{root}/commands", COMMANDS_DDL).drop("_batch").dropDuplicates(["seq"])
 
 
 def ingested_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine sink's content."""
-    return read_batches(spark, f"{root}/quarantine", QUARANTINE_DDL).drop("_batch")
+    """The quarantine sink's content (one row per seq)."""
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE_DDL).drop("_batch").dropDuplicates(["seq"])

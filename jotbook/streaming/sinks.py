@@ -1,10 +1,10 @@
 """Revision sinks for micro-batch outputs.
 
-Each micro-batch writes its rows under ``_batch=<id>`` with overwrite, so a
-batch replayed after a restart rewrites the same folder instead of adding
-rows twice. A table's current content is, per key, the row of the latest
-batch: later batches may revise earlier answers (a late command can change
-the outcome of commands after it).
+Each micro-batch appends its rows under ``_batch=<id>``; nothing is ever
+deleted. A batch replayed after a restart appends the same rows again, so
+readers take one row per key: the row of the latest batch (later batches
+may revise earlier answers, as a late command can change the outcome of
+commands after it), and copies of that row are identical.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ BATCH = "_batch"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; idempotent for a replayed batch id."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+    """Append one micro-batch's rows (a replayed batch appends identical rows)."""
+    df.write.mode("append").parquet(f"{root}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:

@@ -56,20 +56,17 @@ def _run_twice(landing, start):
     return folder, root
 
 
-def _rows(df, key):
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(str(x) for x in key(t)))
+def _same(got, want):
+    rows = lambda df: sorted(repr(tuple(r)) for r in df.select(*want.columns).collect())
+    return rows(got) == rows(want)
 
 
 def test_stream_ingest_equals_batch(spark, landing):
     folder, root = _run_twice(landing, lambda land, root: ingest_stream(
         spark, land, root, files_per_batch=1))
     want = ingest.ingest_request_log(spark, folder)
-    got = ingested_commands(spark, root).select(*want.columns)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
-    bad = ingest.invalid_request_rows(spark, folder)
-    assert ingested_quarantine(spark, root).select(*bad.columns).exceptAll(bad).count() == 0
-    assert ingested_quarantine(spark, root).count() == bad.count()
+    assert _same(ingested_commands(spark, root), want)
+    assert _same(ingested_quarantine(spark, root), ingest.invalid_request_rows(spark, folder))
 
 
 def test_stream_apply_equals_batch(spark, landing):
@@ -79,25 +76,19 @@ def test_stream_apply_equals_batch(spark, landing):
         spark, land, notes, root, files_per_batch=2, window_counts=True))
     run = LogRun(spark, folder)
     want = command_effects(run.notes, run.commands).drop("ts")
-    got = applied_effects(spark, root).select(*want.columns)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
+    assert _same(applied_effects(spark, root), want)
     import pyspark.sql.functions as F
     counts = (run.judged.groupBy(F.window("ts", "15 minutes").start.cast("timestamp_ntz").alias("window_start"), "op")
               .agg(F.count(F.lit(1)).alias("n_commands"),
                    F.count(F.when(F.col("code") == 404, 1)).alias("n_misses")))
-    got_counts = window_counts(spark, root).select(*counts.columns)
-    assert got_counts.count() == counts.count()
-    assert got_counts.exceptAll(counts).count() == 0
+    assert _same(window_counts(spark, root), counts)
 
 
 def test_stream_maintained_table_equals_replay(spark, landing):
     folder, root = _run_twice(landing, lambda land, root: maintain_stream(
         spark, land, root, files_per_batch=1))
     want = replay_jobs.replay_current_notes(spark, folder)
-    got = current_table(spark, read_notes(spark, folder), root).select(*want.columns)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
+    assert _same(current_table(spark, read_notes(spark, folder), root), want)
 
 
 def test_bounded_stream_emits_final_outcomes(spark):
