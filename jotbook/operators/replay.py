@@ -276,22 +276,30 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
 
 
 def command_effects(notes: DataFrame, commands: DataFrame,
-                    buckets: SeqBuckets | None = None) -> DataFrame:
+                    buckets: SeqBuckets | None = None, with_state: bool = False) -> DataFrame:
     """Every command's code and the note right after it:
     ``seq, ts, op, id, code, title, tags, body, edited_at``.
 
     The note fields are NULL when no note with that id is stored after the
     command (deletes, misses, lists). A create logged without an id stored
-    a note only it can show.
+    a note only it can show. ``with_state`` adds ``alive`` (a note with that
+    id is stored right after the command) and the note's ``note_seq`` and
+    ``note_created_at``: enough to resume a replay after this command.
     """
     buckets = SeqBuckets.fit(commands) if buckets is None else buckets
     judged = judge(commands, lifecycle(notes, commands))
     states = replay_states(notes, commands, judged, buckets)
+    after = F.col("after")
+    extra = [after.isNotNull().alias("alive"), after.getField("note_seq").alias("note_seq"),
+             after.getField("created_at").alias("note_created_at")] if with_state else []
     keyed = states.select("seq", "ts", "op", "id", "code",
-                          *[F.col(f"after.{c}").alias(c)
-                            for c in ("title", "tags", "body", "edited_at")])
+                          *[after.getField(c).alias(c) for c in ("title", "tags", "body", "edited_at")],
+                          *extra)
+    create = F.col("op") == "create"
+    extra = [create.alias("alive"), F.when(create, F.col("seq")).alias("note_seq"),
+             F.when(create, F.col("ts")).alias("note_created_at")] if with_state else []
     unkeyed = judged.where(F.col("id").isNull()).select(
         "seq", "ts", "op", "id", "code",
-        *[F.when(F.col("op") == "create", F.col(c)).alias(c) for c in ("title", "tags", "body")],
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+        *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"), *extra)
     return keyed.unionByName(unkeyed)

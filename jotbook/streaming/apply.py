@@ -1,16 +1,21 @@
 """Apply the request log continuously: each command's outcome and the note
 after it, and a rolling 15-minute monitor of commands and misses.
 
-Every micro-batch appends its commands to a command table, then replays the
-full history of just the notes it touched (their seed rows and all their
-commands so far) with the batch replay operators, and writes those notes'
-outcomes as a new revision. A late command therefore takes its place by
-seq: the outcomes after it are revised in the same batch. Only the latest
-revision per seq counts, so the final content equals a full batch replay
-whatever the arrival order, batch boundaries or restarts.
-
-Cost: a batch replays the histories of the notes it touches, so a note that
-is touched in every batch is replayed every batch.
+Every micro-batch appends its commands to a command table and writes a new
+revision of the effects of the notes it touched. For each touched note the
+replay resumes just before the earliest seq in the batch: the note's state
+there is the last effect already written for it (each effect row records
+whether the note is stored after the command, its values, birth seq and
+creation time), or its row of the seed table. Only the note's commands from
+that seq on are replayed, with the batch replay operators. A late command
+therefore takes its place by seq and revises the answers after it; only the
+latest revision per seq counts, so the final content equals a full batch
+replay whatever the arrival order, batch boundaries or restarts.
+
+Cost per batch: the replayed tail (for lines that arrive in order, just the
+batch), a scan of the command table from the earliest touched seq on (older
+files are skipped by Parquet statistics), and a lookup of each touched
+note's last effect.
 """
 
 from __future__ import annotations
@@ -22,10 +27,11 @@ from jotbook import schema as S
 from jotbook.operators.replay import command_effects
 from jotbook.plans.ingest import classify_requests
 from jotbook.streaming.requests import COMMANDS_DDL, _run, request_stream
-from jotbook.streaming.sinks import latest_per_key, read_batches, write_batch
+from jotbook.streaming.sinks import BATCH, latest_per_key, read_batches, write_batch
 
 EFFECTS_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, code int, title string, "
-               "tags array<string>, body string, edited_at timestamp_ntz")
+               "tags array<string>, body string, edited_at timestamp_ntz, alive boolean, "
+               "note_seq bigint, note_created_at timestamp_ntz")
 COUNTS_DDL = "window_start timestamp_ntz, op string, n_commands bigint, n_misses bigint"
 WINDOW = "15 minutes"
 
@@ -34,17 +40,21 @@ def _window_start(ts):
     return F.window(ts, WINDOW).getField("start").cast("timestamp_ntz")
 
 
-def unkeyed_effects(commands: DataFrame) -> DataFrame:
-    """Effects of commands without an id: a list answers 200 and changes
-    nothing; a create logged without an id answers 201 and stores a note
-    no later command can reach."""
-    new = commands.where(F.col("id").isNull())
-    create = F.col("op") == "create"
-    return new.select(
-        "seq", "ts", "op", "id",
-        F.when(create, F.lit(201)).otherwise(F.lit(200)).cast("int").alias("code"),
-        *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
+def _resume_points(spark: SparkSession, root: str, notes: DataFrame, touched: DataFrame,
+                   batch_id: int) -> DataFrame:
+    """Seed rows (notes schema) for the touched notes stored just before
+    their earliest new seq: from their last written effect, else from the
+    seed table."""
+    past = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1)
+            .join(touched, "id").where(F.col("seq") < F.col("_from")))
+    state = F.struct("alive", "note_seq", "title", "tags", "body", "note_created_at", "edited_at")
+    last = past.groupBy("id").agg(F.max_by(state, F.struct("seq", BATCH)).alias("_p"))
+    from_effects = last.where(F.col("_p.alive")).select(
+        F.col("_p.note_seq").alias("seq"), "id", "_p.title", "_p.tags", "_p.body",
+        F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
+    from_seed = (notes.join(touched.select("id"), "id", "left_semi")
+                 .join(last.select("id"), "id", "left_anti").select(*S.NOTE_COLUMNS))
+    return from_effects.unionByName(from_seed)
 
 
 def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
@@ -60,13 +70,17 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS).persist()
         write_batch(new, f"{root}/commands", batch_id)
-        history = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id)
-                   .drop("_batch").dropDuplicates(["seq"]))
-        touched = new.where(F.col("id").isNotNull()).select("id").distinct()
-        keyed = command_effects(notes.join(touched, "id", "left_semi"),
-                                history.join(touched, "id", "left_semi"))
-        unkeyed = unkeyed_effects(new)
-        revised = keyed.unionByName(unkeyed).persist()
+        touched = (new.where(F.col("id").isNotNull()).groupBy("id")
+                   .agg(F.min("seq").alias("_from")).persist())
+        low = touched.agg(F.min("_from")).first()[0]
+        revised = unkeyed_effects(new)
+        if low is not None:
+            tail = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id)
+                    .where(F.col("seq") >= F.lit(low)).drop(BATCH).dropDuplicates(["seq"])
+                    .join(touched, "id").where(F.col("seq") >= F.col("_from")).drop("_from"))
+            seeds = _resume_points(spark, root, notes, touched, batch_id)
+            revised = command_effects(seeds, tail, with_state=True).unionByName(revised)
+        revised = revised.persist()
         write_batch(revised, f"{root}/effects", batch_id)
         if window_counts:
             effects = latest_per_key(read_batches(spark, f"{root}/effects", EFFECTS_DDL,
@@ -78,13 +92,28 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
                       .agg(F.count(F.lit(1)).alias("n_commands"),
                            F.count(F.when(F.col("code") == 404, 1)).alias("n_misses")))
             write_batch(counts, f"{root}/counts", batch_id)
-        revised.unpersist()
-        new.unpersist()
+        for df in (revised, touched, new):
+            df.unpersist()
 
     builder = classified.writeStream.foreachBatch(each_batch)
     return _run(builder, f"{root}/_checkpoint", available_now)
 
 
+def unkeyed_effects(commands: DataFrame) -> DataFrame:
+    """Effects of commands without an id: a list answers 200 and changes
+    nothing; a create logged without an id answers 201 and stores a note
+    no later command can reach."""
+    new = commands.where(F.col("id").isNull())
+    create = F.col("op") == "create"
+    return new.select(
+        "seq", "ts", "op", "id",
+        F.when(create, F.lit(201)).otherwise(F.lit(200)).cast("int").alias("code"),
+        *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"),
+        create.alias("alive"), F.when(create, F.col("seq")).alias("note_seq"),
+        F.when(create, F.col("ts")).alias("note_created_at"))
+
+
 def applied_effects(spark: SparkSession, root: str) -> DataFrame:
     """The apply sink's final content: one row per command (latest revision)."""
     effects = latest_per_key(read_batches(spark, f"{root}/effects", EFFECTS_DDL), ["seq"])

@@ -123,3 +123,25 @@ def test_bounded_stream_emits_final_outcomes(spark):
     last = run.commands.agg(F.max("ts")).first()[0]
     early = {r.seq for r in run.commands.where(F.col("ts") <= F.lit(last - dt.timedelta(hours=2))).collect()}
     assert early <= set(emitted)
+
+
+def test_stream_apply_scrambled_arrival(spark):
+    """Chunks of the log arrive far out of seq order (creates after their
+    updates, deletes before the notes exist); the final content still equals
+    the batch replay."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("odd tables not present")
+    table = pq.read_table(f"{folder}/note_requests.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    step = -(-table.num_rows // 6)
+    order = [3, 0, 5, 1, 4, 2]
+    notes = read_notes(spark, folder)
+    for i, chunk in enumerate(order):
+        pq.write_table(table.slice(chunk * step, step), f"{land}/part-{i:03d}.parquet")
+        apply_stream(spark, land, notes, root, files_per_batch=1)
+    run = LogRun(spark, folder)
+    want = command_effects(run.notes, run.commands).drop("ts")
+    assert _same(applied_effects(spark, root), want)
