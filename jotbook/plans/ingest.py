@@ -1,9 +1,8 @@
 """Turn the raw request log into typed API commands and a quarantine.
 
-Repeated deliveries (rows equal in ``seq``) are dropped with a
-``dropDuplicates`` on seq, which combines copies map-side before its one
-shuffle. The route and the body are then classified with built-in
-expressions; nothing leaves the JVM.
+Repeated deliveries (rows equal in ``seq``) are dropped after one shuffle by
+seq. The route and the body are then classified with built-in expressions,
+in parallel over the shuffled partitions; nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from jotbook import schema as S
 from jotbook.functions.payload import with_body
 from jotbook.functions.routes import route
+from jotbook.operators.delivery import distinct_deliveries
 from jotbook.sources import read_note_requests
 
 
@@ -36,7 +36,7 @@ def classify_rows(rows: DataFrame) -> DataFrame:
 
 def classify_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct seq, classified as by ``classify_rows``."""
-    return classify_rows(requests.dropDuplicates(["seq"]))
+    return classify_rows(distinct_deliveries(requests, "seq"))
 
 
 def commands_of(classified: DataFrame) -> DataFrame:

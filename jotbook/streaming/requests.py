@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
+from jotbook.operators.delivery import distinct_deliveries
 from jotbook.plans.ingest import classify_requests
 from jotbook.streaming.sinks import read_batches, write_batch
 
@@ -73,9 +74,9 @@ def ingest_stream(spark: SparkSession, source: str, root: str, *,
 
 def ingested_commands(spark: SparkSession, root: str) -> DataFrame:
     """The commands sink's content (one row per seq)."""
-    return read_batches(spark, f"{root}/commands", COMMANDS_DDL).drop("_batch").dropDuplicates(["seq"])
+    return distinct_deliveries(read_batches(spark, f"{root}/commands", COMMANDS_DDL).drop("_batch"), "seq")
 
 
 def ingested_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine sink's content (one row per seq)."""
-    return read_batches(spark, f"{root}/quarantine", QUARANTINE_DDL).drop("_batch").dropDuplicates(["seq"])
+    return distinct_deliveries(read_batches(spark, f"{root}/quarantine", QUARANTINE_DDL).drop("_batch"), "seq")
