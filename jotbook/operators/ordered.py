@@ -86,19 +86,24 @@ def last_before(rows: DataFrame, key, value: str, out: str,
 def first_after(rows: DataFrame, key, value: str, out: str,
                 seq: str = "seq", bucket: str = BUCKET) -> DataFrame:
     """Add ``out``: the non-null ``value`` of the key's earliest row with a
-    larger seq, else NULL."""
+    larger seq, else NULL.
+
+    Scans run in descending order with frames that grow from the start, which
+    Spark evaluates incrementally; a frame reaching to the unbounded end is
+    recomputed for every row.
+    """
     keys = _keys(key)
     val = F.col(value)
     summary = rows.groupBy(*keys, bucket).agg(
         F.min_by(val, F.when(val.isNotNull(), F.col(seq))).alias("_in_bucket"))
-    later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(
-        1, Window.unboundedFollowing)
-    carry = summary.select(*keys, bucket, F.first("_in_bucket", ignorenulls=True)
+    later = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, bucket, F.last("_in_bucket", ignorenulls=True)
                            .over(later).alias("_carry"))
-    inside = Window.partitionBy(*keys, bucket).orderBy(seq).rowsBetween(
-        1, Window.unboundedFollowing)
+    inside = Window.partitionBy(*keys, bucket).orderBy(F.col(seq).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     return (rows.join(carry, on=[*keys, bucket], how="left")
-            .withColumn(out, F.coalesce(F.first(val, ignorenulls=True).over(inside),
+            .withColumn(out, F.coalesce(F.last(val, ignorenulls=True).over(inside),
                                         F.col("_carry")))
             .drop("_carry"))
 
@@ -129,22 +134,24 @@ def sum_before_min_after(rows: DataFrame, sum_value: str, sum_out: str,
     ``sum_value`` up to and including each row) and ``min_out`` (the minimum
     non-null ``min_value`` over the rows after it).
 
-    Both scans share one summary per bucket, one join and one window per
-    bucket; only the summary (one row per bucket) is ever in one partition.
+    Both scans share one summary per bucket and one join; only the summary
+    (one row per bucket) is ever in one partition. The suffix minimum runs
+    in descending order with a frame growing from the start, so it is
+    incremental.
     """
     summary = rows.groupBy(bucket).agg(F.sum(sum_value).alias("_bs"), F.min(min_value).alias("_bm"))
-    order = Window.orderBy(bucket)
     carry = summary.select(
         bucket,
-        F.coalesce(F.sum("_bs").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_cs"),
-        F.min("_bm").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_cm"))
-    inside = Window.partitionBy(bucket).orderBy(seq)
+        F.coalesce(F.sum("_bs").over(Window.orderBy(bucket).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_cs"),
+        F.min("_bm").over(Window.orderBy(F.col(bucket).desc()).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_cm"))
+    forward = Window.partitionBy(bucket).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(bucket).orderBy(F.col(seq).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     return (rows.join(carry, on=[bucket], how="left")
-            .withColumn(sum_out, F.col("_cs") + F.coalesce(F.sum(sum_value).over(
-                inside.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-            .withColumn(min_out, F.least(F.min(min_value).over(
-                inside.rowsBetween(1, Window.unboundedFollowing)), F.col("_cm")))
+            .withColumn(sum_out, F.col("_cs") + F.coalesce(F.sum(sum_value).over(forward), F.lit(0)))
+            .withColumn(min_out, F.least(F.min(min_value).over(backward), F.col("_cm")))
             .drop("_cs", "_cm"))
 
 
