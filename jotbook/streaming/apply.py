@@ -15,7 +15,8 @@ replay whatever the arrival order, batch boundaries or restarts.
 Cost per batch: the replayed tail (for lines that arrive in order, just the
 batch), a scan of the command table from the earliest touched seq on (older
 files are skipped by Parquet statistics), and a lookup of each touched
-note's last effect.
+note's last effect. The monitor adds the change of its window totals: the
+earlier revisions of the revised seqs and the touched windows' totals.
 """
 
 from __future__ import annotations
@@ -83,15 +84,7 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
         revised = revised.persist()
         write_batch(revised, f"{root}/effects", batch_id)
         if window_counts:
-            effects = latest_per_key(read_batches(spark, f"{root}/effects", EFFECTS_DDL,
-                                                  upto=batch_id), ["seq"])
-            windows = revised.select(_window_start(F.col("ts")).alias("window_start")).distinct()
-            counts = (effects.withColumn("window_start", _window_start(F.col("ts")))
-                      .join(windows, "window_start", "left_semi")
-                      .groupBy("window_start", "op")
-                      .agg(F.count(F.lit(1)).alias("n_commands"),
-                           F.count(F.when(F.col("code") == 404, 1)).alias("n_misses")))
-            write_batch(counts, f"{root}/counts", batch_id)
+            write_batch(revised_counts(spark, root, revised, batch_id), f"{root}/counts", batch_id)
         for df in (revised, touched, new):
             df.unpersist()
 
@@ -99,6 +92,41 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
     return _run(builder, f"{root}/_checkpoint", available_now)
 
 
+def _count_terms(effects: DataFrame, sign: int) -> DataFrame:
+    return effects.select(
+        _window_start(F.col("ts")).alias("window_start"), "op",
+        F.lit(sign).cast("bigint").alias("n_commands"),
+        F.when(F.col("code") == 404, F.lit(sign)).otherwise(F.lit(0)).cast("bigint")
+        .alias("n_misses"))
+
+
+def revised_counts(spark: SparkSession, root: str, revised: DataFrame, batch_id: int) -> DataFrame:
+    """New totals of the windows this batch's effects fall in.
+
+    Counts are additive, so a batch contributes +1 per revised command and
+    -1 per earlier revision it replaces (a late command changes the codes
+    after it; a repeated delivery rewrites the same answer). Only the
+    earlier revisions of the revised seqs are read (the seq filter skips
+    older files by their statistics) and the window totals are read from
+    the small counts table, never from all effects.
+    """
+    fresh = revised.dropDuplicates(["seq"])
+    low = fresh.agg(F.min("seq")).first()[0]
+    if low is None:
+        return spark.createDataFrame([], COUNTS_DDL)
+    earlier = latest_per_key(
+        read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1)
+        .where(F.col("seq") >= F.lit(low))
+        .join(fresh.select("seq"), "seq", "left_semi"), ["seq"])
+    delta = _count_terms(fresh, 1).unionByName(_count_terms(earlier, -1))
+    windows = delta.select("window_start").distinct()
+    totals = (latest_per_key(read_batches(spark, f"{root}/counts", COUNTS_DDL, upto=batch_id - 1),
+                             ["window_start", "op"])
+              .join(windows, "window_start", "left_semi"))
+    return (totals.unionByName(delta).groupBy("window_start", "op")
+            .agg(F.sum("n_commands").alias("n_commands"), F.sum("n_misses").alias("n_misses")))
+
+
 def unkeyed_effects(commands: DataFrame) -> DataFrame:
     """Effects of commands without an id: a list answers 200 and changes
     nothing; a create logged without an id answers 201 and stores a note

@@ -11,6 +11,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jotbook.operators.replay import command_effects
 from jotbook.plans import ingest, replay_jobs
@@ -56,6 +57,13 @@ def _run_twice(landing, start):
     return folder, root
 
 
+def _batch_window_counts(run):
+    window_start = F.window("ts", "15 minutes").start.cast("timestamp_ntz").alias("window_start")
+    return (run.judged.groupBy(window_start, "op")
+            .agg(F.count(F.lit(1)).alias("n_commands"),
+                 F.count(F.when(F.col("code") == 404, 1)).alias("n_misses")))
+
+
 def _same(got, want):
     rows = lambda df: sorted(repr(tuple(r)) for r in df.select(*want.columns).collect())
     return rows(got) == rows(want)
@@ -77,11 +85,7 @@ def test_stream_apply_equals_batch(spark, landing):
     run = LogRun(spark, folder)
     want = command_effects(run.notes, run.commands).drop("ts")
     assert _same(applied_effects(spark, root), want)
-    import pyspark.sql.functions as F
-    counts = (run.judged.groupBy(F.window("ts", "15 minutes").start.cast("timestamp_ntz").alias("window_start"), "op")
-              .agg(F.count(F.lit(1)).alias("n_commands"),
-                   F.count(F.when(F.col("code") == 404, 1)).alias("n_misses")))
-    assert _same(window_counts(spark, root), counts)
+    assert _same(window_counts(spark, root), _batch_window_counts(run))
 
 
 def test_stream_maintained_table_equals_replay(spark, landing):
@@ -141,7 +145,8 @@ def test_stream_apply_scrambled_arrival(spark):
     notes = read_notes(spark, folder)
     for i, chunk in enumerate(order):
         pq.write_table(table.slice(chunk * step, step), f"{land}/part-{i:03d}.parquet")
-        apply_stream(spark, land, notes, root, files_per_batch=1)
+        apply_stream(spark, land, notes, root, files_per_batch=1, window_counts=True)
     run = LogRun(spark, folder)
     want = command_effects(run.notes, run.commands).drop("ts")
     assert _same(applied_effects(spark, root), want)
+    assert _same(window_counts(spark, root), _batch_window_counts(run))
