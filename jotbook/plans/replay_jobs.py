@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jotbook.operators.replay import (list_sizes, replay_outcomes, replay_reads,
                                       replay_snapshot, version_history)
 from jotbook.plans.context import LogRun, publish
-from jotbook.plans.ingest import commands_of, classify_requests
+from jotbook.plans.ingest import REQUEST_COMMANDS_CTE, commands_of, classify_requests
 from jotbook.sources import read_note_requests, read_notes
 
 
@@ -82,3 +82,68 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "ts", "op", "id",
         *[F.when(~gone, F.col(c)).alias(c) for c in ("title", "tags", "body")])
     return publish(feed, "change_feed")
+
+
+# Reference SQL (DuckDB, tables as views): the replay rules stated per
+# command. The store starts as the notes table; a keyed command finds its
+# note when the note was born (seed row or create) before it and no delete
+# of that id came in between. ``outcomes`` carries each command's response,
+# its ts and ``hit``.
+REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + """,
+births AS (
+    SELECT id, NULL::BIGINT AS born_seq, created_at FROM notes
+    UNION ALL
+    SELECT id, seq, ts FROM commands WHERE op = 'create' AND id IS NOT NULL
+),
+judged AS (
+    SELECT c.*,
+        CASE WHEN c.op IN ('create', 'list') THEN TRUE
+             ELSE EXISTS (
+                 SELECT 1 FROM births b
+                 WHERE b.id = c.id AND coalesce(b.born_seq < c.seq, TRUE)
+                   AND NOT EXISTS (
+                       SELECT 1 FROM commands d
+                       WHERE d.op = 'delete' AND d.id = c.id AND d.seq < c.seq
+                         AND coalesce(d.seq > b.born_seq, TRUE)))
+        END AS hit
+    FROM commands c
+),
+outcomes AS (
+    SELECT seq, ts, op, id, title, tags, body, hit,
+        CASE WHEN op = 'create' THEN 201 WHEN hit THEN 200 ELSE 404 END AS code,
+        CASE WHEN hit THEN 'success' ELSE 'fail' END AS status,
+        CASE WHEN op = 'create' THEN 'Catatan berhasil ditambahkan'
+             WHEN op = 'get' AND NOT hit THEN 'Catatan tidak ditemukan'
+             WHEN op = 'update' AND hit THEN 'Catatan berhasil diperbarui'
+             WHEN op = 'update' THEN 'Gagal memperbarui catatan. Id tidak ditemukan'
+             WHEN op = 'delete' AND hit THEN 'Catatan berhasil dihapus'
+             WHEN op = 'delete' THEN 'Catatan gagal dihapus. Id tidak ditemukan'
+        END AS message,
+        CASE WHEN op = 'create' THEN id END AS note_id
+    FROM judged
+)
+"""
+
+REPLAY_OUTCOMES_SQL = ("WITH " + REPLAY_OUTCOMES_CTE
+                       + "SELECT seq, op, id, code, status, message, note_id FROM outcomes")
+
+CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
+stored AS (
+    SELECT seq, id, title, tags, body, created_at, edited_at FROM notes
+    UNION ALL
+    SELECT seq, id, title, tags, body, ts, NULL FROM commands WHERE op = 'create'
+),
+last_update AS (
+    SELECT id, title, tags, body, ts FROM outcomes
+    WHERE op = 'update' AND hit
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+)
+SELECT s.seq, s.id,
+    CASE WHEN u.id IS NULL THEN s.title ELSE u.title END AS title,
+    CASE WHEN u.id IS NULL THEN s.tags ELSE u.tags END AS tags,
+    CASE WHEN u.id IS NULL THEN s.body ELSE u.body END AS body,
+    s.created_at,
+    CASE WHEN u.id IS NULL THEN s.edited_at ELSE u.ts END AS edited_at
+FROM stored s LEFT JOIN last_update u ON u.id = s.id
+WHERE NOT EXISTS (SELECT 1 FROM outcomes d WHERE d.op = 'delete' AND d.hit AND d.id = s.id)
+"""
