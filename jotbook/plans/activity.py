@@ -19,6 +19,8 @@ from jotbook.functions.times import millis_between
 from jotbook.operators.ordered import BUCKET, last_before
 from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.context import LogRun
+from jotbook.plans.ingest import REQUEST_COMMANDS_CTE
+from jotbook.plans.replay_jobs import REPLAY_OUTCOMES_CTE
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -256,3 +258,57 @@ def verify_assigned_ids(spark: SparkSession, folder: str) -> DataFrame:
     checked = creates.join(stored, "id", "left").select(
         "id", "n_creates", F.coalesce("in_notes", F.lit(False)).alias("in_notes"))
     return checked.where((F.col("n_creates") > 1) | F.col("in_notes"))
+
+
+# Reference SQL (DuckDB, tables as views) for the reports over replay
+# outcomes; ``outcomes`` is the replay's per-command response.
+OUTCOME_COUNTS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT op, code, count(*) AS n FROM outcomes GROUP BY op, code
+"""
+
+REQUEST_VOLUME_BY_HOUR_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT date_trunc('hour', ts) AS hour, op, count(*) AS n_commands,
+    count(*) FILTER (WHERE code IN (200, 201)) AS n_hits,
+    count(*) FILTER (WHERE code = 404) AS n_misses
+FROM outcomes GROUP BY 1, 2
+"""
+
+TOP_REQUESTED_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, id) AS INTEGER) AS rank,
+    id, n_requests, n_hits
+FROM (SELECT id, count(*) AS n_requests, count(*) FILTER (WHERE code = 200) AS n_hits
+      FROM outcomes WHERE op IN ('get', 'update', 'delete') GROUP BY id)
+ORDER BY rank LIMIT 20
+"""
+
+ORPHAN_REQUEST_IDS_SQL = "WITH " + REQUEST_COMMANDS_CTE + """
+SELECT id, count(*) AS n_requests, min(seq) AS first_seq, max(seq) AS last_seq
+FROM commands c
+WHERE op IN ('get', 'update', 'delete')
+  AND NOT EXISTS (SELECT 1 FROM notes n WHERE n.id = c.id)
+  AND NOT EXISTS (SELECT 1 FROM commands k WHERE k.op = 'create' AND k.id = c.id)
+GROUP BY id
+"""
+
+REQUESTS_AFTER_DELETE_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT c.seq, c.op, c.id, d.seq AS deleted_seq
+FROM outcomes c JOIN outcomes d
+  ON d.id = c.id AND d.op = 'delete' AND d.hit AND d.seq < c.seq
+WHERE c.op IN ('get', 'update', 'delete') AND c.code = 404
+"""
+
+NOTE_LIFETIMES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT d.id, b.created_at, d.ts AS deleted_at,
+    epoch_ms(d.ts) - epoch_ms(b.created_at) AS lifetime_ms
+FROM outcomes d JOIN births b ON b.id = d.id
+WHERE d.op = 'delete' AND d.hit
+"""
+
+DAILY_ACTIVE_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT CAST(ts AS DATE) AS day,
+    count(DISTINCT id) FILTER (WHERE op = 'get' AND code = 200) AS n_read,
+    count(DISTINCT id) FILTER (WHERE op = 'create' OR (op = 'update' AND code = 200)) AS n_written,
+    count(DISTINCT id) FILTER (WHERE (op = 'get' AND code = 200) OR op = 'create'
+                               OR (op = 'update' AND code = 200)) AS n_active
+FROM outcomes GROUP BY 1
+"""
