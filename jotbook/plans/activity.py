@@ -312,3 +312,30 @@ SELECT CAST(ts AS DATE) AS day,
                                OR (op = 'update' AND code = 200)) AS n_active
 FROM outcomes GROUP BY 1
 """
+
+EDIT_ACTIVITY_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT id, count(*) FILTER (WHERE op = 'update') AS n_updates,
+    count(*) FILTER (WHERE op = 'get') AS n_reads,
+    min(ts) FILTER (WHERE op = 'update') AS first_edit_at,
+    max(ts) FILTER (WHERE op = 'update') AS last_edit_at
+FROM outcomes WHERE hit AND op IN ('update', 'get')
+GROUP BY id HAVING count(*) FILTER (WHERE op = 'update') > 0
+"""
+
+FIRST_READ_LATENCY_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT c.id, c.ts AS created_at, r.first_read_at,
+    epoch_ms(r.first_read_at) - epoch_ms(c.ts) AS latency_ms
+FROM outcomes c
+LEFT JOIN (SELECT id, min(ts) AS first_read_at FROM outcomes
+           WHERE op = 'get' AND code = 200 GROUP BY id) r ON r.id = c.id
+WHERE c.op = 'create'
+"""
+
+CLIENT_REQUEST_SUMMARY_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT d.remote_addr, count(*) AS n_rows,
+    count(*) FILTER (WHERE o.seq IS NULL) AS n_invalid,
+    count(*) FILTER (WHERE o.op = 'create') AS n_creates,
+    count(*) FILTER (WHERE o.code = 404) AS n_misses
+FROM delivered d LEFT JOIN outcomes o ON o.seq = d.seq
+GROUP BY d.remote_addr
+"""

@@ -10,6 +10,7 @@ from jotbook.functions.render import note_line, note_object, to_compact_json
 from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.context import LogRun, publish
 from jotbook.plans.ingest import classify_requests, commands_of
+from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL
 from jotbook.sources import read_note_requests, read_notes
 
 
@@ -114,3 +115,12 @@ def render_command_responses(spark: SparkSession, folder: str) -> DataFrame:
                 .when((F.col("op") == "get") & F.col("hit"), to_compact_json(get_body))
                 .otherwise(to_compact_json(plain)))
     return rows.select("seq", "code", response.alias("response"))
+
+
+# Reference SQL (DuckDB, tables as views): tag counts over the final store.
+TAG_COUNTS_CURRENT_SQL = """
+SELECT tag, count(DISTINCT seq) AS n_notes, count(*) AS n_occurrences
+FROM (SELECT seq, unnest(tags) AS tag FROM (""" + CURRENT_NOTES_SQL + """) AS current_notes)
+WHERE tag IS NOT NULL
+GROUP BY tag
+"""

@@ -65,7 +65,7 @@ def invalid_request_rows(spark: SparkSession, folder: str) -> DataFrame:
 # listing the body's keys in order and keeping the last value of each.
 REQUEST_COMMANDS_CTE = """
 delivered AS (
-    SELECT DISTINCT ON (seq) seq, ts, method, path, assigned_id, payload
+    SELECT DISTINCT ON (seq) seq, ts, method, path, assigned_id, payload, remote_addr
     FROM note_requests
 ),
 routed AS (
@@ -123,3 +123,10 @@ commands AS (
 """
 
 INGEST_REQUEST_LOG_SQL = "WITH " + REQUEST_COMMANDS_CTE + "SELECT * FROM commands"
+
+INVALID_REQUEST_ROWS_SQL = "WITH " + REQUEST_COMMANDS_CTE + """
+SELECT r.seq, r.method, r.path, r.payload,
+    CASE WHEN r.op IS NULL THEN 'route' ELSE 'payload' END AS reason
+FROM routed r LEFT JOIN payloads p ON p.seq = r.seq
+WHERE r.op IS NULL OR (r.op IN ('create', 'update') AND NOT p.usable)
+"""

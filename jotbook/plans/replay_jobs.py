@@ -88,12 +88,13 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
 # command. The store starts as the notes table; a keyed command finds its
 # note when the note was born (seed row or create) before it and no delete
 # of that id came in between. ``outcomes`` carries each command's response,
-# its ts and ``hit``.
-REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + """,
+# its ts and ``hit``; ``stored`` every note ever stored with its first values.
+def _replay_cte(source: str) -> str:
+    return f"""
 births AS (
     SELECT id, NULL::BIGINT AS born_seq, created_at FROM notes
     UNION ALL
-    SELECT id, seq, ts FROM commands WHERE op = 'create' AND id IS NOT NULL
+    SELECT id, seq, ts FROM {source} WHERE op = 'create' AND id IS NOT NULL
 ),
 judged AS (
     SELECT c.*,
@@ -102,11 +103,11 @@ judged AS (
                  SELECT 1 FROM births b
                  WHERE b.id = c.id AND coalesce(b.born_seq < c.seq, TRUE)
                    AND NOT EXISTS (
-                       SELECT 1 FROM commands d
+                       SELECT 1 FROM {source} d
                        WHERE d.op = 'delete' AND d.id = c.id AND d.seq < c.seq
                          AND coalesce(d.seq > b.born_seq, TRUE)))
         END AS hit
-    FROM commands c
+    FROM {source} c
 ),
 outcomes AS (
     SELECT seq, ts, op, id, title, tags, body, hit,
@@ -121,18 +122,21 @@ outcomes AS (
         END AS message,
         CASE WHEN op = 'create' THEN id END AS note_id
     FROM judged
+),
+stored AS (
+    SELECT seq, id, title, tags, body, created_at, edited_at, TRUE AS seeded FROM notes
+    UNION ALL
+    SELECT seq, id, title, tags, body, ts, NULL, FALSE FROM {source} WHERE op = 'create'
 )
 """
 
+
+REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + "," + _replay_cte("commands")
+
 REPLAY_OUTCOMES_SQL = ("WITH " + REPLAY_OUTCOMES_CTE
                        + "SELECT seq, op, id, code, status, message, note_id FROM outcomes")
 
-CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
-stored AS (
-    SELECT seq, id, title, tags, body, created_at, edited_at FROM notes
-    UNION ALL
-    SELECT seq, id, title, tags, body, ts, NULL FROM commands WHERE op = 'create'
-),
+_SNAPSHOT_SELECT = """,
 last_update AS (
     SELECT id, title, tags, body, ts FROM outcomes
     WHERE op = 'update' AND hit
@@ -147,3 +151,46 @@ SELECT s.seq, s.id,
 FROM stored s LEFT JOIN last_update u ON u.id = s.id
 WHERE NOT EXISTS (SELECT 1 FROM outcomes d WHERE d.op = 'delete' AND d.hit AND d.id = s.id)
 """
+
+CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + _SNAPSHOT_SELECT
+
+NOTES_AS_OF_SQL = ("WITH " + REQUEST_COMMANDS_CTE + """,
+early AS (SELECT * FROM commands WHERE ts < TIMESTAMP '2024-03-15 00:00:00'),"""
+                   + _replay_cte("early") + _SNAPSHOT_SELECT)
+
+LIST_REQUEST_SIZES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT l.seq, l.ts, count(s.seq) AS n_notes, min(s.seq) AS first_seq
+FROM outcomes l
+LEFT JOIN stored s
+  ON (s.seeded OR s.seq < l.seq)
+ AND NOT EXISTS (SELECT 1 FROM outcomes d
+                 WHERE d.op = 'delete' AND d.hit AND d.id = s.id AND d.seq < l.seq)
+WHERE l.op = 'list'
+GROUP BY l.seq, l.ts
+"""
+
+GET_READS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
+versions AS (
+    SELECT s.id, CASE WHEN s.seeded THEN -9223372036854775807 ELSE s.seq END AS at_seq,
+           s.seq AS note_seq, s.title, s.tags, s.body, s.created_at, s.edited_at
+    FROM stored s
+    UNION ALL
+    SELECT u.id, u.seq, s.seq, u.title, u.tags, u.body, s.created_at, u.ts
+    FROM outcomes u JOIN stored s ON s.id = u.id
+    WHERE u.op = 'update' AND u.hit
+)
+SELECT g.seq, g.id, g.hit, v.note_seq, v.title, v.tags, v.body, v.created_at, v.edited_at
+FROM outcomes g
+LEFT JOIN versions v ON g.hit AND v.id = g.id AND v.at_seq = (
+    SELECT max(w.at_seq) FROM versions w WHERE w.id = g.id AND w.at_seq < g.seq)
+WHERE g.op = 'get'
+"""
+
+CHANGE_FEED_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT seq, ts, op, id,
+    CASE WHEN op <> 'delete' THEN title END AS title,
+    CASE WHEN op <> 'delete' THEN tags END AS tags,
+    CASE WHEN op <> 'delete' THEN body END AS body
+FROM outcomes
+WHERE op = 'create' OR (op IN ('update', 'delete') AND hit)
+"""
