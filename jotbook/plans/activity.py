@@ -20,7 +20,7 @@ from jotbook.operators.ordered import BUCKET, last_before
 from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.context import LogRun
 from jotbook.plans.ingest import REQUEST_COMMANDS_CTE
-from jotbook.plans.replay_jobs import REPLAY_OUTCOMES_CTE
+from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, REPLAY_OUTCOMES_CTE, VERSIONS_CTE
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -339,3 +339,79 @@ SELECT d.remote_addr, count(*) AS n_rows,
 FROM delivered d LEFT JOIN outcomes o ON o.seq = d.seq
 GROUP BY d.remote_addr
 """
+
+STORE_DIFF_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT s.id,
+    CASE WHEN s.seeded AND d.id IS NOT NULL THEN 'deleted'
+         WHEN s.seeded AND coalesce(u.n, 0) > 0 THEN 'updated'
+         WHEN s.seeded THEN 'unchanged'
+         WHEN d.id IS NOT NULL THEN 'created_deleted'
+         ELSE 'created' END AS status,
+    coalesce(u.n, 0) AS n_updates
+FROM stored s
+LEFT JOIN (SELECT DISTINCT id FROM outcomes WHERE op = 'delete' AND hit) d ON d.id = s.id
+LEFT JOIN (SELECT id, count(*) AS n FROM outcomes WHERE op = 'update' AND hit GROUP BY id) u
+  ON u.id = s.id
+WHERE s.id IS NOT NULL
+"""
+
+STALE_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE + """
+SELECT * FROM (
+    SELECT n.id, greatest(n.created_at, coalesce(n.edited_at, n.created_at),
+                          coalesce(r.last_read, n.created_at)) AS last_activity
+    FROM current_notes n
+    LEFT JOIN (SELECT id, max(ts) AS last_read FROM outcomes WHERE op = 'get' AND code = 200
+               GROUP BY id) r ON r.id = n.id
+) WHERE last_activity < TIMESTAMP '2024-03-08 00:00:00'
+"""
+
+ERASING_UPDATES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """
+SELECT * FROM (
+    SELECT seq, id, list_concat(
+        CASE WHEN before_title IS NOT NULL AND title IS NULL THEN ['title'] ELSE []::VARCHAR[] END,
+        CASE WHEN before_tags IS NOT NULL AND tags IS NULL THEN ['tags'] ELSE []::VARCHAR[] END,
+        CASE WHEN before_body IS NOT NULL AND body IS NULL THEN ['body'] ELSE []::VARCHAR[] END
+    ) AS erased
+    FROM update_pairs
+) WHERE len(erased) > 0
+"""
+
+NO_CHANGE_UPDATES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """
+SELECT seq, id FROM update_pairs
+WHERE title IS NOT DISTINCT FROM before_title AND tags IS NOT DISTINCT FROM before_tags
+  AND body IS NOT DISTINCT FROM before_body
+"""
+
+RAPID_OVERWRITES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT seq, id, prev_seq, epoch_ms(ts) - epoch_ms(prev_ts) AS gap_ms FROM (
+    SELECT seq, id, ts, lag(seq) OVER (PARTITION BY id ORDER BY seq) AS prev_seq,
+           lag(ts) OVER (PARTITION BY id ORDER BY seq) AS prev_ts
+    FROM outcomes WHERE op = 'update' AND hit
+) WHERE prev_seq IS NOT NULL AND epoch_ms(ts) - epoch_ms(prev_ts) < 1000
+"""
+
+TAG_EDITS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """,
+tag_terms AS (
+    SELECT seq, unnest(coalesce(tags, []::VARCHAR[])) AS tag, 1 AS n FROM update_pairs
+    UNION ALL
+    SELECT seq, unnest(coalesce(before_tags, []::VARCHAR[])), -1 FROM update_pairs
+),
+tag_delta AS (SELECT seq, tag, sum(n) AS n FROM tag_terms GROUP BY seq, tag),
+moved AS (
+    SELECT seq, tag, n > 0 AS is_added FROM tag_delta, range(CAST(abs(n) AS BIGINT))
+    WHERE n <> 0
+)
+SELECT p.seq, p.id,
+    coalesce((SELECT list(m.tag ORDER BY m.tag) FROM moved m WHERE m.seq = p.seq AND m.is_added),
+             []::VARCHAR[]) AS added,
+    coalesce((SELECT list(m.tag ORDER BY m.tag) FROM moved m
+              WHERE m.seq = p.seq AND NOT m.is_added), []::VARCHAR[]) AS removed
+FROM update_pairs p
+"""
+
+VERIFY_ASSIGNED_IDS_SQL = "WITH " + REQUEST_COMMANDS_CTE + """
+SELECT * FROM (
+    SELECT id, count(*) AS n_creates, id IN (SELECT id FROM notes) AS in_notes
+    FROM commands WHERE op = 'create' AND id IS NOT NULL GROUP BY id
+) WHERE n_creates > 1 OR in_notes
+"""

@@ -120,7 +120,7 @@ def render_command_responses(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views): tag counts over the final store.
 TAG_COUNTS_CURRENT_SQL = """
 SELECT tag, count(DISTINCT seq) AS n_notes, count(*) AS n_occurrences
-FROM (SELECT seq, unnest(tags) AS tag FROM (""" + CURRENT_NOTES_SQL + """) AS current_notes)
+FROM (SELECT seq, unnest(tags) AS tag FROM (""" + CURRENT_NOTES_SQL + """))
 WHERE tag IS NOT NULL
 GROUP BY tag
 """

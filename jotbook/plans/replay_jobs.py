@@ -136,27 +136,52 @@ REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + "," + _replay_cte("commands")
 REPLAY_OUTCOMES_SQL = ("WITH " + REPLAY_OUTCOMES_CTE
                        + "SELECT seq, op, id, code, status, message, note_id FROM outcomes")
 
-_SNAPSHOT_SELECT = """,
+# Appended to a replay CTE: ``current_notes``, the store after its commands.
+CURRENT_NOTES_CTE = """,
 last_update AS (
     SELECT id, title, tags, body, ts FROM outcomes
     WHERE op = 'update' AND hit
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+current_notes AS (
+    SELECT s.seq, s.id,
+        CASE WHEN u.id IS NULL THEN s.title ELSE u.title END AS title,
+        CASE WHEN u.id IS NULL THEN s.tags ELSE u.tags END AS tags,
+        CASE WHEN u.id IS NULL THEN s.body ELSE u.body END AS body,
+        s.created_at,
+        CASE WHEN u.id IS NULL THEN s.edited_at ELSE u.ts END AS edited_at
+    FROM stored s LEFT JOIN last_update u ON u.id = s.id
+    WHERE NOT EXISTS (SELECT 1 FROM outcomes d WHERE d.op = 'delete' AND d.hit AND d.id = s.id)
+)
+"""
+
+# Appended to a replay CTE: ``versions``, every version of every reachable
+# note; ``at_seq`` orders them (seed rows before every command).
+VERSIONS_CTE = """,
+versions AS (
+    SELECT s.id, CASE WHEN s.seeded THEN -9223372036854775807 ELSE s.seq END AS at_seq,
+           s.seq AS from_seq, s.seq AS note_seq, s.title, s.tags, s.body, s.created_at,
+           s.edited_at
+    FROM stored s WHERE s.id IS NOT NULL
+    UNION ALL
+    SELECT u.id, u.seq, u.seq, s.seq, u.title, u.tags, u.body, s.created_at, u.ts
+    FROM outcomes u JOIN stored s ON s.id = u.id
+    WHERE u.op = 'update' AND u.hit
+),
+update_pairs AS (
+    SELECT u.seq, u.id, u.ts, u.title, u.tags, u.body,
+           b.title AS before_title, b.tags AS before_tags, b.body AS before_body
+    FROM outcomes u JOIN versions b ON b.id = u.id AND b.at_seq = (
+        SELECT max(w.at_seq) FROM versions w WHERE w.id = u.id AND w.at_seq < u.seq)
+    WHERE u.op = 'update' AND u.hit
 )
-SELECT s.seq, s.id,
-    CASE WHEN u.id IS NULL THEN s.title ELSE u.title END AS title,
-    CASE WHEN u.id IS NULL THEN s.tags ELSE u.tags END AS tags,
-    CASE WHEN u.id IS NULL THEN s.body ELSE u.body END AS body,
-    s.created_at,
-    CASE WHEN u.id IS NULL THEN s.edited_at ELSE u.ts END AS edited_at
-FROM stored s LEFT JOIN last_update u ON u.id = s.id
-WHERE NOT EXISTS (SELECT 1 FROM outcomes d WHERE d.op = 'delete' AND d.hit AND d.id = s.id)
 """
 
-CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + _SNAPSHOT_SELECT
+CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE + "SELECT * FROM current_notes"
 
 NOTES_AS_OF_SQL = ("WITH " + REQUEST_COMMANDS_CTE + """,
 early AS (SELECT * FROM commands WHERE ts < TIMESTAMP '2024-03-15 00:00:00'),"""
-                   + _replay_cte("early") + _SNAPSHOT_SELECT)
+                   + _replay_cte("early") + CURRENT_NOTES_CTE + "SELECT * FROM current_notes")
 
 LIST_REQUEST_SIZES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
 SELECT l.seq, l.ts, count(s.seq) AS n_notes, min(s.seq) AS first_seq
@@ -169,16 +194,7 @@ WHERE l.op = 'list'
 GROUP BY l.seq, l.ts
 """
 
-GET_READS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
-versions AS (
-    SELECT s.id, CASE WHEN s.seeded THEN -9223372036854775807 ELSE s.seq END AS at_seq,
-           s.seq AS note_seq, s.title, s.tags, s.body, s.created_at, s.edited_at
-    FROM stored s
-    UNION ALL
-    SELECT u.id, u.seq, s.seq, u.title, u.tags, u.body, s.created_at, u.ts
-    FROM outcomes u JOIN stored s ON s.id = u.id
-    WHERE u.op = 'update' AND u.hit
-)
+GET_READS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """
 SELECT g.seq, g.id, g.hit, v.note_seq, v.title, v.tags, v.body, v.created_at, v.edited_at
 FROM outcomes g
 LEFT JOIN versions v ON g.hit AND v.id = g.id AND v.at_seq = (
@@ -186,6 +202,20 @@ LEFT JOIN versions v ON g.hit AND v.id = g.id AND v.at_seq = (
 WHERE g.op = 'get'
 """
 
+VERSIONS_HISTORY_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """,
+closed AS (
+    SELECT v.*, (SELECT min(c.seq) FROM outcomes c
+                 WHERE c.id = v.id AND c.hit AND c.op IN ('update', 'delete')
+                   AND c.seq > v.at_seq) AS to_seq
+    FROM versions v
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY at_seq) AS INTEGER) AS version,
+    from_seq, to_seq, title, tags, body, edited_at,
+    EXISTS (SELECT 1 FROM outcomes d WHERE d.op = 'delete' AND d.hit AND d.id = closed.id
+            AND d.seq = closed.to_seq) AS deleted
+FROM closed
+"""
+
 CHANGE_FEED_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
 SELECT seq, ts, op, id,
     CASE WHEN op <> 'delete' THEN title END AS title,
