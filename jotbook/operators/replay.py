@@ -97,8 +97,8 @@ def note_facts(commands: DataFrame, keep_orphans: bool = False) -> DataFrame:
     partial row per task.
 
     Creates logged without an id are dropped, or with ``keep_orphans`` kept
-    apart by seq in an ``_orphan`` key (for the streaming table, which has
-    no second pass over the log).
+    apart by seq in an ``_orphan`` key, so the store can come from this one
+    pass over the log.
     """
     version = F.struct(*_VERSION)
     op = F.col("op")
@@ -114,14 +114,6 @@ def note_facts(commands: DataFrame, keep_orphans: bool = False) -> DataFrame:
                           F.when(op == "update", F.col("seq"))).alias("last_update")))
 
 
-def orphan_notes(commands: DataFrame) -> DataFrame:
-    """Notes stored by creates logged without an id: no command can reach
-    them afterwards, so they stay as created."""
-    return commands.where((F.col("op") == "create") & F.col("id").isNull()).select(
-        "seq", "id", "title", "tags", "body", F.col("ts").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
-
-
 def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
     """The store from the seed ``notes`` and per-id ``facts``.
 
@@ -155,11 +147,12 @@ def replay_snapshot(notes: DataFrame, commands: DataFrame,
 
     One aggregate over the log, hash-partitioned by id, and one join with
     the seed table on the same partitioning: the log is read once and never
-    joined row by row.
+    joined row by row. Creates logged without an id are their own groups of
+    that aggregate and come out as stored notes no command can reach.
     """
     if as_of_seq is not None:
         commands = commands.where(F.col("seq") <= F.lit(as_of_seq))
-    return merge_facts(notes, note_facts(commands)).unionByName(orphan_notes(commands))
+    return merge_facts(notes, note_facts(commands, keep_orphans=True))
 
 
 def _state(note_seq, title, tags, body, created_at, edited_at):

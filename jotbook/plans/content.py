@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from jotbook.functions.render import note_line, note_object, to_compact_json
 from jotbook.operators.replay import replay_snapshot
-from jotbook.plans.context import LogRun, publish
+from jotbook.plans.context import LogRun, materialize, publish
 from jotbook.plans.ingest import classify_requests, commands_of
-from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL
+from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE
 from jotbook.sources import read_note_requests, read_notes
 
 
@@ -62,10 +62,13 @@ def duplicate_content_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Notes whose title, tags and body equal another note's exactly.
 
     Groups are found by aggregating a content digest (combined map-side, so
-    a very large group of copies is not one task), then joined back.
+    a very large group of copies is not one task), then joined back. The
+    digests are written once, so the replay behind them runs once for both
+    uses.
     """
-    notes = current_notes(spark, folder).select(
-        "seq", "id", content_digest(F.col("title"), F.col("tags"), F.col("body")).alias("_d"))
+    notes = materialize(current_notes(spark, folder).select(
+        "seq", "id", content_digest(F.col("title"), F.col("tags"), F.col("body")).alias("_d")),
+        "digests")
     groups = (notes.groupBy("_d").agg(F.count(F.lit(1)).alias("n_in_group"),
                                       F.min_by("id", "seq").alias("group_id"))
               .where(F.col("n_in_group") >= 2))
@@ -124,3 +127,14 @@ FROM (SELECT seq, unnest(tags) AS tag FROM (""" + CURRENT_NOTES_SQL + """))
 WHERE tag IS NOT NULL
 GROUP BY tag
 """
+
+DUPLICATE_CONTENT_SQL = "WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE + """,
+alike AS (
+    SELECT title, tags, body, count(*) AS n_in_group, arg_min(id, seq) AS group_id
+    FROM current_notes GROUP BY title, tags, body HAVING count(*) >= 2
+)
+SELECT n.id, g.group_id, g.n_in_group
+FROM current_notes n JOIN alike g
+  ON n.title IS NOT DISTINCT FROM g.title AND n.tags IS NOT DISTINCT FROM g.tags
+ AND n.body IS NOT DISTINCT FROM g.body
+"""
