@@ -415,3 +415,22 @@ SELECT * FROM (
     FROM commands WHERE op = 'create' AND id IS NOT NULL GROUP BY id
 ) WHERE n_creates > 1 OR in_notes
 """
+
+NEAR_MISS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
+folded AS (
+    SELECT *, translate(trim(id), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS fold
+    FROM stored WHERE id IS NOT NULL
+)
+SELECT c.seq, c.op, c.id, s.id AS matched_id,
+    CASE WHEN translate(c.id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+              = translate(s.id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+         THEN 'case'
+         WHEN trim(c.id) = trim(s.id) THEN 'space'
+         ELSE 'both' END AS kind
+FROM outcomes c JOIN folded s
+  ON s.fold = translate(trim(c.id), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+ AND (s.seeded OR s.seq < c.seq)
+ AND NOT EXISTS (SELECT 1 FROM outcomes d
+                 WHERE d.op = 'delete' AND d.hit AND d.id = s.id AND d.seq < c.seq)
+WHERE c.op IN ('get', 'update', 'delete') AND c.code = 404
+"""
