@@ -60,9 +60,41 @@ def invalid_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_of(classify_requests(read_note_requests(spark, folder)))
 
 
-# Reference SQL (DuckDB, tables as views) for the command log, as common
-# table expressions ending in ``commands``. Repeated keys are resolved by
+# Reference SQL (DuckDB, tables as views) for the body rules and the
+# command log, as common table expressions. Repeated keys are resolved by
 # listing the body's keys in order and keeping the last value of each.
+def body_rules_cte(source: str, name: str) -> str:
+    """CTEs ending in ``name``: for each ``source`` row (``seq, payload``),
+    ``usable`` and the typed ``title``, ``tags`` and ``body``."""
+    return f"""
+{name}_obj AS (
+    SELECT seq, CASE WHEN json_valid(payload)
+                     THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS obj
+    FROM {source}
+),
+{name}_fields AS (
+    SELECT seq, key, arg_max(value::VARCHAR, id) AS value, arg_max(type, id) AS type
+    FROM {name}_obj, json_each({name}_obj.obj)
+    WHERE key IN ('title', 'tags', 'body')
+    GROUP BY seq, key
+),
+{name} AS (
+    SELECT b.seq,
+        b.obj IS NOT NULL AND (tg.type IS NULL OR tg.type = 'NULL' OR (
+            tg.type = 'ARRAY'
+            AND len(list_filter(json_type(tg.value, '$[*]'), lambda t: t <> 'VARCHAR')) = 0)) AS usable,
+        CASE ti.type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(ti.value, '$')
+                     ELSE ti.value END AS title,
+        CASE WHEN tg.type = 'ARRAY' THEN json_extract_string(tg.value, '$[*]') END::VARCHAR[] AS tags,
+        CASE bo.type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(bo.value, '$')
+                     ELSE bo.value END AS body
+    FROM {name}_obj b
+    LEFT JOIN {name}_fields ti ON ti.seq = b.seq AND ti.key = 'title'
+    LEFT JOIN {name}_fields tg ON tg.seq = b.seq AND tg.key = 'tags'
+    LEFT JOIN {name}_fields bo ON bo.seq = b.seq AND bo.key = 'body'
+)"""
+
+
 REQUEST_COMMANDS_CTE = """
 delivered AS (
     SELECT DISTINCT ON (seq) seq, ts, method, path, assigned_id, payload, remote_addr
@@ -84,39 +116,12 @@ routed AS (
         FROM delivered
     )
 ),
-bodies AS (
-    SELECT *,
-        CASE WHEN op IN ('create', 'update') AND json_valid(payload)
-             THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END
-        END AS obj
-    FROM routed
-),
-fields AS (
-    SELECT seq, key, arg_max(value::VARCHAR, id) AS value, arg_max(type, id) AS type
-    FROM bodies, json_each(bodies.obj)
-    WHERE key IN ('title', 'tags', 'body')
-    GROUP BY seq, key
-),
-payloads AS (
-    SELECT b.seq,
-        b.obj IS NOT NULL AND (tg.type IS NULL OR tg.type = 'NULL' OR (
-            tg.type = 'ARRAY'
-            AND len(list_filter(json_type(tg.value, '$[*]'), lambda t: t <> 'VARCHAR')) = 0)) AS usable,
-        CASE ti.type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(ti.value, '$')
-                     ELSE ti.value END AS title,
-        CASE WHEN tg.type = 'ARRAY' THEN json_extract_string(tg.value, '$[*]') END AS tags,
-        CASE bo.type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(bo.value, '$')
-                     ELSE bo.value END AS body
-    FROM bodies b
-    LEFT JOIN fields ti ON ti.seq = b.seq AND ti.key = 'title'
-    LEFT JOIN fields tg ON tg.seq = b.seq AND tg.key = 'tags'
-    LEFT JOIN fields bo ON bo.seq = b.seq AND bo.key = 'body'
-    WHERE b.op IN ('create', 'update')
-),
+writes AS (SELECT seq, payload FROM routed WHERE op IN ('create', 'update')),""" + body_rules_cte(
+    "writes", "payloads") + """,
 commands AS (
     SELECT r.seq, r.ts, r.op,
         CASE r.op WHEN 'create' THEN r.assigned_id WHEN 'list' THEN NULL ELSE r.item_id END AS id,
-        p.title, p.tags::VARCHAR[] AS tags, p.body
+        p.title, p.tags, p.body
     FROM routed r LEFT JOIN payloads p ON p.seq = r.seq
     WHERE r.op IS NOT NULL AND (r.op NOT IN ('create', 'update') OR p.usable)
 )
