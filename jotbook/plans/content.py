@@ -138,3 +138,10 @@ FROM current_notes n JOIN alike g
   ON n.title IS NOT DISTINCT FROM g.title AND n.tags IS NOT DISTINCT FROM g.tags
  AND n.body IS NOT DISTINCT FROM g.body
 """
+
+TAG_INDEX_SQL = "WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE + """
+SELECT tag, id, CAST(min(pos) AS INTEGER) AS first_position, CAST(count(*) AS INTEGER) AS n_times
+FROM (SELECT seq, id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS pos FROM current_notes)
+WHERE tag IS NOT NULL
+GROUP BY tag, seq, id
+"""
