@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jotbook.plans.ingest import INGEST_REQUEST_LOG_SQL
+from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE, VERSIONS_CTE
 from jotbook.session import scratch_path
 from jotbook.sources import read_notes
 from jotbook.streaming.apply import applied_effects, apply_stream, window_counts
@@ -56,3 +58,32 @@ def stream_outcomes_with_lateness_bound(spark: SparkSession, folder: str) -> Dat
     bounded_outcomes(spark, table_source(folder), read_notes(spark, folder),
                      f"{root}/outcomes", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/outcomes")
+
+
+# Reference SQL (DuckDB, tables as views): once all input is consumed, each
+# stream's sink equals a batch result, whatever the arrival order.
+STREAM_INGEST_SQL = INGEST_REQUEST_LOG_SQL
+
+STREAM_MAINTAIN_SQL = CURRENT_NOTES_SQL
+
+STREAM_EFFECTS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """
+SELECT o.seq, o.op, o.id, o.code,
+    CASE WHEN o.op IN ('create', 'update') AND o.hit THEN o.title
+         WHEN o.op = 'get' AND o.hit THEN v.title END AS title,
+    CASE WHEN o.op IN ('create', 'update') AND o.hit THEN o.tags
+         WHEN o.op = 'get' AND o.hit THEN v.tags END AS tags,
+    CASE WHEN o.op IN ('create', 'update') AND o.hit THEN o.body
+         WHEN o.op = 'get' AND o.hit THEN v.body END AS body,
+    CASE WHEN o.op = 'update' AND o.hit THEN o.ts
+         WHEN o.op = 'get' AND o.hit THEN v.edited_at END AS edited_at
+FROM outcomes o
+LEFT JOIN versions v ON o.op = 'get' AND o.hit AND v.id = o.id AND v.at_seq = (
+    SELECT max(w.at_seq) FROM versions w WHERE w.id = o.id AND w.at_seq < o.seq)
+"""
+
+STREAM_WINDOW_COUNTS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
+SELECT date_trunc('hour', ts) + INTERVAL 15 MINUTE * CAST(floor(minute(ts) / 15) AS INTEGER)
+        AS window_start,
+    op, count(*) AS n_commands, count(*) FILTER (WHERE code = 404) AS n_misses
+FROM outcomes GROUP BY 1, 2
+"""
