@@ -10,7 +10,9 @@ from jotbook.functions.render import note_line, note_object, to_compact_json
 from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.context import LogRun, materialize, publish
 from jotbook.plans.ingest import classify_requests, commands_of
-from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE
+from jotbook.plans.replay_jobs import (CURRENT_NOTES_CTE, CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE,
+                                      VERSIONS_CTE)
+from jotbook.session import scratch_path
 from jotbook.sources import read_note_requests, read_notes
 
 
@@ -87,7 +89,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def export_current_notes_json(spark: SparkSession, folder: str) -> DataFrame:
     """The store after the whole log as JSON lines; written as text files."""
-    from jotbook.session import scratch_path
     lines = export_lines(current_notes(spark, folder))
     write_lines(lines, scratch_path(spark, "export_current"))
     return lines
@@ -145,3 +146,46 @@ FROM (SELECT seq, id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS pos F
 WHERE tag IS NOT NULL
 GROUP BY tag, seq, id
 """
+
+
+def note_object_sql(title: str, tags: str, body: str, note_id: str, created_at: str,
+                    edited_at: str) -> str:
+    """Reference SQL expression: the note's JSON object text (keys in the
+    service's order, NULL-valued keys left out)."""
+    def stamp(c):
+        return f"strftime({c}, '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+    return f"""'{{' || concat_ws(',',
+        CASE WHEN {title} IS NOT NULL THEN '"title":' || to_json({title}) END,
+        CASE WHEN {tags} IS NOT NULL THEN '"tags":' || to_json({tags}) END,
+        CASE WHEN {body} IS NOT NULL THEN '"body":' || to_json({body}) END,
+        CASE WHEN {note_id} IS NOT NULL THEN '"id":' || to_json({note_id}) END,
+        CASE WHEN {created_at} IS NOT NULL THEN '"createAt":"' || {stamp(created_at)} || '"' END,
+        CASE WHEN {created_at} IS NOT NULL THEN '"updateAt":"' || {stamp(created_at)} || '"' END,
+        CASE WHEN {edited_at} IS NOT NULL THEN '"updatedAt":"' || {stamp(edited_at)} || '"' END
+    ) || '}}'"""
+
+
+def note_lines_sql(relation: str) -> str:
+    """Reference SQL: ``seq`` and the JSON line of each notes-shaped row of ``relation``."""
+    line = note_object_sql("title", "tags", "body", "id", "created_at", "edited_at")
+    return f"SELECT seq, {line} AS line FROM {relation}"
+
+
+EXPORT_CURRENT_NOTES_SQL = ("WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE
+                            + note_lines_sql("current_notes"))
+
+RENDER_RESPONSES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + VERSIONS_CTE + """
+SELECT o.seq, o.code,
+    CASE WHEN o.op = 'create'
+         THEN '{"status":' || to_json(o.status) || ',"message":' || to_json(o.message)
+              || ',"data":{' || coalesce('"noteId":' || to_json(o.id), '') || '}}'
+         WHEN o.op = 'get' AND o.hit
+         THEN '{"status":' || to_json(o.status) || ',"data":{"note":' || """ + note_object_sql(
+    "v.title", "v.tags", "v.body", "o.id", "v.created_at", "v.edited_at") + """ || '}}'
+         ELSE '{"status":' || to_json(o.status) || ',"message":' || to_json(o.message) || '}'
+    END AS response
+FROM outcomes o
+LEFT JOIN versions v ON o.op = 'get' AND o.hit AND v.id = o.id AND v.at_seq = (
+    SELECT max(w.at_seq) FROM versions w WHERE w.id = o.id AND w.at_seq < o.seq)
+WHERE o.op <> 'list'
+"""

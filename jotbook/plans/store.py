@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jotbook.functions.ids import ID_PATTERN
 from jotbook.operators.read import get_note, list_notes as list_all, oldest_note_id
-from jotbook.plans.content import export_lines, write_lines
+from jotbook.plans.content import export_lines, note_lines_sql, write_lines
 from jotbook.session import scratch_path
 from jotbook.sources import read_notes
 
@@ -74,3 +74,5 @@ WITH flagged AS (
   FROM notes)
 SELECT seq, id, rule FROM (SELECT seq, id, unnest(rules) AS rule FROM flagged) WHERE rule IS NOT NULL
 """
+
+EXPORT_NOTES_SQL = note_lines_sql("notes")
