@@ -24,6 +24,7 @@ from jotbook import schema as S
 from jotbook.operators.replay import judge, lifecycle, replay_outcomes, replay_snapshot
 from jotbook.plans.content import export_lines
 from jotbook.plans.context import LogRun
+from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE
 from jotbook.session import checkpoint_dir
 from jotbook.sources import read_note_requests, read_notes
 
@@ -144,3 +145,32 @@ def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None
         counts.append(f"{attempt}/counts")
         day += dt.timedelta(days=1)
     return spark.read.schema(DAILY_COUNTS).parquet(*counts)
+
+
+# Reference SQL (DuckDB, tables as views): the refresh returns the store
+# after the whole log; the daily figures count each day's outcomes and the
+# notes stored at the end of each day.
+NIGHTLY_STORE_SQL = CURRENT_NOTES_SQL
+
+DAILY_STORE_COUNTS_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """,
+days AS (
+    SELECT CAST(d AS DATE) AS day
+    FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-28', INTERVAL 1 DAY) AS t(d)
+),
+per_day AS (
+    SELECT CAST(ts AS DATE) AS day,
+        count(*) FILTER (WHERE op = 'create') AS created,
+        count(*) FILTER (WHERE op = 'update' AND hit) AS updated,
+        count(*) FILTER (WHERE op = 'delete' AND hit) AS deleted,
+        count(*) FILTER (WHERE code = 404) AS misses
+    FROM outcomes GROUP BY 1
+)
+SELECT d.day,
+    (SELECT count(*) FROM notes)
+    + (SELECT count(*) FROM outcomes c WHERE c.op = 'create' AND CAST(c.ts AS DATE) <= d.day)
+    - (SELECT count(*) FROM outcomes x WHERE x.op = 'delete' AND x.hit
+                                         AND CAST(x.ts AS DATE) <= d.day) AS live_notes,
+    coalesce(p.created, 0) AS created, coalesce(p.updated, 0) AS updated,
+    coalesce(p.deleted, 0) AS deleted, coalesce(p.misses, 0) AS misses
+FROM days d LEFT JOIN per_day p ON p.day = d.day
+"""
