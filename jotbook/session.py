@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +37,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Taken from the session (``spark.checkpoint.dir``) or the SparkContext.
-    Raises when neither is set: on a cluster this must be a shared file
-    system, never a machine-local temporary folder.
+    Where neither is set, a session in local mode (one machine) gets a new
+    temporary folder; on a cluster this raises, since every machine has to see
+    the folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jotbook-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jotbook import schema as S
+from jotbook.session import configure
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
                table_schema: StructType | None = None) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` (a file or a folder of files)."""
-    reader = spark.read
+    """Read ``{folder}/{name}.parquet`` (a file or a folder of files).
+
+    Every job starts here, so this also applies the library's job settings.
+    """
+    reader = configure(spark).read
     if table_schema is not None:
         reader = reader.schema(table_schema)
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
