@@ -2,12 +2,44 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jotbook.llm import simhash
+from jotbook.llm import bpe, decontaminate, language, simhash
 from jotbook.llm.shared import read
 
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters
+    of them; ``held_out`` marks the others."""
+    docs = read(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language.fit(docs.where(~held_out))
+    return (language.identify(docs, model).withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "lang_pred", "score", "entropy", "rejected"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to.
+
+    ``tokenizers`` is the folder of the rank file (default: $TOKENIZER_DIR).
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
+    tokens = bpe.decode(bpe.encode(read(spark, folder, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
