@@ -287,3 +287,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     kind = chosen.schema["doc_id"].dataType.simpleString()
     return chosen.mapInArrow(
         predict, f"doc_id {kind}, lang_pred string, score double, entropy double, rejected boolean")
+
+
+def known_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that ``identify`` rejects; rows without an id stay."""
+    foreign = stored(identify(docs, model, id_col, text_col).where("rejected")
+                     .select(F.col("doc_id").alias(id_col)).distinct(), "unknown-languages")
+    return docs.join(foreign, id_col, "left_anti")

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jotbook.session import configure, scratch_path
 from jotbook.sources.tables import read_table
@@ -39,6 +40,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_cells(keyed: DataFrame, rows: int) -> DataFrame:
+    """Deal out rows so that any two with equal ``key`` meet in one cell of limited size.
+
+    The rows of a key stay together, except that a key with more than ``rows``
+    rows is cut into blocks by ``node``, and each pair of blocks gets a cell.
+    Returns ``keyed`` without ``key``, with ``cell``, ``block`` and ``across``,
+    partitioned and sorted by ``cell``. Rows of a cell are to be compared if
+    ``comparable`` says so.
+    """
+    large = stored(keyed.groupBy("key").count().where(F.col("count") > rows)
+                   .select("key", F.ceil(F.col("count") / rows).cast("int").alias("blocks")), "large-keys")
+    return (keyed.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("across", F.col("block") != F.col("other"))
+            .withColumn("cell", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")))
+            .drop("key", "blocks", "other").repartition("cell").sortWithinPartitions("cell"))
+
+
+def comparable(table: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows i and j of a cell meet here: two blocks that share a cell meet
+    only across, since each has a cell of its own."""
+    block, across = table["block"].to_numpy(), table["across"].to_numpy()
+    return (block[i] != block[j]) | ~across[i]
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` into tables of about ``rows`` rows that
     never split the rows of one key value."""

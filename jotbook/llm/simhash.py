@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jotbook.llm.components import connected_components
-from jotbook.llm.shared import run_pairs, stored, unite, whole_runs
+from jotbook.llm.shared import comparable, in_cells, run_pairs, stored, unite, whole_runs
 
 SEED = 42
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -99,11 +99,10 @@ def in_budget(difference: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
 def _forest(batches, max_bits: int):
     """Links that connect what each run of one cell connects."""
     for table in whole_runs(batches, "cell"):
-        node, block = table["node"].to_numpy(), table["block"].to_numpy()
-        bits, across = table["simhash"].to_numpy().view(np.uint64), table["across"].to_numpy()
+        node, bits = table["node"].to_numpy(), table["simhash"].to_numpy().view(np.uint64)
         root = np.arange(len(node))
         for i, j in run_pairs(table["cell"].to_numpy()):
-            new = (root[i] != root[j]) & ((block[i] != block[j]) | ~across[i])
+            new = (root[i] != root[j]) & comparable(table, i, j)
             i, j = i[new], j[new]
             difference = bits[i] ^ bits[j]
             near = in_budget(difference, max_bits)
@@ -120,17 +119,7 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_RO
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find up to {MAX_BITS} differing bits")
     keyed = nodes.select("node", "simhash", F.explode(_chain_keys(F.col("simhash"))).alias("key"))
-    large = stored(keyed.groupBy("key").count().where(F.col("count") > block_rows)
-                   .select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")), "large-keys")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (keyed.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             # Two blocks that share a cell meet only across; a block's own cell compares all its rows.
-             .select("node", "simhash", "block", (F.col("block") != F.col("other")).alias("across"),
-                     F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    return (cells.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(lambda batches: _forest(batches, max_bits), "a bigint, b bigint"))
+    return in_cells(keyed, block_rows).mapInArrow(lambda batches: _forest(batches, max_bits), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
@@ -156,6 +145,6 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without the near copies: the document with the smallest id of each
     group stays. Rows that repeat an id stay or go together; rows without an id stay."""
-    copies = (near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-              .where("doc_id > component_id").select(F.col("doc_id").alias(id_col)))
+    copies = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+                    .where("doc_id > component_id").select(F.col("doc_id").alias(id_col)), "near-copies")
     return docs.join(copies, id_col, "left_anti")
