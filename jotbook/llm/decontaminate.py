@@ -146,7 +146,7 @@ class ItemIndex:
 
     def find(self, text: str | None, least: float = MIN_SCORE) -> dict[int, tuple[float, float, float]]:
         """Items that the text holds: score, and overlap of question and answer."""
-        words = words_of(text)
+        words = words_of(text) if self.unit_item else []
         terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int32, len(words))
         found: dict[int, tuple[float, float, float]] = {}
         for start in self._promising(terms, least):
@@ -166,6 +166,8 @@ class ItemIndex:
         """Starts of the passages that some range of units can give ``least``: the
         range's largest weights of the passage's distinct terms, added up for all
         passages at once."""
+        if not len(terms):
+            return
         steps = PASSAGE_WORDS // STEP_WORDS
         last = max(0, -(-len(terms) // STEP_WORDS) - steps)  # the first step of the last passage
         for first in range(0, last + 1, _PASSAGES_AT_ONCE):

@@ -37,7 +37,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"\w+")
-_COUNTED_AT_ONCE = 500_000
+_COUNTED_AT_ONCE = 100_000
 
 
 def luhn(digits: str) -> bool:

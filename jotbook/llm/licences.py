@@ -116,7 +116,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
     usual = stages.transform(ordinary.where("aside")).select(
         F.percentile(best, F.lit(1 - FALSE_ALARMS))).first()[0]
-    needed = max(0.5, usual or 0.0)
+    needed = min(max(0.5, usual or 0.0), 1 - 1e-6)
     return LicenceModel(stages, families, needed, _trigger(vocabulary.vocabulary, fitted, needed))
 
 

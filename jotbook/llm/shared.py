@@ -93,8 +93,8 @@ def run_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every pair of positions i < j with equal values in the sorted ``keys``,
     as index arrays, one distance j - i at a time."""
     n = len(keys)
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.empty(0, int)
-    last = np.r_[first[1:], n]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:n])
+    last = np.r_[first[1:], n][:len(first)]
     left = np.repeat(last, last - first) - np.arange(n)
     i, distance = np.flatnonzero(left > 1), 1
     while len(i):

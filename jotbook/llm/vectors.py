@@ -98,7 +98,8 @@ def _counted_links(batches, least: float):
                 i, j = every_i[part:part + _PAIRS_AT_ONCE], every_j[part:part + _PAIRS_AT_ONCE]
                 # A pair that several tables hold counts in the first of them.
                 first = (number[i] == number[j]) & ((keys[i] == keys[j]).argmax(axis=1) == number[i])
-                i, j = (x[first & (kind[i] == kind[j]) & comparable(table, i, j)] for x in (i, j))
+                fits = first & (kind[i] == kind[j]) & comparable(table, i, j)
+                i, j = i[fits], j[fits]
                 near = np.einsum("pd,pd->p", unit[i], unit[j]) >= least
                 i, j = i[near], j[near]
                 np.add.at(links, i, copies[j])
