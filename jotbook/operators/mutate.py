@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from jotbook import schema as S
 from jotbook.functions.ids import note_id
-from jotbook.functions.times import to_millis
+from jotbook.functions.payload import project_payloads
+from jotbook.functions.times import stamp_times, to_millis
 from jotbook.operators.ordered import global_rank
 
 
@@ -42,13 +43,15 @@ def insert_notes(notes: DataFrame, payloads: DataFrame, namespace: str,
     ``seq`` starts at ``first_seq`` and increases with ``(created_col,
     key_col)``; it comes from a distributed sort (``global_rank``), so no
     single task sees all rows. ``id`` is derived from ``namespace`` and the stable
-    ``key_col`` (not from seq), so reruns give the same ids.
+    ``key_col`` (not from seq), so reruns give the same ids. Of ``payloads``
+    only the fields that clients may write, ``key_col`` and ``created_col``
+    count.
     """
-    ranked = global_rank(payloads, [created_col, key_col], "_rank")
-    return (ranked
+    ranked = global_rank(project_payloads(payloads, keep=(key_col, created_col)),
+                         [created_col, key_col], "_rank")
+    return (stamp_times(ranked, F.col(created_col), "created_at")
             .withColumn("seq", (F.lit(first_seq) + F.col("_rank") - 1).cast("bigint"))
             .withColumn("id", note_id(namespace, F.col(key_col)))
-            .withColumn("created_at", to_millis(F.col(created_col)))
             .withColumn("edited_at", F.lit(None).cast("timestamp_ntz"))
             .drop("_rank"))
 

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jotbook.session import materialize
+
 BUCKET = "_bucket"
 # Target number of rows per bucket over the whole log; a hot key never has
 # more than this many rows in one bucket.
@@ -30,7 +32,11 @@ ROWS_PER_BUCKET = 200_000
 
 
 class SeqBuckets:
-    """Equal-width seq ranges sized so each holds about ``rows_per_bucket`` rows."""
+    """Equal-width seq ranges sized so each holds about ``rows_per_bucket`` rows.
+
+    The width comes from the span of the middle 98% of the rows, so a few
+    outlying seqs do not widen the buckets of all others.
+    """
 
     def __init__(self, origin: int, width: int):
         self.origin = int(origin)
@@ -39,12 +45,12 @@ class SeqBuckets:
     @classmethod
     def fit(cls, df: DataFrame, seq_col: str = "seq",
             rows_per_bucket: int = ROWS_PER_BUCKET) -> "SeqBuckets":
-        """Measure the seq range with one small aggregate (three numbers)."""
-        row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
+        """Measure the seq range with one small aggregate (four numbers)."""
+        row = df.agg(F.min(seq_col).alias("lo"), F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx(seq_col, [0.01, 0.99], 10_000).alias("most")).first()
         if row is None or row["lo"] is None:
             return cls(0, 1)
-        span = int(row["hi"]) - int(row["lo"]) + 1
+        span = int(row["most"][1]) - int(row["most"][0]) + 1
         n_buckets = max(1, -(-int(row["n"]) // rows_per_bucket))
         return cls(int(row["lo"]), -(-span // n_buckets))
 
@@ -155,24 +161,23 @@ def sum_before_min_after(rows: DataFrame, sum_value: str, sum_out: str,
             .drop("_cs", "_cm"))
 
 
-_INDEX_BITS = 33
+_INDEX_BITS = 33  # of a monotonically increasing id: the row's place in its partition
 
 
 def global_rank(df: DataFrame, order_cols, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank of each row in ``order_cols`` order.
 
-    A distributed sort (range partitioning) orders the rows; each row then
-    gets its partition's offset plus its index inside the partition, both
-    read from ``monotonically_increasing_id``. The only data that crosses
-    partitions is one count per partition, broadcast back (its size is
-    bounded by the number of partitions), so no task ever sees all rows.
-    The order columns must identify a row uniquely for the rank to be
-    deterministic.
+    A distributed sort (range partitioning) orders the rows, and the sorted
+    table is written once with each row's partition and place in it. Counts
+    and rows are both read from that table: sorting again for the counts
+    could cut the partitions elsewhere. Each row's rank is its place plus the
+    rows of the partitions before, one count per partition broadcast back, so
+    no task ever sees all rows. The order columns must identify a row
+    uniquely for the rank to be deterministic.
     """
     mid = F.col("_mid")
-    ranked = (df.orderBy(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(mid, _INDEX_BITS))
+    placed = materialize(df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()), "sorted")
+    ranked = (placed.withColumn("_part", F.shiftright(mid, _INDEX_BITS))
               .withColumn("_idx", mid.bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))))
     sizes = ranked.groupBy("_part").agg((F.max("_idx") + 1).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
