@@ -23,27 +23,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BODY_SCHEMA = "title string, tags array<string>, body string, _corrupt string"
-_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-# Only for telling a JSON number/literal element apart from a string element.
-_TAG_TYPES_SCHEMA = "tags array<variant>"
-# Element texts that could have come from a non-string JSON value.
-_NON_STRING_LOOKING = r"^(-?[0-9]|true$|false$|\{|\[)"
+# Only what the JSON standard allows; a repeated key keeps its last value.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY_SCHEMA = "array<struct<title:string,tags:variant,body:string>>"
+_EXACT_SCHEMA = "array<struct<title:variant,body:variant>>"
 _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# Could end the array around a body early, so that the rest goes unread.
+_EARLY_END = r"\}\s*\]"
+_FRACTION = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _BLANK = r"^\s*$"
 
 
+def _in_array(raw: Column) -> Column:
+    """The text as the only element of an array: what follows a JSON value is
+    then an error, where the parser would ignore it at the end of a text."""
+    return F.concat(F.lit("["), raw, F.lit("]"))
+
+
 def is_json_text(raw: Column) -> Column:
     """True when ``raw`` is exactly one valid JSON value."""
-    wrapped = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    as_value = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), "v string, _corrupt string",
+                           {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"})
+    return (F.coalesce(F.size(F.from_json(_in_array(raw), "array<string>", _STRICT)) == 1, F.lit(False))
+            & as_value.getField("_corrupt").isNull())
 
 
-def _tags_all_strings(raw: Column) -> Column:
-    elements = F.from_json(raw, _TAG_TYPES_SCHEMA).getField("tags")
-    return F.coalesce(
-        F.forall(elements, lambda v: F.schema_of_variant(v) == "STRING"),
-        F.lit(True))
+def _field(parsed: Column, raw: Column, name: str) -> Column:
+    """A field's text. A number with a fraction would pass through a binary
+    float on the way, so its text is taken from an exact parse."""
+    text = parsed.getField(name)
+    exact = F.from_json(_in_array(raw), _EXACT_SCHEMA, _STRICT)[0].getField(name)
+    is_number = text.rlike(_FRACTION) & text.rlike("[.eE]")
+    return F.when(is_number, F.coalesce(F.variant_get(exact, "$", "string"), text)).otherwise(text)
 
 
 def with_body(df: DataFrame, raw_col: str, guard: Column | None = None) -> DataFrame:
@@ -58,25 +69,25 @@ def with_body(df: DataFrame, raw_col: str, guard: Column | None = None) -> DataF
     """
     raw = F.col(raw_col)
     guard = F.lit(True) if guard is None else guard
-    parsed = F.col("_parsed")
-    tags = parsed.getField("tags")
-    broken = (parsed.isNull() | parsed.getField("_corrupt").isNotNull()
-              | ~raw.rlike(_OBJECT_TEXT))
+    parsed, tags = F.col("_parsed"), F.col("_tags")
+    variant = parsed.getField("tags")
+    no_strings = ~F.coalesce(F.schema_of_variant(variant).isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"), F.lit(True))
+    broken = parsed.isNull() | ~raw.rlike(_OBJECT_TEXT) | (raw.rlike(_EARLY_END) & ~is_json_text(raw))
     problem = (
         F.when(~guard, F.lit(None))
         .when(raw.isNull() | raw.rlike(_BLANK), F.lit("empty"))
         .when(broken, F.when(is_json_text(raw), F.lit("shape")).otherwise(F.lit("json")))
-        .when(F.exists(tags, lambda t: t.isNull()), F.lit("shape"))
-        .when(F.exists(tags, lambda t: t.rlike(_NON_STRING_LOOKING))
-              & ~_tags_all_strings(raw), F.lit("shape"))
+        .when(no_strings | F.exists(tags, lambda t: t.isNull()), F.lit("shape"))
     ).cast("string")
     ok = guard & F.col("problem").isNull()
-    return (df.withColumn("_parsed", F.when(guard, F.from_json(raw, _BODY_SCHEMA, _BODY_OPTIONS)))
+    elements = F.from_json(_in_array(raw), _BODY_SCHEMA, _STRICT)
+    return (df.withColumn("_parsed", F.when(guard, F.when(F.size(elements) == 1, elements[0])))
+            .withColumn("_tags", F.try_variant_get(variant, "$", "array<string>"))
             .withColumn("problem", problem)
-            .withColumn("title", F.when(ok, parsed.getField("title")))
+            .withColumn("title", F.when(ok, _field(parsed, raw, "title")))
             .withColumn("tags", F.when(ok, tags))
-            .withColumn("body", F.when(ok, parsed.getField("body")))
-            .drop("_parsed"))
+            .withColumn("body", F.when(ok, _field(parsed, raw, "body")))
+            .drop("_parsed", "_tags"))
 
 
 def project_payloads(df, keep=()):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ITEM_PATH = r"^/notes/([^/]+)$"
+_ITEM_PATH = r"^/notes/([^/]+)\z"
 
 
 def percent_decode(segment: Column) -> Column:
@@ -24,21 +24,24 @@ def percent_decode(segment: Column) -> Column:
         F.try_url_decode(protected))
 
 
+def item_id(path: Column) -> Column:
+    """The decoded id of an item path such as ``/notes/ab%20``, else NULL."""
+    return F.when(path.rlike(_ITEM_PATH), percent_decode(F.regexp_extract(path, _ITEM_PATH, 1)))
+
+
 def route(method: Column, path: Column, assigned_id: Column) -> Column:
     """Struct ``(op, id)``; ``op`` is NULL when the row is not a command.
 
     On create the id is the one the server assigned; on list it is NULL;
     on item routes it is the decoded path segment, case and spaces kept.
     """
-    segment = F.regexp_extract(path, _ITEM_PATH, 1)
-    has_item = path.rlike(_ITEM_PATH)
-    item_id = percent_decode(segment)
+    item = item_id(path)
     op = (F.when((method == "POST") & (path == "/notes"), F.lit("create"))
           .when((method == "GET") & (path == "/notes"), F.lit("list"))
-          .when(has_item & item_id.isNotNull(),
+          .when(item.isNotNull(),
                 F.when(method == "GET", F.lit("get"))
                 .when(method == "PUT", F.lit("update"))
                 .when(method == "DELETE", F.lit("delete"))))
     note_id = (F.when(op == "create", assigned_id)
-               .when(op.isin("get", "update", "delete"), item_id))
+               .when(op.isin("get", "update", "delete"), item))
     return F.struct(op.alias("op"), note_id.alias("id"))

@@ -33,6 +33,23 @@ BODIES = [
     ('{"title":', (None, None, None, "json")),
     ('{"title":"a"} x', (None, None, None, "json")),
     ('{"title":"a",}', (None, None, None, "json")),
+    ("{'title':'a'}", (None, None, None, "json")),
+    ('{"title":"a"} x}', (None, None, None, "json")),
+    ('{"title":"a"}}', (None, None, None, "json")),
+    ('{"title":"a"}] x}', (None, None, None, "json")),
+    ('{"title":"a"}{"title":"b"}', (None, None, None, "json")),
+    ('{"title":"a"},{"title":"b"}', (None, None, None, "json")),
+    ('{"title":NaN}', (None, None, None, "json")),
+    ('{"title":"x","body":[{"a":1}]}', ("x", None, '[{"a":1}]', None)),
+    ('{"tags":5,"tags":["a"]}', (None, ["a"], None, None)),
+    ('{"tags":["a"],"tags":5}', (None, None, None, "shape")),
+    ('{"tags":["a"],"tags":null}', (None, None, None, None)),
+    ('{"tags":[null]}', (None, None, None, "shape")),
+    ('{"tags":["1","true","{}"]}', (None, ["1", "true", "{}"], None, None)),
+    ('{"tags":{"a":"b"}}', (None, None, None, "shape")),
+    ('{"title":12345678901234567890.123456789}', ("12345678901234567890.123456789", None, None, None)),
+    ('{"title":"1.50","body":1.5}', ("1.50", None, "1.5", None)),
+    ('{"title":12345678901234567890123}', ("12345678901234567890123", None, None, None)),
     ("", (None, None, None, "empty")),
     ("  \n", (None, None, None, "empty")),
     (None, (None, None, None, "empty")),
@@ -86,7 +103,9 @@ def test_ids_are_stable_and_well_formed(spark):
     assert len(set(a.values())) == len(a)
     assert a[1] == "KRPGk8xeyVGOoeUM"
     import re
-    assert all(re.fullmatch(ID_PATTERN[1:-1], v) for v in a.values())
+    assert all(re.fullmatch(ID_PATTERN[1:-2], v) for v in a.values())
+    ends = spark.createDataFrame([("A" * 16,), ("A" * 16 + "\n",)], "id string").select(F.col("id").rlike(ID_PATTERN))
+    assert [r[0] for r in ends.collect()] == [True, False]
 
 
 def test_note_line_round_trip(spark):
