@@ -161,36 +161,49 @@ def _state(note_seq, title, tags, body, created_at, edited_at):
                     created_at.alias("created_at"), edited_at.alias("edited_at"))
 
 
+def written_versions(notes: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every version a note ever had: ``id``, ``version_seq`` (the seq of the
+    command that wrote it, or of the seed row) and its values in ``state``."""
+    born = F.col("op") == "create"
+    writes = judged.where(F.col("hit") & F.col("op").isin(*S.WRITE_OPS) & F.col("id").isNotNull()).select(
+        "id", F.col("seq").alias("version_seq"),
+        _state(F.coalesce(F.when(born, F.col("seq")), F.col("born_seq")), F.col("title"), F.col("tags"), F.col("body"),
+               F.when(born, F.col("ts")).otherwise(F.col("note_created_at")),
+               F.when(~born, F.col("ts"))).alias("state"))
+    seeds = notes.where(F.col("id").isNotNull()).select(
+        "id", F.col("seq").alias("version_seq"),
+        _state(*[F.col(c) for c in ("seq", "title", "tags", "body", "created_at", "edited_at")]).alias("state"))
+    return writes.unionByName(seeds)
+
+
 def replay_states(notes: DataFrame, commands: DataFrame, judged: DataFrame,
                   buckets: SeqBuckets) -> DataFrame:
     """Keyed commands and creates with the note's values around them.
 
-    Adds ``state`` (the note after the command, when the command wrote it),
-    ``before`` (the note just before the command: the latest seed row,
+    Adds ``before`` (the note just before the command: the latest seed row,
     create or successful update with a smaller seq) and ``after`` (the note
     right after the command; NULL when no note with that id is stored then).
+
+    The ordered scan carries seqs only: it finds which command wrote the
+    version before each command. Its values are then fetched with one join.
     """
-    write_state = F.when(
-        F.col("hit") & (F.col("op") == "create"),
-        _state(F.col("seq"), F.col("title"), F.col("tags"), F.col("body"), F.col("ts"),
-               F.lit(None).cast("timestamp_ntz"))
-    ).when(
-        F.col("hit") & (F.col("op") == "update"),
-        _state(F.col("born_seq"), F.col("title"), F.col("tags"), F.col("body"),
-               F.col("note_created_at"), F.col("ts")))
-    rows = (judged.where(F.col("id").isNotNull())
-            .withColumn("state", write_state)
-            .withColumn(BUCKET, buckets.of(F.col("seq")))
-            .withColumn("_seed", F.lit(False)))
+    rows = judged.where(F.col("id").isNotNull())
+    wrote = F.col("hit") & F.col("op").isin(*S.WRITE_OPS)
+    marks = rows.select("id", "seq", F.when(wrote, F.col("seq")).alias("_wrote"),
+                        buckets.of(F.col("seq")).alias(BUCKET), F.lit(False).alias("_seed"))
     seeds = notes.where(F.col("id").isNotNull()).select(
-        "id", "seq", F.lit(True).alias("_seed"), F.lit(-1).cast("bigint").alias(BUCKET),
-        _state(F.col("seq"), F.col("title"), F.col("tags"), F.col("body"),
-               F.col("created_at"), F.col("edited_at")).alias("state"))
-    events = rows.unionByName(seeds, allowMissingColumns=True)
-    scanned = last_before(events, "id", "state", "before").where(~F.col("_seed"))
-    after = (F.when(F.col("state").isNotNull(), F.col("state"))
+        "id", "seq", F.col("seq").alias("_wrote"), F.lit(-1).cast("bigint").alias(BUCKET), F.lit(True).alias("_seed"))
+    scanned = (last_before(marks.unionByName(seeds), "id", "_wrote", "version_seq")
+               .where(~F.col("_seed")).select("seq", "version_seq"))
+    versions = written_versions(notes, judged).withColumnRenamed("state", "before")
+    found = rows.join(scanned, "seq").join(versions, ["id", "version_seq"], "left")
+    born = F.col("op") == "create"
+    after = (F.when(wrote, _state(F.when(born, F.col("seq")).otherwise(F.col("born_seq")),
+                                  F.col("title"), F.col("tags"), F.col("body"),
+                                  F.when(born, F.col("ts")).otherwise(F.col("note_created_at")),
+                                  F.when(~born, F.col("ts"))))
              .when(F.col("hit") & (F.col("op") == "get"), F.col("before")))
-    return scanned.withColumn("after", after).drop("_seed")
+    return found.withColumn("after", after).drop("version_seq")
 
 
 def replay_reads(states: DataFrame) -> DataFrame:
@@ -209,25 +222,20 @@ def version_history(notes: DataFrame, judged: DataFrame, buckets: SeqBuckets) ->
     version."""
     changes = judged.where(F.col("hit") & F.col("op").isin("create", "update", "delete")
                            & F.col("id").isNotNull())
-    rows = changes.select(
-        "id", "seq", "op", "title", "tags", "body", "dead_seq",
-        F.when(F.col("op") == "update", F.col("ts")).alias("edited_at"),
-        buckets.of(F.col("seq")).alias(BUCKET))
+    rows = changes.select("id", "seq", "op", buckets.of(F.col("seq")).alias(BUCKET))
     seeds = notes.where(F.col("id").isNotNull()).select(
-        "id", "seq", F.lit("seed").alias("op"), "title", "tags", "body",
-        F.lit(None).cast("bigint").alias("dead_seq"), "edited_at",
-        F.lit(-1).cast("bigint").alias(BUCKET))
+        "id", "seq", F.lit("seed").alias("op"), F.lit(-1).cast("bigint").alias(BUCKET))
     events = (rows.unionByName(seeds)
               .withColumn("_is_version", F.when(F.col("op") != "delete", F.lit(1)).otherwise(F.lit(0)))
-              .withColumn("_closer", F.when(F.col("op").isin("update", "delete"), F.col("seq"))))
+              .withColumn("_closer", F.when(F.col("op").isin("update", "delete"), F.struct("seq", "op"))))
     events = running_sum(events, "id", "_is_version", "version")
-    events = first_after(events, "id", "_closer", "to_seq")
-    versions = events.where(F.col("op") != "delete")
-    deleted_at = (changes.where(F.col("op") == "delete").select("id", F.col("seq").alias("_del")))
-    return (versions.join(deleted_at, "id", "left").select(
-        "id", F.col("version").cast("int").alias("version"), F.col("seq").alias("from_seq"),
-        "to_seq", "title", "tags", "body", "edited_at",
-        F.coalesce(F.col("to_seq") == F.col("_del"), F.lit(False)).alias("deleted")))
+    events = first_after(events, "id", "_closer", "_closed").where(F.col("op") != "delete")
+    versions = events.select("id", F.col("seq").alias("version_seq"), "version", "_closed").join(
+        written_versions(notes, judged), ["id", "version_seq"])
+    return versions.select(
+        "id", F.col("version").cast("int").alias("version"), F.col("version_seq").alias("from_seq"),
+        F.col("_closed.seq").alias("to_seq"), "state.title", "state.tags", "state.body", "state.edited_at",
+        F.coalesce(F.col("_closed.op") == "delete", F.lit(False)).alias("deleted"))
 
 
 def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
@@ -252,7 +260,11 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
     n_seeds = notes.agg(F.count(F.lit(1)).alias("_delta")).select(
         F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.col("_delta").cast("int").alias("_delta"), F.lit(None).cast("bigint").alias("_born"))
-    never_dead = life.where(F.col("dead_seq").isNull()).agg(F.min("born_seq").alias("_born")).select(
+    # Notes without an id cannot be deleted.
+    staying = life.where(F.col("dead_seq").isNull()).select("born_seq").unionByName(
+        judged.where((F.col("op") == "create") & F.col("id").isNull()).select(F.col("seq").alias("born_seq"))).unionByName(
+        notes.where(F.col("id").isNull()).select(F.col("seq").alias("born_seq")))
+    never_dead = staying.agg(F.min("born_seq").alias("_born")).select(
         F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(0).alias("_delta"), "_born")
     events = (lists.withColumn("_probe", F.lit(True))
@@ -260,7 +272,7 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
               .unionByName(deaths.withColumn("_probe", F.lit(False)))
               .unionByName(n_seeds.withColumn("_probe", F.lit(False)).withColumn("seq", F.lit(-(2 ** 62))))
               .unionByName(never_dead.withColumn("_probe", F.lit(False)).withColumn("seq", F.lit(2 ** 62))))
-    events = events.withColumn(BUCKET, F.when(F.col("seq") == 2 ** 62, F.lit(2 ** 40))
+    events = events.withColumn(BUCKET, F.when(F.col("seq") == 2 ** 62, F.lit(2 ** 62))
                                .otherwise(buckets.of(F.col("seq"))))
     events = sum_before_min_after(events, "_delta", "n_notes", "_born", "_min_born")
     return events.where(F.col("_probe")).select(

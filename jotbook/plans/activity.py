@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from jotbook import schema as S
 from jotbook.functions.times import millis_between
 from jotbook.operators.ordered import BUCKET, last_before
-from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.context import LogRun
 from jotbook.plans.ingest import REQUEST_COMMANDS_CTE
 from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, REPLAY_OUTCOMES_CTE, VERSIONS_CTE
@@ -28,13 +27,13 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Commands counted by op and response code."""
-    return (LogRun(spark, folder).judged.groupBy("op", "code")
+    return (LogRun(spark, folder, content=False).judged.groupBy("op", "code")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def request_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly commands per op, with hits (200/201) and misses (404)."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     return (judged.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "op")
             .agg(F.count(F.lit(1)).alias("n_commands"),
                  F.count(F.when(F.col("code").isin(200, 201), 1)).alias("n_hits"),
@@ -47,7 +46,7 @@ def top_requested_notes(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     Counts are combined per id map-side, then a top-k (per-partition heaps,
     no full sort) picks the winners; only k rows are ranked.
     """
-    keyed = LogRun(spark, folder).judged.where(F.col("op").isin(*S.KEYED_OPS))
+    keyed = LogRun(spark, folder, content=False).judged.where(F.col("op").isin(*S.KEYED_OPS))
     counts = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("n_requests"),
                                      F.count(F.when(F.col("code") == 200, 1)).alias("n_hits"))
     top = counts.orderBy(F.col("n_requests").desc(), F.col("id").asc()).limit(k)
@@ -57,7 +56,7 @@ def top_requested_notes(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 def orphan_request_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids asked for that no stored note or create ever carried."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     asked = (run.commands.where(F.col("op").isin(*S.KEYED_OPS) & F.col("id").isNotNull())
              .groupBy("id").agg(F.count(F.lit(1)).alias("n_requests"),
                                 F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
@@ -66,7 +65,7 @@ def orphan_request_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def requests_after_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Failed commands whose note had been removed earlier by a successful delete."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     return judged.where(F.col("op").isin(*S.KEYED_OPS) & (F.col("code") == 404)
                         & (F.col("dead_seq") < F.col("seq"))).select(
         "seq", "op", "id", F.col("dead_seq").alias("deleted_seq"))
@@ -85,7 +84,7 @@ def near_miss_requests(spark: SparkSession, folder: str) -> DataFrame:
     all pairs, and the lifetime condition picks the notes stored at the
     miss.
     """
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     norm = lambda c: _ascii_lower(F.trim(c))
     misses = run.judged.where(F.col("op").isin(*S.KEYED_OPS) & (F.col("code") == 404)
                               & F.col("id").isNotNull()).select(
@@ -104,7 +103,7 @@ def near_miss_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def note_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """How long each note deleted during the log had lived."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     deletes = judged.where((F.col("op") == "delete") & F.col("hit"))
     return deletes.select("id", F.col("note_created_at").alias("created_at"),
                           F.col("ts").alias("deleted_at"),
@@ -113,7 +112,7 @@ def note_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 def edit_activity_per_note(spark: SparkSession, folder: str) -> DataFrame:
     """Per note with a successful update: updates, reads and edit time span."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     ok = judged.where(F.col("hit") & F.col("op").isin("update", "get"))
     is_update = F.col("op") == "update"
     return (ok.groupBy("id").agg(
@@ -126,7 +125,7 @@ def edit_activity_per_note(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_active_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: distinct notes read, written, and either."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     read = (F.col("op") == "get") & (F.col("code") == 200)
     written = (F.col("op") == "create") | ((F.col("op") == "update") & (F.col("code") == 200))
     return judged.groupBy(F.to_date("ts").alias("day")).agg(
@@ -137,7 +136,7 @@ def daily_active_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per client address: rows sent, rows that were not commands, creates, misses."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     rows = run.classified.select("seq", "remote_addr", "reason")
     codes = run.judged.select("seq", "op", "code")
     joined = rows.join(codes, "seq", "left")
@@ -150,7 +149,7 @@ def client_request_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_read_latency(spark: SparkSession, folder: str) -> DataFrame:
     """For each note created by the log: its first successful read and the delay."""
-    judged = LogRun(spark, folder).judged
+    judged = LogRun(spark, folder, content=False).judged
     first_read = (judged.where((F.col("op") == "get") & F.col("hit"))
                   .groupBy("id").agg(F.min_by("ts", "seq").alias("first_read_at")))
     creates = judged.where(F.col("op") == "create").select("id", F.col("ts").alias("created_at"))
@@ -161,7 +160,7 @@ def first_read_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every note of the export or the log, classified by what the log did to it."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     updates = (run.judged.where((F.col("op") == "update") & F.col("hit"))
                .groupBy("id").agg(F.count(F.lit(1)).alias("_n")))
     j = run.life.join(updates, "id", "left")
@@ -181,13 +180,17 @@ STALE_BEFORE = dt.datetime(2024, 3, 8)
 def stale_notes(spark: SparkSession, folder: str, before: dt.datetime = STALE_BEFORE) -> DataFrame:
     """Notes stored at the end whose last activity (create, edit or
     successful read) is before ``before``."""
-    run = LogRun(spark, folder)
-    current = replay_snapshot(run.notes, run.commands)
-    reads = (run.judged.where((F.col("op") == "get") & F.col("hit"))
-             .groupBy("id").agg(F.max("ts").alias("_last_read")))
-    last = F.greatest("created_at", "edited_at", "_last_read")
-    return (current.join(reads, "id", "left").select("id", last.alias("last_activity"))
-            .where(F.col("last_activity") < F.lit(before).cast("timestamp_ntz")))
+    run = LogRun(spark, folder, content=False)
+    used = (run.judged.where(F.col("hit") & F.col("op").isin("get", "update"))
+            .groupBy("id").agg(F.max("ts").alias("_used")))
+    edited = run.notes.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("edited_at").alias("_edited"))
+    reachable = (run.life.where(F.col("dead_seq").isNull()).join(used, "id", "left").join(edited, "id", "left")
+                 .select("id", F.greatest("created_at", "_edited", "_used").alias("last_activity")))
+    # Notes stored without an id can be neither read, edited nor deleted.
+    others = run.notes.where(F.col("id").isNull()).select("id", F.greatest("created_at", "edited_at").alias("last_activity"))
+    others = others.unionByName(run.commands.where((F.col("op") == "create") & F.col("id").isNull())
+                                .select("id", F.col("ts").alias("last_activity")))
+    return reachable.unionByName(others).where(F.col("last_activity") < F.lit(before).cast("timestamp_ntz"))
 
 
 def _update_hits(run: LogRun) -> DataFrame:
@@ -236,7 +239,7 @@ def tag_edits(spark: SparkSession, folder: str) -> DataFrame:
 def rapid_overwrites(spark: SparkSession, folder: str, within_ms: int = 1000) -> DataFrame:
     """Successful updates that came less than ``within_ms`` after the previous
     successful update of the same note."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     ups = run.judged.where((F.col("op") == "update") & F.col("hit")).select(
         "seq", "id", "ts", F.struct("seq", "ts").alias("_mark"),
         run.buckets.of(F.col("seq")).alias(BUCKET))
@@ -250,7 +253,7 @@ def rapid_overwrites(spark: SparkSession, folder: str, within_ms: int = 1000) ->
 def verify_assigned_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids assigned on create that were used by more than one create or
     already belonged to a stored note; no rows means the ids are sound."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     creates = (run.commands.where((F.col("op") == "create") & F.col("id").isNotNull())
                .groupBy("id").agg(F.count_distinct("seq").alias("n_creates")))
     stored = run.notes.select("id").where(F.col("id").isNotNull()).distinct() \

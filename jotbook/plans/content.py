@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from jotbook.functions.render import note_line, note_object, to_compact_json
 from jotbook.operators.replay import replay_snapshot
-from jotbook.plans.context import LogRun, materialize, publish
+from jotbook.plans.context import LogRun, publish
 from jotbook.plans.ingest import classify_requests, commands_of
 from jotbook.plans.replay_jobs import (CURRENT_NOTES_CTE, CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE,
                                       VERSIONS_CTE)
-from jotbook.session import scratch_path
+from jotbook.session import materialize, scratch_path
 from jotbook.sources import read_note_requests, read_notes
 
 
@@ -89,7 +89,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def export_current_notes_json(spark: SparkSession, folder: str) -> DataFrame:
     """The store after the whole log as JSON lines; written as text files."""
-    lines = export_lines(current_notes(spark, folder))
+    lines = materialize(export_lines(current_notes(spark, folder)), "lines")
     write_lines(lines, scratch_path(spark, "export_current"))
     return lines
 

@@ -15,25 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jotbook.operators.ordered import SeqBuckets
 from jotbook.operators.replay import judge, lifecycle, replay_states
 from jotbook.plans.ingest import classify_requests, commands_of, quarantine_of
-from jotbook.session import scratch_path
+from jotbook.session import materialize, scratch_path
 from jotbook.sources import read_note_requests, read_notes
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    read it back, cutting its lineage.
-
-    Unlike an RDD checkpoint, the written table is columnar: later reads
-    prune columns and push filters into the scan. If an executor is lost
-    later, its partitions are re-read from the shared folder, not
-    recomputed.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table under the checkpoint folder and read it back."""
     spark = df.sparkSession
@@ -43,14 +28,19 @@ def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
 
 
 class LogRun:
-    """The notes export and the request log of one folder, replayed."""
+    """The notes export and the request log of one folder, replayed.
+
+    Without ``content``, what is written and replayed holds no payload, title,
+    tags or body: enough for every report on which commands hit or missed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str,
-                 notes: DataFrame | None = None, commands: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, notes: DataFrame | None = None,
+                 commands: DataFrame | None = None, content: bool = True):
         self.spark = spark
         self.folder = folder
         self._notes = notes
         self._commands = commands
+        self._content = content
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -58,7 +48,10 @@ class LogRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return materialize(classify_requests(read_note_requests(self.spark, self.folder)), "classified")
+        rows = classify_requests(read_note_requests(self.spark, self.folder))
+        if not self._content:
+            rows = rows.select("seq", "ts", "remote_addr", "op", "id", "reason")
+        return materialize(rows, "classified")
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -72,7 +65,7 @@ class LogRun:
 
     @cached_property
     def life(self) -> DataFrame:
-        return lifecycle(self.notes, self.commands)
+        return materialize(lifecycle(self.notes, self.commands), "lifecycle")
 
     @cached_property
     def judged(self) -> DataFrame:

@@ -14,6 +14,7 @@ from jotbook import schema as S
 from jotbook.functions.payload import with_body
 from jotbook.functions.routes import route
 from jotbook.operators.delivery import distinct_deliveries
+from jotbook.session import materialize
 from jotbook.sources import read_note_requests
 
 
@@ -40,8 +41,9 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 
 def commands_of(classified: DataFrame) -> DataFrame:
-    """Valid commands in the commands schema."""
-    return classified.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)
+    """Valid commands in the commands schema (or as many of its columns as there are)."""
+    return classified.where(F.col("reason").isNull()).select(
+        *[c for c in S.COMMAND_COLUMNS if c in classified.columns])
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:
@@ -51,13 +53,18 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
 
 
 def ingest_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, deduplicated API commands from the raw request log."""
-    return commands_of(classify_requests(read_note_requests(spark, folder)))
+    """Typed, deduplicated API commands from the raw request log.
+
+    Writes the commands table, which it returns, and the quarantine table.
+    """
+    classified = materialize(classify_requests(read_note_requests(spark, folder)), "classified")
+    materialize(quarantine_of(classified), "quarantine")
+    return materialize(commands_of(classified), "commands")
 
 
 def invalid_request_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Request log rows that are not valid commands, with the reason."""
-    return quarantine_of(classify_requests(read_note_requests(spark, folder)))
+    """Request log rows that are not valid commands, with the reason; written as the quarantine table."""
+    return materialize(quarantine_of(classify_requests(read_note_requests(spark, folder))), "quarantine")
 
 
 # Reference SQL (DuckDB, tables as views) for the body rules and the

@@ -20,7 +20,7 @@ from jotbook.sources import read_note_requests, read_notes
 
 def replay_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The response every command got at its turn; written as the outcomes table."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     return publish(replay_outcomes(run.notes, run.commands, run.life), "outcomes")
 
 
@@ -53,7 +53,7 @@ def replay_notes_as_of(spark: SparkSession, folder: str, before: dt.datetime = A
 
 def list_request_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """For every list command, the number of notes returned and the first seq."""
-    run = LogRun(spark, folder)
+    run = LogRun(spark, folder, content=False)
     return list_sizes(run.notes, run.judged, run.life, run.buckets)
 
 
@@ -89,7 +89,7 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
 # note when the note was born (seed row or create) before it and no delete
 # of that id came in between. ``outcomes`` carries each command's response,
 # its ts and ``hit``; ``stored`` every note ever stored with its first values.
-def _replay_cte(source: str) -> str:
+def replay_cte(source: str) -> str:
     return f"""
 births AS (
     SELECT id, NULL::BIGINT AS born_seq, created_at FROM notes
@@ -131,7 +131,7 @@ stored AS (
 """
 
 
-REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + "," + _replay_cte("commands")
+REPLAY_OUTCOMES_CTE = REQUEST_COMMANDS_CTE + "," + replay_cte("commands")
 
 REPLAY_OUTCOMES_SQL = ("WITH " + REPLAY_OUTCOMES_CTE
                        + "SELECT seq, op, id, code, status, message, note_id FROM outcomes")
@@ -181,7 +181,7 @@ CURRENT_NOTES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + CURRENT_NOTES_CTE + "SELECT
 
 NOTES_AS_OF_SQL = ("WITH " + REQUEST_COMMANDS_CTE + """,
 early AS (SELECT * FROM commands WHERE ts < TIMESTAMP '2024-03-15 00:00:00'),"""
-                   + _replay_cte("early") + CURRENT_NOTES_CTE + "SELECT * FROM current_notes")
+                   + replay_cte("early") + CURRENT_NOTES_CTE + "SELECT * FROM current_notes")
 
 LIST_REQUEST_SIZES_SQL = "WITH " + REPLAY_OUTCOMES_CTE + """
 SELECT l.seq, l.ts, count(s.seq) AS n_notes, min(s.seq) AS first_seq

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jotbook.functions.ids import ID_PATTERN
 from jotbook.operators.read import get_note, list_notes as list_all, oldest_note_id
 from jotbook.plans.content import export_lines, note_lines_sql, write_lines
-from jotbook.session import scratch_path
+from jotbook.session import materialize, scratch_path
 from jotbook.sources import read_notes
 
 
@@ -25,7 +25,7 @@ def get_note_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_notes_json(spark: SparkSession, folder: str) -> DataFrame:
     """The export as the service's JSON note objects; written as text files."""
-    lines = export_lines(read_notes(spark, folder))
+    lines = materialize(export_lines(read_notes(spark, folder)), "lines")
     write_lines(lines, scratch_path(spark, "export"))
     return lines
 
