@@ -1,13 +1,14 @@
 """Publishing jobs: the nightly store refresh and the day-by-day store.
 
 Outputs go to folders under the shared checkpoint folder (or a given root),
-keyed by the exact input files. Every attempt writes its tables into a new
-attempt folder and nothing is ever deleted or overwritten. An attempt is
-published by a marker, written after all of its tables, that names the
-attempt folder; readers follow only the marker. So a partly written attempt
-(a stopped run) is never visible, a rerun on the same inputs finds the
-marker and reuses the published tables, and a resumed run starts a fresh
-attempt that publishes the same content.
+keyed by the input files, their sizes and times, and this library's code.
+Every attempt writes its tables into a new attempt folder and nothing is ever
+deleted or overwritten. An attempt is published by a marker, written after all
+of its tables, that names the attempt folder; readers follow only markers. So a
+partly written attempt or marker (a stopped run) is never visible, a rerun on
+the same inputs finds the marker and reuses the published tables, and a resumed
+run starts a fresh attempt that publishes the same content. When two runs
+publish together, all readers follow the same one of them.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from jotbook import schema as S
 from jotbook.operators.replay import judge, lifecycle, replay_outcomes, replay_snapshot
@@ -31,23 +34,39 @@ from jotbook.sources import read_note_requests, read_notes
 MARKER = "_PUBLISHED"
 
 
+def _code_version() -> str:
+    """Digest of the library's code, so that a changed rule is applied anew."""
+    digest = hashlib.sha256()
+    package = Path(__file__).parents[1]
+    for part in ("schema.py", "functions", "operators", "plans"):
+        path = package / part
+        for source in sorted(path.glob("*.py")) if path.is_dir() else [path]:
+            digest.update(source.read_bytes())
+    return digest.hexdigest()
+
+
 def _run_key(kind: str, *inputs: DataFrame) -> str:
-    """Identify a run by its job and the exact input files it reads.
+    """Identify a run by its job and the exact state of the input files it reads.
 
-    A rewritten input table has new file names, so it gets a new run
-    folder instead of reusing an older run's output.
+    A table rewritten in place keeps its file names but not its files' times
+    and sizes. These are read and summed up on the executors.
     """
-    files = sorted(f for df in inputs for f in df.inputFiles())
-    return hashlib.sha256("|".join([kind, *files]).encode()).hexdigest()[:16]
+    parts = [kind, _code_version()]
+    for df in inputs:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{found[0]} {found[1]}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
 def published_attempt(spark: SparkSession, root: str) -> str | None:
-    """The attempt folder the marker under ``root`` names, if published."""
+    """The attempt folder that the markers under ``root`` name, if published."""
     try:
-        row = spark.read.json(f"{root}/{MARKER}").first()
-    except AnalysisException:
+        return spark.read.schema("attempt string").json(f"{root}/{MARKER}/*").agg(F.min("attempt")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row["attempt"]
 
 
 def _new_attempt(root: str) -> str:
@@ -58,10 +77,12 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
-def _publish(spark: SparkSession, root: str, attempt: str) -> None:
-    """Write the marker naming ``attempt``; fails if another run published first."""
-    spark.range(1).select(F.lit(attempt).alias("attempt")) \
-        .write.mode("errorifexists").json(f"{root}/{MARKER}")
+def _publish(spark: SparkSession, root: str, attempt: str) -> str:
+    """Write a marker naming ``attempt``, in a folder of its own so that neither
+    a stopped run nor another one is in its way; return the attempt to follow."""
+    (spark.range(1).coalesce(1).select(F.lit(attempt).alias("attempt"))
+     .write.mode("errorifexists").json(f"{root}/{MARKER}/{uuid.uuid4().hex}"))
+    return published_attempt(spark, root)
 
 
 def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -86,10 +107,12 @@ def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = N
         _write(replay_snapshot(run.notes, commands), f"{attempt}/notes")
         notes = spark.read.schema(S.NOTES).parquet(f"{attempt}/notes")
         _write(export_lines(notes).orderBy("seq").select("line"), f"{attempt}/export", "text")
-        _publish(spark, root, attempt)
+        attempt = _publish(spark, root, attempt)
     return spark.read.schema(S.NOTES).parquet(f"{attempt}/notes")
 
 
+# The days that the reports on a month of requests cover.
+FIRST_DAY, LAST_DAY = dt.date(2024, 3, 1), dt.date(2024, 3, 28)
 DAILY_COUNTS = "day date, live_notes bigint, created bigint, updated bigint, deleted bigint, misses bigint"
 
 
@@ -104,9 +127,10 @@ def _day_counts(judged: DataFrame, day: dt.date, live: int) -> DataFrame:
 
 
 def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None,
-                       first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+                       first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY) -> DataFrame:
     """Apply the log one day at a time, each day starting from the previous
-    day's published store, and report the daily figures.
+    day's published store, and report the daily figures of every calendar
+    day from ``first_day`` to ``last_day``, days without a command included.
 
     The typed commands are published once, partitioned by day, so each
     day's run reads only its own partition. Each day publishes its store
@@ -122,12 +146,8 @@ def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None
         log_attempt = _new_attempt(log_root)
         (LogRun(spark, folder).commands.withColumn("day", F.to_date("ts"))
          .write.mode("errorifexists").partitionBy("day").parquet(log_attempt))
-        _publish(spark, log_root, log_attempt)
-    log = spark.read.parquet(log_attempt)
-    if first_day is None or last_day is None:
-        bounds = log.agg(F.min("day"), F.max("day")).first()
-        first_day = first_day or bounds[0]
-        last_day = last_day or bounds[1]
+        log_attempt = _publish(spark, log_root, log_attempt)
+    log = spark.read.schema(StructType([*S.COMMANDS.fields, StructField("day", DateType())])).parquet(log_attempt)
     store = read_notes(spark, folder)
     day, counts = first_day, []
     while day <= last_day:
@@ -140,7 +160,7 @@ def daily_store_counts(spark: SparkSession, folder: str, root: str | None = None
             live = spark.read.schema(S.NOTES).parquet(f"{attempt}/store").count()
             _write(_day_counts(judge(commands, lifecycle(store, commands)), day, live),
                    f"{attempt}/counts")
-            _publish(spark, day_root, attempt)
+            attempt = _publish(spark, day_root, attempt)
         store = spark.read.schema(S.NOTES).parquet(f"{attempt}/store")
         counts.append(f"{attempt}/counts")
         day += dt.timedelta(days=1)
