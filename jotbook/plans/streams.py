@@ -15,7 +15,8 @@ from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE, VE
 from jotbook.session import scratch_path
 from jotbook.sources import read_notes
 from jotbook.streaming.apply import applied_effects, apply_stream, window_counts
-from jotbook.streaming.bounded import bounded_outcomes
+from jotbook.streaming.bounded import bounded_outcomes, emit_rest, emitted_outcomes
+from jotbook.streaming.feed import current_feed, feed_stream
 from jotbook.streaming.maintain import current_table, maintain_stream
 from jotbook.streaming.requests import ingest_stream, ingested_commands, table_source
 
@@ -55,9 +56,16 @@ def stream_maintain_notes_table(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outcomes_with_lateness_bound(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes emitted once and final, dropping lines over an hour late."""
     root = scratch_path(spark, "stream_bounded")
-    bounded_outcomes(spark, table_source(folder), read_notes(spark, folder),
-                     f"{root}/outcomes", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/outcomes")
+    bounded_outcomes(spark, table_source(folder), read_notes(spark, folder), root)
+    emit_rest(spark, root)
+    return emitted_outcomes(spark, root)
+
+
+def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed kept as a stream of revisions."""
+    root = scratch_path(spark, "stream_feed")
+    feed_stream(spark, table_source(folder), read_notes(spark, folder), root)
+    return current_feed(spark, root)
 
 
 # Reference SQL (DuckDB, tables as views): once all input is consumed, each

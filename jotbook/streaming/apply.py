@@ -12,27 +12,36 @@ therefore takes its place by seq and revises the answers after it; only the
 latest revision per seq counts, so the final content equals a full batch
 replay whatever the arrival order, batch boundaries or restarts.
 
-Cost per batch: the replayed tail (for lines that arrive in order, just the
-batch), a scan of the command table from the earliest touched seq on (older
-files are skipped by Parquet statistics), and a lookup of each touched
-note's last effect. The monitor adds the change of its window totals: the
-earlier revisions of the revised seqs and the touched windows' totals.
+Every few batches a snapshot holds the last effect of every note, in parts by
+a hash of the id. A batch looks up its notes in the parts of the newest
+snapshot that they fall in and reads only the batches since; for a note whose
+line came later than that, it goes back to the snapshot before. So what a batch
+reads depends on what it touches and how late its lines are, not on how long
+the stream has run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
 from jotbook.operators.replay import command_effects
 from jotbook.plans.ingest import classify_requests
+from jotbook.session import materialize
 from jotbook.streaming.requests import COMMANDS_DDL, _run, request_stream
 from jotbook.streaming.sinks import BATCH, latest_per_key, read_batches, write_batch
 
 EFFECTS_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, code int, title string, "
                "tags array<string>, body string, edited_at timestamp_ntz, alive boolean, "
                "note_seq bigint, note_created_at timestamp_ntz")
+# What a replay needs of a note's last effect to go on from it.
+STATE = ["alive", "note_seq", "title", "tags", "body", "note_created_at", "edited_at"]
+SNAPSHOT_DDL = ("id string, seq bigint, _batch bigint, alive boolean, note_seq bigint, title string, tags array<string>, "
+                "body string, note_created_at timestamp_ntz, edited_at timestamp_ntz, _part int")
+PARTS, SNAPSHOT_EVERY = 64, 8
 COUNTS_DDL = "window_start timestamp_ntz, op string, n_commands bigint, n_misses bigint"
 WINDOW = "15 minutes"
 
@@ -41,51 +50,107 @@ def _window_start(ts):
     return F.window(ts, WINDOW).getField("start").cast("timestamp_ntz")
 
 
-def _resume_points(spark: SparkSession, root: str, notes: DataFrame, touched: DataFrame,
-                   batch_id: int) -> DataFrame:
-    """Seed rows (notes schema) for the touched notes stored just before
-    their earliest new seq: from their last written effect, else from the
-    seed table."""
-    past = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1)
-            .join(touched, "id").where(F.col("seq") < F.col("_from")))
-    state = F.struct("alive", "note_seq", "title", "tags", "body", "note_created_at", "edited_at")
-    last = past.groupBy("id").agg(F.max_by(state, F.struct("seq", BATCH)).alias("_p"))
-    from_effects = last.where(F.col("_p.alive")).select(
-        F.col("_p.note_seq").alias("seq"), "id", "_p.title", "_p.tags", "_p.body",
-        F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
-    from_seed = (notes.join(touched.select("id"), "id", "left_semi")
-                 .join(last.select("id"), "id", "left_anti").select(*S.NOTE_COLUMNS))
-    return from_effects.unionByName(from_seed)
+def _part(note_id):
+    return F.pmod(F.xxhash64(note_id), F.lit(PARTS)).cast("int")
+
+
+def snapshots(spark: SparkSession, root: str, upto: int) -> list[tuple[int, str]]:
+    """Batch and path of the finished snapshots up to a batch, the newest first."""
+    rows = read_batches(spark, f"{root}/snapshots", "path string", upto=upto).distinct().collect()
+    return sorted(((row[BATCH], row["path"]) for row in rows), reverse=True)
+
+
+def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Write the last effect of every note so far, then list the snapshot as finished."""
+    before = snapshots(spark, root, batch_id - 1)
+    rows = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id, after=before[0][0] if before else None)
+            .where(F.col("id").isNotNull()).select("id", "seq", BATCH, *STATE))
+    if before:
+        rows = rows.unionByName(spark.read.schema(SNAPSHOT_DDL).parquet(before[0][1]).drop("_part"))
+    values = F.struct("seq", BATCH, *STATE)
+    last = rows.groupBy("id").agg(F.max_by(values, F.struct("seq", BATCH)).alias("_last")).select(
+        "id", "_last.*", _part(F.col("id")).alias("_part"))
+    path = f"{root}/snapshot-{uuid.uuid4().hex}"
+    last.repartition("_part").write.partitionBy("_part").parquet(path)
+    write_batch(spark.range(1).select(F.lit(path).alias("path")), f"{root}/snapshots", batch_id)
+
+
+def _known(spark: SparkSession, root: str, touched: DataFrame, batch_id: int):
+    """Split the touched notes by the snapshot to resume from: yields its batch
+    (-1: none), those notes, and what it holds of them.
+
+    A note can resume from a snapshot that has no effect of it at or after its
+    earliest new seq; then later batches hold all there is since.
+    """
+    parts = [row[0] for row in touched.select(_part(F.col("id"))).distinct().collect()]
+    for batch, path in snapshots(spark, root, batch_id - 1):
+        held = (spark.read.schema(SNAPSHOT_DDL).parquet(path).where(F.col("_part").isin(parts)).drop("_part")
+                .join(touched, "id"))
+        late = materialize(held.where(F.col("seq") >= F.col("_from")).select("id"), "late")
+        yield batch, touched.join(late, "id", "left_anti"), held.where(F.col("seq") < F.col("_from")).drop("_from")
+        if late.isEmpty():
+            return
+        touched = materialize(touched.join(late, "id", "left_semi"), "touched")
+    yield -1, touched, None
+
+
+def _replay_touched(spark: SparkSession, root: str, notes: DataFrame, touched: DataFrame,
+                    batch_id: int) -> tuple[DataFrame, int]:
+    """New effects of the touched notes from their earliest new seq on, and the
+    batch after which all their earlier revisions lie."""
+    seeds = tail = since = None
+    for since, ids, held in _known(spark, root, touched, batch_id):
+        past = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1, after=since)
+                .join(ids, "id").where(F.col("seq") < F.col("_from")).select("id", "seq", BATCH, *STATE))
+        past = past if held is None else past.unionByName(held.select(past.columns))
+        last = past.groupBy("id").agg(F.max_by(F.struct(*STATE), F.struct("seq", BATCH)).alias("_p"))
+        from_effects = last.where(F.col("_p.alive")).select(
+            F.col("_p.note_seq").alias("seq"), "id", "_p.title", "_p.tags", "_p.body",
+            F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
+        from_seed = (notes.join(ids.select("id"), "id", "left_semi")
+                     .join(last.select("id"), "id", "left_anti").select(*S.NOTE_COLUMNS))
+        commands = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id, after=since)
+                    .drop(BATCH).join(ids, "id").where(F.col("seq") >= F.col("_from")).drop("_from")
+                    .dropDuplicates(["seq"]))
+        here = from_effects.unionByName(from_seed)
+        seeds = here if seeds is None else seeds.unionByName(here)
+        tail = commands if tail is None else tail.unionByName(commands)
+    # Written, since the replay uses both several times.
+    return command_effects(materialize(seeds, "resumed"), materialize(tail, "tail"), with_state=True), since
 
 
 def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
                  files_per_batch: int | None = None, available_now: bool = True,
-                 window_counts: bool = False):
+                 window_counts: bool = False, accept=None, publish=None):
     """Run the apply stream from ``source`` over the seed ``notes``.
 
     Writes ``{root}/commands`` and ``{root}/effects`` revisions (and
-    ``{root}/counts`` revisions with ``window_counts``).
+    ``{root}/counts`` revisions with ``window_counts``). ``accept(rows,
+    batch_id)`` may leave out classified log rows before they count, and
+    ``publish(effects, batch_id)`` gets each batch's new effects once written.
     """
     classified = classify_requests(request_stream(spark, source, files_per_batch))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS).persist()
+        batch = batch.persist()
+        rows = batch if accept is None else accept(batch, batch_id)
+        new = rows.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)
         write_batch(new, f"{root}/commands", batch_id)
-        touched = (new.where(F.col("id").isNotNull()).groupBy("id")
-                   .agg(F.min("seq").alias("_from")).persist())
-        low = touched.agg(F.min("_from")).first()[0]
-        revised = unkeyed_effects(new)
-        if low is not None:
-            tail = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id)
-                    .where(F.col("seq") >= F.lit(low)).drop(BATCH).dropDuplicates(["seq"])
-                    .join(touched, "id").where(F.col("seq") >= F.col("_from")).drop("_from"))
-            seeds = _resume_points(spark, root, notes, touched, batch_id)
-            revised = command_effects(seeds, tail, with_state=True).unionByName(revised)
+        touched = materialize(new.where(F.col("id").isNotNull()).groupBy("id")
+                              .agg(F.min("seq").alias("_from")), "touched")
+        revised, since = unkeyed_effects(new), batch_id
+        if not touched.isEmpty():
+            replayed, since = _replay_touched(spark, root, notes, touched, batch_id)
+            revised = replayed.unionByName(revised)
         revised = revised.persist()
         write_batch(revised, f"{root}/effects", batch_id)
         if window_counts:
-            write_batch(revised_counts(spark, root, revised, batch_id), f"{root}/counts", batch_id)
-        for df in (revised, touched, new):
+            write_batch(revised_counts(spark, root, revised, batch_id, since), f"{root}/counts", batch_id)
+        if publish is not None:
+            publish(revised, batch_id)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            _write_snapshot(spark, root, batch_id)
+        for df in (revised, batch):
             df.unpersist()
 
     builder = classified.writeStream.foreachBatch(each_batch)
@@ -100,23 +165,18 @@ def _count_terms(effects: DataFrame, sign: int) -> DataFrame:
         .alias("n_misses"))
 
 
-def revised_counts(spark: SparkSession, root: str, revised: DataFrame, batch_id: int) -> DataFrame:
+def revised_counts(spark: SparkSession, root: str, revised: DataFrame, batch_id: int, since: int) -> DataFrame:
     """New totals of the windows this batch's effects fall in.
 
     Counts are additive, so a batch contributes +1 per revised command and
     -1 per earlier revision it replaces (a late command changes the codes
-    after it; a repeated delivery rewrites the same answer). Only the
-    earlier revisions of the revised seqs are read (the seq filter skips
-    older files by their statistics) and the window totals are read from
+    after it; a repeated delivery rewrites the same answer). The earlier
+    revisions lie in batches after ``since``; the window totals are read from
     the small counts table, never from all effects.
     """
     fresh = revised.dropDuplicates(["seq"])
-    low = fresh.agg(F.min("seq")).first()[0]
-    if low is None:
-        return spark.createDataFrame([], COUNTS_DDL)
     earlier = latest_per_key(
-        read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1)
-        .where(F.col("seq") >= F.lit(low))
+        read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1, after=since)
         .join(fresh.select("seq"), "seq", "left_semi"), ["seq"])
     delta = _count_terms(fresh, 1).unionByName(_count_terms(earlier, -1))
     windows = delta.select("window_start").distinct()

@@ -1,94 +1,72 @@
 """Emit each command's outcome once, final, within a lateness bound.
 
-Lines more than ``lateness`` behind the latest request time seen are
-dropped (event-time watermark on ``ts``). Per note, commands wait in
-keyed state until the watermark passes their request time; by then no
-earlier command of that note can still arrive (request time never
-decreases with seq), so they are judged in seq order and emitted once.
-The state per note is its birth seq, whether it was deleted, and the
-commands still waiting, which span at most the lateness bound, however
-hot the note. Lists, and creates logged without an id, need no state and
-are emitted at once.
+A line that reaches the log more than ``lateness`` after its request is left
+out. Log files land in the order in which their lines arrived, so once lines of
+a later time than that have come, the outcomes of a request time are final and
+are emitted. When the input has ended, ``emit_rest`` emits what is still open.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from jotbook.operators.mutate import response_columns
-from jotbook.plans.ingest import classify_rows
-from jotbook.streaming.requests import _run, request_stream
-
-OUTCOME_DDL = ("seq long, ts timestamp_ntz, op string, id string, code int, "
-               "status string, message string, note_id string")
-_STATE_DDL = "born_seq long, deleted boolean, waiting string"
-
-
-def _judge_waiting(key, frames, state):
-    """Judge the commands of one note whose request time the watermark passed."""
-    note_id = key[0]
-    if state.exists:
-        born_seq, deleted, waiting = state.get
-        waiting = json.loads(waiting)
-    else:
-        born_seq, deleted, waiting = None, False, []
-    for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if born_seq is None and not pd.isna(row.seed_seq):
-                born_seq = int(row.seed_seq)
-            waiting.append([int(row.seq), int(row.ts_ms), row.op])
-    watermark = state.getCurrentWatermarkMs()
-    waiting.sort()
-    ready = [w for w in waiting if w[1] <= watermark]
-    waiting = [w for w in waiting if w[1] > watermark]
-    out = []
-    for seq, ts_ms, op in ready:
-        if op == "create":
-            born_seq = seq if born_seq is None else born_seq
-            hit = True
-        else:
-            hit = born_seq is not None and born_seq < seq and not deleted
-            if op == "delete" and hit:
-                deleted = True
-        out.append((seq, ts_ms, op, note_id, hit))
-    if waiting:
-        state.update((born_seq, deleted, json.dumps(waiting)))
-        state.setTimeoutTimestamp(max(waiting[0][1], watermark + 1))
-    elif born_seq is not None or deleted:
-        state.update((born_seq, deleted, "[]"))
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "ts_ms", "op", "id", "hit"])
-
-
-def bounded_outcomes(spark: SparkSession, source: str, notes: DataFrame, sink: str,
-                     checkpoint: str, *, lateness: str = "1 hour",
-                     files_per_batch: int | None = None, available_now: bool = True):
-    """Run the bounded-lateness outcome stream into the Parquet folder ``sink``."""
-    # The watermark needs an instant type; request times are UTC wall-clock.
-    raw = (request_stream(spark, source, files_per_batch)
-           .withColumn("event_time", F.col("ts").cast("timestamp"))
-           .withWatermark("event_time", lateness))
-    distinct = raw.dropDuplicatesWithinWatermark(["seq"])
-    commands = classify_rows(distinct).where(F.col("reason").isNull())
-    keyed = commands.where(F.col("id").isNotNull())
-    seeds = notes.select("id", F.col("seq").alias("seed_seq"))
-    waiting = keyed.join(seeds, "id", "left").select(
-        "id", "seq", "ts", "event_time", (F.unix_micros(F.col("ts").cast("timestamp")) / 1000).cast("long").alias("ts_ms"),
-        "op", "seed_seq")
-    judged = waiting.groupBy("id").applyInPandasWithState(
-        _judge_waiting, "seq long, ts_ms long, op string, id string, hit boolean",
-        _STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
-    judged = judged.withColumn("ts", F.timestamp_micros(F.col("ts_ms") * 1000).cast("timestamp_ntz"))
-    free = commands.where(F.col("id").isNull()).select("seq", "ts", "op", "id", F.lit(True).alias("hit"))
-    outcomes = judged.select("seq", "ts", "op", "id", "hit").unionByName(free).select(
-        "seq", "ts", "op", "id", *response_columns(F.col("op"), F.col("hit"))[:3],
-        F.when(F.col("op") == "create", F.col("id")).alias("note_id"))
-    builder = outcomes.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(builder, checkpoint, available_now)
+from jotbook.streaming.apply import EFFECTS_DDL, apply_stream
+from jotbook.streaming.sinks import latest_per_key, read_batches, write_batch
+
+OUTCOME_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, code int, status string, message string, "
+               "note_id string")
+PROGRESS_DDL = "final timestamp_ntz"
+LATENESS = dt.timedelta(hours=1)
+
+
+def _final_before(spark: SparkSession, root: str, upto: int | None = None) -> dt.datetime:
+    """Request time before which all outcomes are final, after a batch."""
+    found = read_batches(spark, f"{root}/progress", PROGRESS_DDL, upto=upto).agg(F.max("final")).first()[0]
+    return found or dt.datetime(1, 1, 1)
+
+
+def _outcomes(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime | None,
+              upto: int | None = None) -> DataFrame:
+    """Final outcomes of the commands of a span of request time. Parquet
+    statistics skip the files of other times."""
+    rows = read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=upto).where(
+        F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        rows = rows.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+    rows = latest_per_key(rows.select("seq", "ts", "op", "id", "code", "_batch"), ["seq"])
+    return rows.select("seq", "ts", "op", "id", *response_columns(F.col("op"), F.col("code") < 400),
+                       F.when(F.col("op") == "create", F.col("id")).alias("note_id"))
+
+
+def bounded_outcomes(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
+                     lateness: dt.timedelta = LATENESS, files_per_batch: int | None = None,
+                     available_now: bool = True):
+    """Run the stream; ``emitted_outcomes`` reads what it has emitted under ``root``."""
+    def accept(rows: DataFrame, batch_id: int) -> DataFrame:
+        start = _final_before(spark, root, batch_id - 1)
+        newest = rows.agg(F.max("ingested_at")).first()[0]
+        final = max(start, newest - lateness) if newest else start
+        write_batch(spark.range(1).select(F.lit(final).cast("timestamp_ntz").alias("final")), f"{root}/progress", batch_id)
+        return rows.where(F.col("ingested_at") <= F.col("ts") + F.lit(lateness))
+
+    def publish(effects: DataFrame, batch_id: int) -> None:
+        start, end = _final_before(spark, root, batch_id - 1), _final_before(spark, root, batch_id)
+        write_batch(_outcomes(spark, root, start, end, batch_id), f"{root}/outcomes", batch_id)
+
+    return apply_stream(spark, source, notes, root, files_per_batch=files_per_batch, available_now=available_now,
+                        accept=accept, publish=publish)
+
+
+def emit_rest(spark: SparkSession, root: str) -> None:
+    """Emit the outcomes that only more input could have changed; call it when the
+    input has ended."""
+    _outcomes(spark, root, _final_before(spark, root), None).write.mode("append").parquet(f"{root}/outcomes/_batch=-1")
+
+
+def emitted_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Everything emitted so far, one row per command."""
+    return latest_per_key(read_batches(spark, f"{root}/outcomes", OUTCOME_DDL), ["seq"])

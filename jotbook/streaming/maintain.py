@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook.operators.replay import merge_facts, note_facts
-from jotbook.plans.ingest import classify_requests
+from jotbook.plans.ingest import classify_rows
 from jotbook.streaming.requests import _run, request_stream
 from jotbook.streaming.sinks import latest_per_key, read_batches, write_batch
 
@@ -35,8 +35,8 @@ CHANGES_DDL = (f"id string, _orphan bigint, born {_VERSION}, last_delete bigint,
 def maintain_stream(spark: SparkSession, source: str, root: str, *,
                     files_per_batch: int | None = None, available_now: bool = True):
     """Run the per-note aggregate stream; writes ``{root}/changes`` revisions."""
-    commands = classify_requests(request_stream(spark, source, files_per_batch)) \
-        .where(F.col("reason").isNull())
+    # Smallest and largest seqs are the same with repeated deliveries, so these stay in.
+    commands = classify_rows(request_stream(spark, source, files_per_batch)).where(F.col("reason").isNull())
     per_note = note_facts(commands, keep_orphans=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -21,13 +21,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("append").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
-    """All rows written so far (optionally only batches up to ``upto``)."""
+def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None,
+                 after: int | None = None) -> DataFrame:
+    """All rows written so far, optionally only of batches after ``after`` and up
+    to ``upto``; no rows if nothing was written yet."""
     try:
         df = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
-    return df if upto is None else df.where(F.col(BATCH) <= upto)
+    df = df if upto is None else df.where(F.col(BATCH) <= upto)
+    return df if after is None else df.where(F.col(BATCH) > after)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -95,21 +95,20 @@ def test_stream_maintained_table_equals_replay(spark, landing):
     assert _same(current_table(spark, read_notes(spark, folder), root), want)
 
 
-def test_bounded_stream_emits_final_outcomes(spark):
-    """Lines landed in request-time order: nothing is dropped, every emitted
-    outcome equals the batch replay's, and all commands older than the
-    bound are emitted once."""
+def test_bounded_stream_emits_each_outcome_once(spark):
+    """Every command that arrived within the bound is emitted once, as a replay
+    without the late lines answers it, whatever the batches."""
     import datetime as dt
 
-    import pyspark.sql.functions as F
-
     from jotbook.operators.replay import replay_outcomes
-    from jotbook.streaming.bounded import bounded_outcomes
+    from jotbook.plans.ingest import classify_requests, commands_of
+    from jotbook.streaming.bounded import bounded_outcomes, emit_rest, emitted_outcomes
+    from jotbook.streaming.sinks import read_batches
     folder = data_dir("odd")
     if not os.path.isdir(folder):
         pytest.skip("odd tables not present")
     table = pq.read_table(f"{folder}/note_requests.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[("ingested_at", "ascending")]))
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     step = -(-table.num_rows // 4)
@@ -117,16 +116,63 @@ def test_bounded_stream_emits_final_outcomes(spark):
     notes = read_notes(spark, folder)
     for upto in (2, 4):
         _land(parts, upto)
-        bounded_outcomes(spark, land, notes, f"{root}/out", f"{root}/ck", files_per_batch=1)
-    got = spark.read.parquet(f"{root}/out")
-    assert got.count() == got.select("seq").distinct().count()
-    run = LogRun(spark, folder)
-    want = {r.seq: r.code for r in replay_outcomes(run.notes, run.commands).collect()}
-    emitted = {r.seq: r.code for r in got.collect()}
-    assert all(want[s] == c for s, c in emitted.items())
-    last = run.commands.agg(F.max("ts")).first()[0]
-    early = {r.seq for r in run.commands.where(F.col("ts") <= F.lit(last - dt.timedelta(hours=2))).collect()}
-    assert early <= set(emitted)
+        bounded_outcomes(spark, land, notes, root, files_per_batch=1)
+    early = {r.seq: r.code for r in emitted_outcomes(spark, root).collect()}
+    emit_rest(spark, root)
+    raw = spark.read.parquet(f"{folder}/note_requests.parquet")
+    in_time = raw.where(F.col("ingested_at") <= F.col("ts") + F.lit(dt.timedelta(hours=1)))
+    assert in_time.count() < raw.count()
+    want = {r.seq: r.code for r in replay_outcomes(notes, commands_of(classify_requests(in_time))).collect()}
+    assert {r.seq: r.code for r in emitted_outcomes(spark, root).collect()} == want
+    assert early and early.items() <= want.items()
+    rows = read_batches(spark, f"{root}/outcomes", "seq bigint")
+    assert rows.count() == rows.select("seq").distinct().count()
+
+
+def test_stream_feed_equals_batch(spark, landing):
+    from jotbook.streaming.feed import current_feed, feed_stream
+    folder = landing[0]
+    notes = read_notes(spark, folder)
+    folder, root = _run_twice(landing, lambda land, root: feed_stream(spark, land, notes, root, files_per_batch=1))
+    assert _same(current_feed(spark, root), replay_jobs.change_feed(spark, folder))
+
+
+def test_batches_read_little_of_a_long_history(spark, monkeypatch):
+    """What a batch looks up stays in the batches since the last snapshot, and the
+    result is that of a replay."""
+    import datetime as dt
+
+    from jotbook import schema as S
+    from jotbook.streaming import apply
+    monkeypatch.setattr(apply, "SNAPSHOT_EVERY", 3)
+    looked_back = []
+    known = apply._known
+
+    def watched(spark, root, touched, batch_id):
+        for batch, ids, held in known(spark, root, touched, batch_id):
+            looked_back.append((batch_id, batch_id - batch))
+            yield batch, ids, held
+
+    monkeypatch.setattr(apply, "_known", watched)
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start, rows = dt.datetime(2024, 3, 1), []
+    for batch in range(14):
+        part = []
+        for k in range(6):
+            seq = 10 * batch + k + (-96 if batch == 12 and k == 5 else 0)  # one line comes very late
+            note, at = f"n{k % 3}", start + dt.timedelta(minutes=seq)
+            method = "POST" if batch == 0 and k < 3 else "DELETE" if (batch, k) == (9, 1) else "PUT" if k % 2 else "GET"
+            part.append((seq, at, method, "/notes" if method == "POST" else f"/notes/{note}",
+                         note if method == "POST" else None, f'{{"title":"{seq}"}}', "10.0.0.1", at))
+        rows += part
+        spark.createDataFrame(part, S.NOTE_REQUESTS).coalesce(1).write.parquet(f"{land}/part-{batch:02d}.parquet")
+        apply_stream(spark, f"{land}/*.parquet", spark.createDataFrame([], S.NOTES), root)
+    commands = ingest.commands_of(ingest.classify_requests(spark.createDataFrame(rows, S.NOTE_REQUESTS)))
+    want = command_effects(spark.createDataFrame([], S.NOTES), commands).drop("ts")
+    assert _same(applied_effects(spark, root), want)
+    assert max(back for batch, back in looked_back if batch != 12) <= 3
+    assert max(back for batch, back in looked_back if batch == 12) > 3
 
 
 def test_stream_apply_scrambled_arrival(spark):
