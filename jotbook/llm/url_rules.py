@@ -116,6 +116,8 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"),
                     url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).alias("tokens")))
     told = stored(told, "urls")
-    mined = match(told.where("rule is null").select("tokens").distinct(), mine(told.where("rule is not null")))
+    # Written, so that a very common set of tokens can be split in the join below.
+    mined = stored(match(told.where("rule is null").select("tokens").distinct(), mine(told.where("rule is not null"))),
+                   "mined-verdicts")
     return (told.join(mined, "tokens", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(otherwise)).alias("verdict")))
