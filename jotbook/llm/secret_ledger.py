@@ -115,10 +115,11 @@ def scan(versions: DataFrame, rules: list[Rule], ledger: str, path_col: str = "p
      .write.mode("append").parquet(ledger))
 
     place = F.array_position(F.array(*(F.lit(r.name) for r in rules)), F.col("rule")).cast("int") - 1
-    found = (read_ledger(spark, ledger).where(F.size("spans") > 0)
+    # Written, so that a content that very many paths share can be split in the join below.
+    found = stored(read_ledger(spark, ledger).where(F.size("spans") > 0)
              .where(F.array_contains(wanted, F.struct("rule", "version")))
              .select("blob", F.explode("spans").alias("span"), place.alias("rule"))
              .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
-                 F.col("span.start").alias("start"), "rule", F.col("span.stop").alias("stop")))).alias("findings")))
+                 F.col("span.start").alias("start"), "rule", F.col("span.stop").alias("stop")))).alias("findings")), "findings")
     none = F.array().cast(found.schema["findings"].dataType)
     return blobs.join(found, "blob", "left").select("path", "blob", F.coalesce("findings", none).alias("findings"))
