@@ -24,7 +24,6 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,7 +146,7 @@ class LanguageModel:
                 log_p[open_] += self.log_unseen
         return log_p
 
-    def predict(self, texts) -> pd.DataFrame:
+    def predict(self, texts) -> dict[str, np.ndarray]:
         """Language, probability among the languages, cross-entropy, and whether
         the text is unlike its language, for each text."""
         texts = list(texts)
@@ -163,8 +162,8 @@ class LanguageModel:
         if self.usual is not None and self.languages:
             mean, spread = self.usual[best].T
             far = (entropy - mean) * np.sqrt(np.maximum(chars, 1)) / spread
-        return pd.DataFrame({"lang": lang, "score": np.where(some, 1 / odds, 0.0), "entropy": entropy,
-                             "far": far, "rejected": ~some | (far > self.limit)})
+        return {"lang": lang, "score": np.where(some, 1 / odds, 0.0), "entropy": entropy,
+                "rejected": ~some | (far > self.limit)}
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

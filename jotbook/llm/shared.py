@@ -14,7 +14,7 @@ from jotbook.sources.tables import read_table
 
 # Rows handed to a Python worker at once. Documents can be long, so a batch is
 # kept small enough that a worker holds megabytes of text, not gigabytes.
-ROWS_PER_BATCH = 1000
+ROWS_PER_BATCH = 250
 
 
 def prepare(spark: SparkSession) -> SparkSession:
