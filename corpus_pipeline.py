@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from jotbook.llm import bpe, decontaminate, disclosure, language, simhash
 from jotbook.llm.queries import RANKS
-from jotbook.llm.shared import prepare, read, stored
+from jotbook.llm.shared import prepare, read
+from jotbook.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents; returns the tokens."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+        docs = materialize(stage(spark, docs, folder), name)
     return docs

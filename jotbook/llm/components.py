@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     driver.
     """
     first, second = links.columns
-    edges = stored(links.select(F.greatest(first, second).cast("bigint").alias("a"),
-                                F.least(first, second).cast("bigint").alias("b"))
-                   .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("a") > F.col("b")))
-                   .distinct(), "links")
+    edges = materialize(links.select(F.greatest(first, second).cast("bigint").alias("a"),
+                                     F.least(first, second).cast("bigint").alias("b"))
+                        .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("a") > F.col("b")))
+                        .distinct(), "links")
     seen = None
     while True:
         mark = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -49,4 +49,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         seen = mark
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = materialize(_small_star(_large_star(edges)), "links")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 PASSAGE_WORDS, STEP_WORDS = 96, 32
 LONGEST_UNIT = PASSAGE_WORDS - STEP_WORDS  # lies whole in some passage
@@ -242,6 +242,6 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
 def clean(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a test item; rows without an id stay."""
-    held = stored(contaminated(docs, items, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct(),
-                  "contaminated")
+    held = materialize(contaminated(docs, items, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct(),
+                       "contaminated")
     return docs.join(held, id_col, "left_anti")

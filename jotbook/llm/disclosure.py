@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_WORDS = 8
@@ -116,7 +116,7 @@ def telling_terms(docs: DataFrame, mentions: DataFrame, least: float = MIN_DISCL
     # The smallest hash among the words around an entity is mostly the same in near copies.
     around = F.array_min(F.transform("terms", lambda term: F.xxhash64(term)))
     near = mentions.select("doc_id", "entity", around.alias("around"), F.explode("terms").alias("term"))
-    pairs = stored(near.groupBy("entity", "term").agg(
+    pairs = materialize(near.groupBy("entity", "term").agg(
         F.approx_count_distinct("around").alias("kinds"), F.approx_count_distinct("doc_id", 0.01).alias("together"))
         .where((F.col("kinds") >= surroundings) & (F.col("kinds") * 2 >= F.col("together"))), "near-entities")
     total = docs.count()
@@ -164,11 +164,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", le
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "spans"))).alias("rest"))
-    mentions = stored(rows.select("doc_id", "text").mapInArrow(
+    mentions = materialize(rows.select("doc_id", "text").mapInArrow(
         _mentions, "doc_id bigint, entity string, terms array<string>"), "mentions")
-    telling = stored(telling_terms(rows, mentions, least, surroundings), "telling-terms")
-    to_hide = stored(mentions.select("doc_id", "entity").distinct().join(telling, "entity")
-                     .groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "terms-to-hide")
+    telling = materialize(telling_terms(rows, mentions, least, surroundings), "telling-terms")
+    to_hide = materialize(mentions.select("doc_id", "entity").distinct().join(telling, "entity")
+                          .groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "terms-to-hide")
 
     def clean(batches):
         for batch in batches:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 ORDER = 4
 PER_LANGUAGE = 5000
@@ -219,11 +219,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string")
                            .alias("lang")).where("lang is not null and text is not null")
-    share = stored(rows.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share")), "languages")
+    share = materialize(rows.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share")), "languages")
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    sample = stored(rows.join(share, "lang").where(draw < F.col("share"))
-                    .select("lang", "text", (F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(10)) == 0).alias("aside")),
-                    "language-sample")
+    sample = materialize(rows.join(share, "lang").where(draw < F.col("share"))
+                         .select("lang", "text", (F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(10)) == 0).alias("aside")),
+                         "language-sample")
     counts = (sample.where("not aside").select("lang", "text")
               .mapInArrow(lambda batches: _count(batches, order), "lang string, gram string, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
@@ -290,6 +290,6 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def known_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the texts that ``identify`` rejects; rows without an id stay."""
-    foreign = stored(identify(docs, model, id_col, text_col).where("rejected")
-                     .select(F.col("doc_id").alias(id_col)).distinct(), "unknown-languages")
+    foreign = materialize(identify(docs, model, id_col, text_col).where("rejected")
+                          .select(F.col("doc_id").alias(id_col)).distinct(), "unknown-languages")
     return docs.join(foreign, id_col, "left_anti")

@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 UNKNOWN = "unknown"
 # Public licence notices, by family: short references and opening sentences.
@@ -97,9 +97,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     notices = with_grams(_notices(spark))
     # Paragraphs that hold a notice are no ordinary ones.
     known = notices.agg(F.array_distinct(F.flatten(F.collect_list("shingles")))).first()[0]
-    ordinary = stored(with_grams(paragraphs(rows.where(draw < share * 1_000_000)))
-                      .where(~F.arrays_overlap("shingles", F.lit(known)))
-                      .select("grams", (F.pmod(F.xxhash64("doc"), F.lit(3)) == 0).alias("aside")), "ordinary-paragraphs")
+    ordinary = materialize(with_grams(paragraphs(rows.where(draw < share * 1_000_000)))
+                           .where(~F.arrays_overlap("shingles", F.lit(known)))
+                           .select("grams", (F.pmod(F.xxhash64("doc"), F.lit(3)) == 0).alias("aside")),
+                           "ordinary-paragraphs")
     # A notice counts whole, and with every fourth, fifth, ... word missing.
     worn = notices.select("family", "tokens", F.explode(F.sequence(F.lit(3), F.lit(12))).alias("gap"))
     worn = _grams(worn.select("family", F.filter("tokens", lambda x, k: (F.col("gap") == 3) | (
@@ -108,7 +109,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     families = [UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(worn.select("grams"))
-    examples = stored(worn.select(number.alias("label"), "grams").union(
+    examples = materialize(worn.select(number.alias("label"), "grams").union(
         ordinary.where("not aside").select(F.lit(0.0), "grams")), "licence-examples")
     fitted = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=1.0,
                                 maxIter=50).fit(vocabulary.transform(examples))

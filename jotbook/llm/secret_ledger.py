@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 LEDGER = "blob string, rule string, version int, spans array<struct<start:bigint,stop:bigint>>"
 
@@ -97,7 +97,7 @@ def scan(versions: DataFrame, rules: list[Rule], ledger: str, path_col: str = "p
     spark = versions.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     files = versions.select(F.col(path_col).alias("path"), text.alias("text"), F.sha2(text, 256).alias("blob"))
-    blobs = stored(files.select("path", "blob"), "file-versions")
+    blobs = materialize(files.select("path", "blob"), "file-versions")
     wanted = F.array(*(F.struct(F.lit(r.name).alias("rule"), F.lit(r.version).alias("version")) for r in rules))
     done = read_ledger(spark, ledger).groupBy("blob").agg(
         F.collect_set(F.struct("rule", "version")).alias("done"))
@@ -106,7 +106,7 @@ def scan(versions: DataFrame, rules: list[Rule], ledger: str, path_col: str = "p
               .withColumn("due", F.array_except(wanted, F.coalesce("done", F.array().cast(
                   "array<struct<rule:string,version:int>>"))))
               .where(F.size("due") > 0).select("blob", F.col("first.path").alias("path"), "due"))
-    here = files.join(stored(unseen, "unseen").withColumnRenamed("path", "_path").withColumnRenamed("blob", "_blob"),
+    here = files.join(materialize(unseen, "unseen").withColumnRenamed("path", "_path").withColumnRenamed("blob", "_blob"),
                       F.col("path").eqNullSafe(F.col("_path")) & (F.col("blob") == F.col("_blob")))
     results = [F.when(F.array_contains("due", F.struct(F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"))),
                       F.struct(F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"),
@@ -115,11 +115,12 @@ def scan(versions: DataFrame, rules: list[Rule], ledger: str, path_col: str = "p
      .write.mode("append").parquet(ledger))
 
     place = F.array_position(F.array(*(F.lit(r.name) for r in rules)), F.col("rule")).cast("int") - 1
-    # Written, so that a content that very many paths share can be split in the join below.
-    found = stored(read_ledger(spark, ledger).where(F.size("spans") > 0)
+    found = (read_ledger(spark, ledger).where(F.size("spans") > 0)
              .where(F.array_contains(wanted, F.struct("rule", "version")))
              .select("blob", F.explode("spans").alias("span"), place.alias("rule"))
              .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
-                 F.col("span.start").alias("start"), "rule", F.col("span.stop").alias("stop")))).alias("findings")), "findings")
+                 F.col("span.start").alias("start"), "rule", F.col("span.stop").alias("stop")))).alias("findings")))
+    # Written, so that a content that very many paths share can be split in the join below.
+    found = materialize(found, "findings")
     none = F.array().cast(found.schema["findings"].dataType)
     return blobs.join(found, "blob", "left").select("path", "blob", F.coalesce("findings", none).alias("findings"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.session import configure, scratch_path
+from jotbook.session import configure, materialize
 from jotbook.sources.tables import read_table
 
 # Rows handed to a Python worker at once. Documents can be long, so a batch is
@@ -29,17 +29,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(prepare(spark), folder, name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and return the written table.
-
-    This cuts the lineage, lets several later steps use one computation, and
-    survives the loss of executors.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_cells(keyed: DataFrame, rows: int) -> DataFrame:
     """Deal out rows so that any two with equal ``key`` meet in one cell of limited size.
 
@@ -49,8 +38,8 @@ def in_cells(keyed: DataFrame, rows: int) -> DataFrame:
     partitioned and sorted by ``cell``. Rows of a cell are to be compared if
     ``comparable`` says so.
     """
-    large = stored(keyed.groupBy("key").count().where(F.col("count") > rows)
-                   .select("key", F.ceil(F.col("count") / rows).cast("int").alias("blocks")), "large-keys")
+    large = materialize(keyed.groupBy("key").count().where(F.col("count") > rows)
+                        .select("key", F.ceil(F.col("count") / rows).cast("int").alias("blocks")), "large-keys")
     return (keyed.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jotbook.llm.components import connected_components
-from jotbook.llm.shared import comparable, in_cells, run_pairs, stored, unite, whole_runs
+from jotbook.llm.shared import comparable, in_cells, run_pairs, unite, whole_runs
+from jotbook.session import materialize
 
 SEED = 42
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -132,7 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated results. A row without an id takes part in no group's smallest id;
     its component_id is null if its group has no id at all.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = prints.groupBy("simhash").agg(F.min("id").alias("node"))
     groups = connected_components(links(nodes.where("node is not null"), max_bits))
     of_print = nodes.join(groups, "node", "left").select(
@@ -145,6 +146,6 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without the near copies: the document with the smallest id of each
     group stays. Rows that repeat an id stay or go together; rows without an id stay."""
-    copies = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-                    .where("doc_id > component_id").select(F.col("doc_id").alias(id_col)), "near-copies")
+    copies = materialize(near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+                         .where("doc_id > component_id").select(F.col("doc_id").alias(id_col)), "near-copies")
     return docs.join(copies, id_col, "left_anti")

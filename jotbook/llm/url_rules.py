@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.8
 # Tokens of one URL that mining combines; every token counts when rules are matched.
@@ -74,9 +74,9 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     items = labelled.select(F.concat(F.slice("tokens", 1, MINED_TOKENS),
                                      F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = stored(model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-                   .select("antecedent", F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20)
-                           .alias("verdict"), "confidence", "support"), "mined-rules")
+    found = materialize(model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
+                        .select("antecedent", F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20)
+                                .alias("verdict"), "confidence", "support"), "mined-rules")
     wider = found.select(F.col("antecedent").alias("_fewer"), F.col("verdict").alias("_verdict"),
                          F.col("confidence").alias("_confidence"), F.explode("antecedent").alias("_token"))
     narrow = found.withColumn("_token", F.explode("antecedent"))
@@ -94,7 +94,7 @@ def match(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     filed = (rules.withColumn("token", F.explode("antecedent")).join(common, "token")
              .groupBy("antecedent", "verdict", "confidence", "support")
              .agg(F.min_by("token", F.struct("count", "token")).alias("token")))
-    filed = stored(filed, "rule-index")
+    filed = materialize(filed, "rule-index")
     rank = F.struct("confidence", "support", F.size("antecedent"), "antecedent", "verdict")
     return (token_sets.withColumn("token", F.explode("tokens")).join(filed, "token")
             .where(F.size(F.array_except("antecedent", "tokens")) == 0)
@@ -115,9 +115,9 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
             .withColumn("best", curated_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"),
                     url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).alias("tokens")))
-    told = stored(told, "urls")
+    told = materialize(told, "urls")
     # Written, so that a very common set of tokens can be split in the join below.
-    mined = stored(match(told.where("rule is null").select("tokens").distinct(), mine(told.where("rule is not null"))),
-                   "mined-verdicts")
+    mined = materialize(match(told.where("rule is null").select("tokens").distinct(), mine(told.where("rule is not null"))),
+                        "mined-verdicts")
     return (told.join(mined, "tokens", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(otherwise)).alias("verdict")))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jotbook.llm.components import connected_components
-from jotbook.llm.shared import comparable, in_cells, run_pairs, stored, unite, whole_runs
+from jotbook.llm.shared import comparable, in_cells, run_pairs, unite, whole_runs
+from jotbook.session import materialize
 
 MIN_COSINE = 0.93
 SAMPLE_ROWS = 20_000
@@ -130,8 +131,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
                         & finite & F.exists("vector", lambda x: x != 0))
     # Equal vectors share a node, the smallest of their ids.
-    nodes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"),
-                                                         F.count(F.lit(1)).alias("copies")), "vectors")
+    nodes = materialize(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"),
+                                                              F.count(F.lit(1)).alias("copies")), "vectors")
     share = sample_rows / max(1, nodes.count())
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector")
     quantiser = vectors.sparkSession.sparkContext.broadcast(Quantiser.fit(_matrix(drawn.toArrow()["vector"])))
@@ -147,7 +148,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                                        "node bigint, copies bigint, keys array<int>")
     keyed = (coded.select("*", F.posexplode("keys").alias("number", "part"))
              .withColumn("key", F.xxhash64("kind", "number", "part")).drop("part"))
-    found = stored(in_cells(keyed, BLOCK_ROWS).mapInArrow(
+    found = materialize(in_cells(keyed, BLOCK_ROWS).mapInArrow(
         lambda batches: _counted_links(batches, least), "node bigint, links bigint, other bigint"), "vector-links")
     groups = connected_components(found.select("node", "other"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -29,7 +29,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jotbook.llm.shared import stored
+from jotbook.session import materialize
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 1 << 30
@@ -146,8 +146,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     rows = pages.select(F.col(id_col).cast("bigint").alias("page"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
-    digests = stored(rows.select("page", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
-                     .where((F.col("size") >= least_bytes) & F.col("page").isNotNull()), "payloads")
+    digests = materialize(rows.select("page", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
+                          .where((F.col("size") >= least_bytes) & F.col("page").isNotNull()), "payloads")
     first = (digests.groupBy("digest").agg(F.max("page").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
              .where("copies > 1").drop("copies"))
     revisits = (digests.join(first, "digest").where("page < refers_to").select("page", "refers_to", "digest"))
@@ -164,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             count, more = _pack(rows, path, date, archive_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [count]})
 
-    return stored(told.mapInArrow(write, "path string, records bigint"), "archives")
+    return materialize(told.mapInArrow(write, "path string, records bigint"), "archives")
 
 
 def _ranges(path: str, range_bytes: int) -> Iterator[tuple[str, int, int]]:
@@ -249,7 +249,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, range_bytes: i
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
-    ranges = stored(archives.select("path").mapInArrow(list_ranges, "path string, begin bigint, end bigint"), "ranges")
+    ranges = materialize(archives.select("path").mapInArrow(list_ranges, "path string, begin bigint, end bigint"), "ranges")
     return ranges.repartition(F.col("path"), F.col("begin")).mapInArrow(
         read, "page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
               "payload binary")
