@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BODY_SCHEMA = "array<struct<title:string,tags:variant,body:string>>"
 _EXACT_SCHEMA = "array<struct<title:variant,body:variant>>"
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 # Could end the array around a body early, so that the rest goes unread.
 _EARLY_END = r"\}\s*\]"
+# Element texts that could have come from a non-string JSON value.
+_NON_STRING_LOOKING = r"^(-?[0-9]|true$|false$|\{|\[)"
 _FRACTION = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _BLANK = r"^\s*$"
 
@@ -71,8 +72,11 @@ def with_body(df: DataFrame, raw_col: str, guard: Column | None = None) -> DataF
     guard = F.lit(True) if guard is None else guard
     parsed, tags = F.col("_parsed"), F.col("_tags")
     variant = parsed.getField("tags")
-    no_strings = ~F.coalesce(F.schema_of_variant(variant).isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"), F.lit(True))
-    broken = parsed.isNull() | ~raw.rlike(_OBJECT_TEXT) | (raw.rlike(_EARLY_END) & ~is_json_text(raw))
+    # Elements of other types become text too, so those that look like it are checked.
+    odd = F.coalesce(tags.isNull() | F.exists(tags, lambda t: t.rlike(_NON_STRING_LOOKING)), F.lit(False))
+    no_strings = F.when(variant.isNotNull() & odd, ~F.schema_of_variant(variant).isin(
+        "ARRAY<STRING>", "ARRAY<VOID>", "VOID")).otherwise(F.lit(False))
+    broken = parsed.isNull() | (raw.rlike(_EARLY_END) & ~is_json_text(raw))
     problem = (
         F.when(~guard, F.lit(None))
         .when(raw.isNull() | raw.rlike(_BLANK), F.lit("empty"))
@@ -80,14 +84,14 @@ def with_body(df: DataFrame, raw_col: str, guard: Column | None = None) -> DataF
         .when(no_strings | F.exists(tags, lambda t: t.isNull()), F.lit("shape"))
     ).cast("string")
     ok = guard & F.col("problem").isNull()
-    elements = F.from_json(_in_array(raw), _BODY_SCHEMA, _STRICT)
-    return (df.withColumn("_parsed", F.when(guard, F.when(F.size(elements) == 1, elements[0])))
+    return (df.withColumn("_elements", F.when(guard, F.from_json(_in_array(raw), _BODY_SCHEMA, _STRICT)))
+            .withColumn("_parsed", F.when(F.size("_elements") == 1, F.col("_elements")[0]))
             .withColumn("_tags", F.try_variant_get(variant, "$", "array<string>"))
             .withColumn("problem", problem)
             .withColumn("title", F.when(ok, _field(parsed, raw, "title")))
             .withColumn("tags", F.when(ok, tags))
             .withColumn("body", F.when(ok, _field(parsed, raw, "body")))
-            .drop("_parsed", "_tags"))
+            .drop("_elements", "_parsed", "_tags"))
 
 
 def project_payloads(df, keep=()):
