@@ -36,6 +36,7 @@ UNDETERMINED = "und"
 # Share of clean labelled texts that may look foreign to their own language, and
 # how much farther out than those a text must lie to be rejected.
 TAIL, SLACK = 0.999, 2.0
+EVIDENCE_CHARS = 1000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = 32
 _WINDOWS_AT_ONCE = 1 << 17
@@ -161,11 +162,17 @@ class LanguageModel:
         far = np.zeros(len(best))
         if self.usual is not None and self.languages:
             mean, spread = self.usual[best].T
-            far = (entropy - mean) * np.sqrt(np.maximum(chars, 1)) / spread
+            far = (entropy - mean) * _certainty(chars) / spread
         return {"lang": lang, "score": np.where(some, 1 / odds, 0.0), "entropy": entropy,
                 "rejected": ~some | (far > self.limit)}
 
 
+def _certainty(chars):
+    """How steady the cross-entropy of a text is. Texts differ in themselves, so
+    beyond a length more characters do not make it steadier."""
+    return np.sqrt(np.clip(chars, 1, EVIDENCE_CHARS))
+
+
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(known):
         return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
@@ -256,7 +263,7 @@ def _calibrate(model: LanguageModel, aside: DataFrame) -> LanguageModel:
     far = []
     for own, texts in seen.groupby("own"):
         mean = np.average(texts["entropy"], weights=texts["chars"])
-        off = (texts["entropy"] - mean) * np.sqrt(texts["chars"])
+        off = (texts["entropy"] - mean) * _certainty(texts["chars"])
         usual[own] = mean, max(np.sqrt((off ** 2).mean()), 0.1)
         far.extend(off / usual[own][1])
     model.usual = usual
