@@ -10,8 +10,9 @@ asked how much it tells: with p the share of documents,
 is the share of the entity's information that the term carries; 1 means that
 the entity is always near the term. Terms over a threshold are hidden in the
 documents that hold the entity: numbers are rounded to their order of
-magnitude, other words removed. Pairs count only if their surroundings differ
-from document to document, since in copies of one text every word would tell.
+magnitude, other words removed. Pairs count only if enough documents hold them
+that are no near copies of each other, since in copies of one text every word
+would tell.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from jotbook.llm.simhash import near_duplicates
 from jotbook.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -81,7 +83,7 @@ def _entity(kind: int, value: str) -> str:
 
 
 def _mentions(batches):
-    """For each entity of a document: the words around it, and a digest of these surroundings."""
+    """For each entity of a document: the words around it."""
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -113,12 +115,12 @@ def _document_counts(batches):
 def telling_terms(docs: DataFrame, mentions: DataFrame, least: float = MIN_DISCLOSURE,
                   surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
     """Pairs ``entity``, ``term`` whose disclosure is ``least`` or more, over all documents."""
-    # The smallest hash among the words around an entity is mostly the same in near copies.
-    around = F.array_min(F.transform("terms", lambda term: F.xxhash64(term)))
-    near = mentions.select("doc_id", "entity", around.alias("around"), F.explode("terms").alias("term"))
+    holders = docs.join(mentions.select("doc_id").distinct(), "doc_id", "left_semi")
+    groups = materialize(near_duplicates(holders).select("doc_id", "component_id").distinct(), "copies-of-holders")
+    near = mentions.select("doc_id", "entity", F.explode("terms").alias("term")).join(groups, "doc_id")
     pairs = materialize(near.groupBy("entity", "term").agg(
-        F.approx_count_distinct("around").alias("kinds"), F.approx_count_distinct("doc_id", 0.01).alias("together"))
-        .where((F.col("kinds") >= surroundings) & (F.col("kinds") * 2 >= F.col("together"))), "near-entities")
+        F.count_distinct("component_id").alias("kinds"), F.approx_count_distinct("doc_id", 0.01).alias("together"))
+        .where(F.col("kinds") >= surroundings), "near-entities")
     total = docs.count()
     entities = mentions.groupBy("entity").agg(F.approx_count_distinct("doc_id", 0.01).alias("n_entity"))
     words = docs.select("text").mapInArrow(_document_counts, "term string, n bigint")
