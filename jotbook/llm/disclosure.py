@@ -1,14 +1,14 @@
 """Personal data: patterns, and terms that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Each
-value found is an entity to protect. A word that keeps turning up around one
-entity tells who is meant even when the entity itself is gone, so the corpus is
-asked how much it tells: with p the share of documents,
+value found is an entity to protect. A word that keeps turning up in documents
+with one entity tells who is meant even when the entity itself is gone, so the
+corpus is asked how much it tells: with p the share of documents,
 
     disclosure(term, entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
 is the share of the entity's information that the term carries; 1 means that
-the entity is always near the term. Terms over a threshold are hidden in the
+the entity is always where the term is. Terms over a threshold are hidden in the
 documents that hold the entity: numbers are rounded to their order of
 magnitude, other words removed. Pairs count only if enough documents hold them
 that are no near copies of each other, since in copies of one text every word
@@ -30,7 +30,6 @@ from jotbook.llm.simhash import near_duplicates
 from jotbook.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
-CONTEXT_WORDS = 8
 MIN_DISCLOSURE, MIN_SURROUNDINGS = 0.9, 3
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -82,18 +81,26 @@ def _entity(kind: int, value: str) -> str:
     return f"{KINDS[kind]}:{value.lower() if kind == 0 else re.sub('[^0-9.]' if kind == 1 else '[^0-9]', '', value)}"
 
 
+def _free_words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words that no span touches."""
+    taken, k = sorted((start, end) for _, start, end in spans), 0
+    for m in _TERM.finditer(text):
+        while k < len(taken) and taken[k][1] <= m.start():
+            k += 1
+        if not (k < len(taken) and taken[k][0] < m.end()):
+            yield m
+
+
 def _mentions(batches):
-    """For each entity of a document: the words around it."""
+    """For each document with entities: these, and its other words in order."""
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            for kind, start, end in personal_spans(text or ""):
-                before = _TERM.findall(text[max(0, start - 16 * CONTEXT_WORDS):start].lower())[-CONTEXT_WORDS:]
-                after = _TERM.findall(text[end:end + 16 * CONTEXT_WORDS].lower())[:CONTEXT_WORDS]
-                rows.append({"doc_id": doc, "entity": _entity(kind, text[start:end]),
-                             "terms": sorted({*before, *after})})
+            if spans := personal_spans(text or ""):
+                rows.append({"doc_id": doc, "entities": sorted({_entity(k, text[a:b]) for k, a, b in spans}),
+                             "words": " ".join(m[0].lower() for m in _free_words(text, spans))})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-            [("doc_id", pa.int64()), ("entity", pa.string()), ("terms", pa.list_(pa.string()))]))
+            [("doc_id", pa.int64()), ("entities", pa.list_(pa.string())), ("words", pa.string())]))
 
 
 def _document_counts(batches):
@@ -105,7 +112,7 @@ def _document_counts(batches):
     counts: Counter = Counter()
     for batch in batches:
         for text in batch["text"].to_pylist():
-            counts.update(set(_TERM.findall((text or "").lower())))
+            counts.update({word.lower() for word in set(_TERM.findall(text or ""))})
             if len(counts) >= _COUNTED_AT_ONCE:
                 yield rows()
                 counts.clear()
@@ -114,21 +121,40 @@ def _document_counts(batches):
 
 def telling_terms(docs: DataFrame, mentions: DataFrame, least: float = MIN_DISCLOSURE,
                   surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """Pairs ``entity``, ``term`` whose disclosure is ``least`` or more, over all documents."""
-    holders = docs.join(mentions.select("doc_id").distinct(), "doc_id", "left_semi")
-    groups = materialize(near_duplicates(holders).select("doc_id", "component_id").distinct(), "copies-of-holders")
-    near = mentions.select("doc_id", "entity", F.explode("terms").alias("term")).join(groups, "doc_id")
-    pairs = materialize(near.groupBy("entity", "term").agg(
-        F.count_distinct("component_id").alias("kinds"), F.approx_count_distinct("doc_id", 0.01).alias("together"))
-        .where(F.col("kinds") >= surroundings), "near-entities")
+    """Pairs ``entity``, ``term`` whose disclosure is ``least`` or more, over all documents.
+
+    With n documents of which k hold the entity, that takes a term in at most
+    k ** least * n ** (1 - least) of them, so more frequent terms are left out
+    before terms and entities are paired.
+    """
     total = docs.count()
-    entities = mentions.groupBy("entity").agg(F.approx_count_distinct("doc_id", 0.01).alias("n_entity"))
-    words = docs.select("text").mapInArrow(_document_counts, "term string, n bigint")
-    wanted = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n"))
-    share = F.least(F.col("together") / F.col("n"), F.lit(1.0))
-    rare = F.col("n_entity") / F.lit(max(total, 1))
-    return (pairs.join(wanted, "term").join(entities, "entity").where(rare < 1)
-            .where(F.log(share / rare) / -F.log(rare) >= least).select("entity", "term"))
+    held = mentions.select("row", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(F.count(F.lit(1)).alias("k")).where(
+        (F.col("k") >= surroundings) & (F.col("k") < total))
+    held = materialize(held.join(entities, "entity"), "frequent-entities")
+    holders = materialize(mentions.select("row", "words").join(held, "row", "left_semi"), "holders")
+    groups = near_duplicates(holders, "row", "words").select(F.col("doc_id").alias("row"),
+                                                             F.col("component_id").alias("copy_of"))
+    held = materialize(held.join(groups, "row"), "entities-of-groups")
+    apart = held.groupBy("entity").agg(F.count_distinct("copy_of").alias("kinds")).where(F.col("kinds") >= surroundings)
+    most = F.pow("k", F.lit(least)) * F.pow(F.lit(float(total)), F.lit(1 - least)) * (1 + 1e-9)
+    held = materialize(held.join(apart, "entity", "left_semi").withColumn("most", most), "entities-apart")
+
+    # An empty text has one empty word, which no document counts.
+    terms = (holders.join(held.groupBy("row").agg(F.max("most").alias("limit")), "row")
+             .select("row", "limit", F.explode(F.array_distinct(F.split("words", " "))).alias("term")))
+    # What too few or too many of the holders have is no candidate, however many other documents have it.
+    wanted = materialize(terms.groupBy("term").agg(F.count(F.lit(1)).alias("held"), F.max("limit").alias("limit"))
+                         .where((F.col("held") >= surroundings) & (F.col("held") <= F.col("limit"))).select("term"),
+                         "candidate-terms")
+    counts = (docs.select("text").mapInArrow(_document_counts, "term string, n bigint")
+              .groupBy("term").agg(F.sum("n").alias("n")).join(wanted, "term"))
+    rare = materialize(terms.join(counts, "term").where("n <= limit").select("row", "term", "n"), "rare-terms")
+    pairs = (rare.join(held, "row").where("n <= most").groupBy("entity", "term", "n", "k", "most")
+             .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("copy_of").alias("kinds")))
+    # The disclosure is high enough if together / n >= (k / total) ** (1 - least), which is k / most.
+    return pairs.where((F.col("kinds") >= surroundings) & (F.col("together") * F.col("most") >= F.col("k") * F.col("n"))
+                       ).select("entity", "term")
 
 
 def _hidden(term: str) -> str:
@@ -140,13 +166,8 @@ def _clean(text: str, terms: list[str]) -> tuple[list[tuple[int, int, int]], str
     """All spans by kind and start, and the text without what they hold."""
     spans = personal_spans(text)
     if terms:
-        taken = sorted((start, end) for _, start, end in spans)
-        hide, k = set(terms), 0
-        for m in _TERM.finditer(text):
-            while k < len(taken) and taken[k][1] <= m.start():
-                k += 1
-            if m[0].lower() in hide and not (k < len(taken) and taken[k][0] < m.end()):
-                spans.append((4, *m.span()))
+        hide = set(terms)
+        spans = spans + [(4, *m.span()) for m in _free_words(text, spans) if m[0].lower() in hide]
     parts, at = [], 0
     for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
         if end > at:  # spans of different kinds may overlap
@@ -167,10 +188,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", le
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "spans"))).alias("rest"))
     mentions = materialize(rows.select("doc_id", "text").mapInArrow(
-        _mentions, "doc_id bigint, entity string, terms array<string>"), "mentions")
+        _mentions, "doc_id bigint, entities array<string>, words string")
+        .withColumn("row", F.monotonically_increasing_id()), "mentions")
     telling = materialize(telling_terms(rows, mentions, least, surroundings), "telling-terms")
-    to_hide = materialize(mentions.select("doc_id", "entity").distinct().join(telling, "entity")
-                          .groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "terms-to-hide")
+    to_hide = materialize(mentions.select("doc_id", F.explode("entities").alias("entity")).distinct()
+                          .join(telling, "entity").groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "terms-to-hide")
 
     def clean(batches):
         for batch in batches:
