@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from jotbook.session import materialize
 
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.8
-# Tokens of one URL that mining combines; every token counts when rules are matched.
+# Common tokens of one URL, fields first, that mining combines for rules with query
+# fields; rules of host and path alone are mined from all, and matching uses every token.
 MINED_TOKENS = 12
-_VERDICT = "verdict="
+_VERDICT, _FIELD = "verdict=", "field="
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,7 +64,7 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     segments = F.transform(F.filter(F.split(plain, "/"), lambda x: x != ""),
                            lambda x, k: F.concat(F.lit("path"), k.cast("string"), F.lit("="), x))
     fields = F.transform(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#?]+)"), 1),
-                         lambda x: F.concat(F.lit("field="), x))
+                         lambda x: F.concat(F.lit(_FIELD), x))
     return F.array_sort(F.array_distinct(F.concat(endings, segments, F.coalesce(fields, F.array()))))
 
 
@@ -71,12 +72,27 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     """Mined rules of labelled ``tokens`` and ``verdict``: ``antecedent``,
     ``verdict``, ``confidence`` and ``support``. A rule stays only if no more
     general rule for the same verdict is as confident."""
-    items = labelled.select(F.concat(F.slice("tokens", 1, MINED_TOKENS),
-                                     F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = materialize(model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-                        .select("antecedent", F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20)
-                                .alias("verdict"), "confidence", "support"), "mined-rules")
+    # No rule holds a token with less support, and few tokens have that much.
+    least = min_support * labelled.count()
+    common = [row.token for row in labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
+              .where(F.col("count") >= least).collect()]
+    fields = [token for token in common if token.startswith(_FIELD)]
+
+    def rules(tokens: Column) -> DataFrame:
+        items = labelled.select(F.concat(tokens, F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
+        model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
+        return (model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
+                .select("antecedent", F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20).alias("verdict"),
+                        "confidence", "support"))
+
+    def kept(tokens: list[str]) -> Column:
+        return F.array_intersect("tokens", F.array(*map(F.lit, tokens)).cast("array<string>"))
+
+    found = rules(kept([token for token in common if not token.startswith(_FIELD)]))
+    if fields:
+        found = found.union(rules(F.slice(kept(common), 1, MINED_TOKENS))
+                            .where(F.exists("antecedent", lambda x: x.startswith(_FIELD))))
+    found = materialize(found, "mined-rules")
     wider = found.select(F.col("antecedent").alias("_fewer"), F.col("verdict").alias("_verdict"),
                          F.col("confidence").alias("_confidence"), F.explode("antecedent").alias("_token"))
     narrow = found.withColumn("_token", F.explode("antecedent"))
