@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.llm import (bpe, decontaminate, disclosure, language, licences, secret_ledger, simhash, url_rules, vectors,
-                         web_archive)
+from jotbook.llm import (bpe, decontaminate, disclosure, language, licences, secret_ledger, simhash, token_alignment,
+                         url_rules, vectors, web_archive)
 from jotbook.llm.shared import read
 from jotbook.session import scratch_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Hosts and paths that a site list blocks or allows.
 SITE_RULES = [url_rules.Rule("block", "net", "/"), url_rules.Rule("allow", "example.net", "/en/"),
               url_rules.Rule("block", "example.com", "/de/"), url_rules.Rule("allow", "org", "/fr/")]
@@ -99,3 +100,14 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer meet in every document.
+
+    ``tokenizers`` is the folder of their files (default: $TOKENIZER_DIR).
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return (token_alignment.align_tokens(read(spark, folder, "documents"), os.path.join(tokenizers, BYTE_LEVEL),
+                                         os.path.join(tokenizers, PIECES))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
