@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.llm import (bpe, decontaminate, disclosure, language, licences, secret_ledger, simhash, token_alignment,
-                         url_rules, vectors, web_archive)
+from jotbook.llm import (bpe, decontaminate, disclosure, language, licences, quality, secret_ledger, simhash,
+                         token_alignment, url_rules, vectors, web_archive)
 from jotbook.llm.shared import read
 from jotbook.session import scratch_path
 
@@ -111,3 +111,12 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
     return (token_alignment.align_tokens(read(spark, folder, "documents"), os.path.join(tokenizers, BYTE_LEVEL),
                                          os.path.join(tokenizers, PIECES))
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What was measured of every document, and whether it passes the quality rules:
+    the first two of them (``base_failed``), and all of them (``kept``)."""
+    judged = quality.ledger(read(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality.passes(quality.BASE)).alias("base_failed"), quality.passes(quality.FULL).alias("kept"),
+                         "failed")
