@@ -12,18 +12,15 @@ therefore takes its place by seq and revises the answers after it; only the
 latest revision per seq counts, so the final content equals a full batch
 replay whatever the arrival order, batch boundaries or restarts.
 
-Every few batches a snapshot holds the last effect of every note, in parts by
-a hash of the id. A batch looks up its notes in the parts of the newest
-snapshot that they fall in and reads only the batches since; for a note whose
-line came later than that, it goes back to the snapshot before. So what a batch
-reads depends on what it touches and how late its lines are, not on how long
-the stream has run.
+The last effect of every note is kept by id in sorted levels of changes
+(``jotbook.sources.levels``), which begin with the seed table. A batch looks up
+its notes there, and for a note whose line came late, in the levels of an earlier
+batch. So what a batch reads and writes depends on the notes that it touches
+and on how late its lines are, not on the size of the store or how long the stream has run.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +28,7 @@ from jotbook import schema as S
 from jotbook.operators.replay import command_effects
 from jotbook.plans.ingest import classify_requests
 from jotbook.session import materialize
+from jotbook.sources.levels import add_level, earlier, levels, merge_levels, newest, only_ids, read_levels
 from jotbook.streaming.requests import COMMANDS_DDL, _run, request_stream
 from jotbook.streaming.sinks import BATCH, latest_per_key, read_batches, write_batch
 
@@ -39,9 +37,8 @@ EFFECTS_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, code int, ti
                "note_seq bigint, note_created_at timestamp_ntz")
 # What a replay needs of a note's last effect to go on from it.
 STATE = ["alive", "note_seq", "title", "tags", "body", "note_created_at", "edited_at"]
-SNAPSHOT_DDL = ("id string, seq bigint, _batch bigint, alive boolean, note_seq bigint, title string, tags array<string>, "
-                "body string, note_created_at timestamp_ntz, edited_at timestamp_ntz, _part int")
-PARTS, SNAPSHOT_EVERY = 64, 8
+LEVEL_DDL = ("id string, seq bigint, _batch bigint, alive boolean, note_seq bigint, title string, tags array<string>, "
+             "body string, note_created_at timestamp_ntz, edited_at timestamp_ntz")
 COUNTS_DDL = "window_start timestamp_ntz, op string, n_commands bigint, n_misses bigint"
 WINDOW = "15 minutes"
 
@@ -50,70 +47,57 @@ def _window_start(ts):
     return F.window(ts, WINDOW).getField("start").cast("timestamp_ntz")
 
 
-def _part(note_id):
-    return F.pmod(F.xxhash64(note_id), F.lit(PARTS)).cast("int")
-
-
-def snapshots(spark: SparkSession, root: str, upto: int) -> list[tuple[int, str]]:
-    """Batch and path of the finished snapshots up to a batch, the newest first."""
-    rows = read_batches(spark, f"{root}/snapshots", "path string", upto=upto).distinct().collect()
-    return sorted(((row[BATCH], row["path"]) for row in rows), reverse=True)
+def _keep_last(spark: SparkSession, root: str, effects: DataFrame, batch_id: int) -> None:
+    """Add the last effect of each note of a batch to the levels."""
+    last = materialize(newest(effects.where(F.col("id").isNotNull()).select(
+        "id", "seq", F.lit(batch_id).cast("bigint").alias(BATCH), *STATE), "seq"), "last")
+    add_level(last, f"{root}/levels", last.count(), batch_id)
+    merge_levels(spark, f"{root}/levels", LEVEL_DDL, batch_id, BATCH)
 
 
-def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Write the last effect of every note so far, then list the snapshot as finished."""
-    before = snapshots(spark, root, batch_id - 1)
-    rows = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id, after=before[0][0] if before else None)
-            .where(F.col("id").isNotNull()).select("id", "seq", BATCH, *STATE))
-    if before:
-        rows = rows.unionByName(spark.read.schema(SNAPSHOT_DDL).parquet(before[0][1]).drop("_part"))
-    values = F.struct("seq", BATCH, *STATE)
-    last = rows.groupBy("id").agg(F.max_by(values, F.struct("seq", BATCH)).alias("_last")).select(
-        "id", "_last.*", _part(F.col("id")).alias("_part"))
-    path = f"{root}/snapshot-{uuid.uuid4().hex}"
-    last.repartition("_part").write.partitionBy("_part").parquet(path)
-    write_batch(spark.range(1).select(F.lit(path).alias("path")), f"{root}/snapshots", batch_id)
+def _seed_levels(spark: SparkSession, root: str, notes: DataFrame) -> None:
+    """Lay out the seed table by id, once."""
+    if not levels(spark, f"{root}/levels", -1):
+        seeds = notes.where(F.col("id").isNotNull()).select(
+            "id", "seq", F.lit(-1).cast("bigint").alias(BATCH), F.lit(True).alias("alive"), F.col("seq").alias("note_seq"),
+            "title", "tags", "body", F.col("created_at").alias("note_created_at"), "edited_at")
+        add_level(seeds, f"{root}/levels", seeds.count(), -1)
 
 
 def _known(spark: SparkSession, root: str, touched: DataFrame, batch_id: int):
-    """Split the touched notes by the snapshot to resume from: yields its batch
-    (-1: none), those notes, and what it holds of them.
+    """Split the touched notes by the batch after which to resume: yields it (-1: the
+    seed table), those notes, and their last effects up to then.
 
-    A note can resume from a snapshot that has no effect of it at or after its
-    earliest new seq; then later batches hold all there is since.
+    A note can resume after a batch if no effect of it up to then is at or after its
+    earliest new seq; later batches hold all there is since.
     """
-    parts = [row[0] for row in touched.select(_part(F.col("id"))).distinct().collect()]
-    for batch, path in snapshots(spark, root, batch_id - 1):
-        held = (spark.read.schema(SNAPSHOT_DDL).parquet(path).where(F.col("_part").isin(parts)).drop("_part")
-                .join(touched, "id"))
-        late = materialize(held.where(F.col("seq") >= F.col("_from")).select("id"), "late")
-        yield batch, touched.join(late, "id", "left_anti"), held.where(F.col("seq") < F.col("_from")).drop("_from")
-        if late.isEmpty():
+    for batch in earlier(batch_id):
+        found = read_levels(spark, levels(spark, f"{root}/levels", batch), LEVEL_DDL)
+        held = materialize(newest(only_ids(found, touched), BATCH).join(touched, "id"), "held")
+        late = held.where(F.col("seq") >= F.col("_from")).select("id")
+        if batch == -1 or late.isEmpty():
+            yield batch, touched, held.drop("_from")
             return
+        yield batch, touched.join(late, "id", "left_anti"), held.where(F.col("seq") < F.col("_from")).drop("_from")
         touched = materialize(touched.join(late, "id", "left_semi"), "touched")
-    yield -1, touched, None
 
 
-def _replay_touched(spark: SparkSession, root: str, notes: DataFrame, touched: DataFrame,
-                    batch_id: int) -> tuple[DataFrame, int]:
+def _replay_touched(spark: SparkSession, root: str, touched: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
     """New effects of the touched notes from their earliest new seq on, and the
     batch after which all their earlier revisions lie."""
     seeds = tail = since = None
     for since, ids, held in _known(spark, root, touched, batch_id):
         past = (read_batches(spark, f"{root}/effects", EFFECTS_DDL, upto=batch_id - 1, after=since)
                 .join(ids, "id").where(F.col("seq") < F.col("_from")).select("id", "seq", BATCH, *STATE))
-        past = past if held is None else past.unionByName(held.select(past.columns))
+        past = past.unionByName(held.select(past.columns))
         last = past.groupBy("id").agg(F.max_by(F.struct(*STATE), F.struct("seq", BATCH)).alias("_p"))
-        from_effects = last.where(F.col("_p.alive")).select(
+        resumed = last.where(F.col("_p.alive")).select(
             F.col("_p.note_seq").alias("seq"), "id", "_p.title", "_p.tags", "_p.body",
             F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
-        from_seed = (notes.join(ids.select("id"), "id", "left_semi")
-                     .join(last.select("id"), "id", "left_anti").select(*S.NOTE_COLUMNS))
         commands = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id, after=since)
                     .drop(BATCH).join(ids, "id").where(F.col("seq") >= F.col("_from")).drop("_from")
                     .dropDuplicates(["seq"]))
-        here = from_effects.unionByName(from_seed)
-        seeds = here if seeds is None else seeds.unionByName(here)
+        seeds = resumed if seeds is None else seeds.unionByName(resumed)
         tail = commands if tail is None else tail.unionByName(commands)
     # Written, since the replay uses both several times.
     return command_effects(materialize(seeds, "resumed"), materialize(tail, "tail"), with_state=True), since
@@ -140,7 +124,7 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
                               .agg(F.min("seq").alias("_from")), "touched")
         revised, since = unkeyed_effects(new), batch_id
         if not touched.isEmpty():
-            replayed, since = _replay_touched(spark, root, notes, touched, batch_id)
+            replayed, since = _replay_touched(spark, root, touched, batch_id)
             revised = replayed.unionByName(revised)
         revised = revised.persist()
         write_batch(revised, f"{root}/effects", batch_id)
@@ -148,11 +132,12 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
             write_batch(revised_counts(spark, root, revised, batch_id, since), f"{root}/counts", batch_id)
         if publish is not None:
             publish(revised, batch_id)
-        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            _write_snapshot(spark, root, batch_id)
+        if not touched.isEmpty():
+            _keep_last(spark, root, revised, batch_id)
         for df in (revised, batch):
             df.unpersist()
 
+    _seed_levels(spark, root, notes)
     builder = classified.writeStream.foreachBatch(each_batch)
     return _run(builder, f"{root}/_checkpoint", available_now)
 

@@ -138,13 +138,14 @@ def test_stream_feed_equals_batch(spark, landing):
 
 
 def test_batches_read_little_of_a_long_history(spark, monkeypatch):
-    """What a batch looks up stays in the batches since the last snapshot, and the
+    """A batch resumes right after the one before, unless a line is late, and the
     result is that of a replay."""
     import datetime as dt
 
     from jotbook import schema as S
+    from jotbook.sources import levels
     from jotbook.streaming import apply
-    monkeypatch.setattr(apply, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(levels, "FAN", 3)
     looked_back = []
     known = apply._known
 
@@ -171,8 +172,8 @@ def test_batches_read_little_of_a_long_history(spark, monkeypatch):
     commands = ingest.commands_of(ingest.classify_requests(spark.createDataFrame(rows, S.NOTE_REQUESTS)))
     want = command_effects(spark.createDataFrame([], S.NOTES), commands).drop("ts")
     assert _same(applied_effects(spark, root), want)
-    assert max(back for batch, back in looked_back if batch != 12) <= 3
-    assert max(back for batch, back in looked_back if batch == 12) > 3
+    assert max(back for batch, back in looked_back if batch != 12) == 1
+    assert max(back for batch, back in looked_back if batch == 12) > 1
 
 
 def test_stream_apply_scrambled_arrival(spark):
