@@ -30,6 +30,7 @@ from jotbook.plans.context import LogRun
 from jotbook.plans.replay_jobs import CURRENT_NOTES_SQL, REPLAY_OUTCOMES_CTE
 from jotbook.session import checkpoint_dir
 from jotbook.sources import read_note_requests, read_notes
+from jotbook.sources.levels import write_by_id
 
 MARKER = "_PUBLISHED"
 
@@ -91,7 +92,8 @@ def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = N
     Publishes, in one attempt folder: ``commands`` (the typed log),
     ``quarantine`` (rows that are not commands), ``outcomes`` (the response
     to each command), ``notes`` (the new store version) and ``export`` (the
-    store as JSON lines). The marker is written last. Returns the new store.
+    store as JSON lines). The notes are laid out by id, so that ``get_note`` reads
+    little of them. The marker is written last. Returns the new store.
     """
     key = _run_key("nightly", read_notes(spark, folder), read_note_requests(spark, folder))
     root = root or f"{checkpoint_dir(spark)}/nightly_store_refresh/{key}"
@@ -104,7 +106,8 @@ def nightly_store_refresh(spark: SparkSession, folder: str, root: str | None = N
         commands = spark.read.schema(S.COMMANDS).parquet(f"{attempt}/commands")
         run = LogRun(spark, folder, commands=commands)
         _write(replay_outcomes(run.notes, commands, run.life), f"{attempt}/outcomes")
-        _write(replay_snapshot(run.notes, commands), f"{attempt}/notes")
+        born = run.notes.count() + commands.where("op = 'create'").count()
+        write_by_id(replay_snapshot(run.notes, commands), f"{attempt}/notes", born)
         notes = spark.read.schema(S.NOTES).parquet(f"{attempt}/notes")
         _write(export_lines(notes).orderBy("seq").select("line"), f"{attempt}/export", "text")
         attempt = _publish(spark, root, attempt)
