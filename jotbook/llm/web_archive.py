@@ -34,6 +34,7 @@ from jotbook.session import materialize
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 8 << 20
+MOST_TASKS = 20_000  # beyond that, a task reads several ranges
 _READ_BYTES = 1 << 16
 
 
@@ -250,6 +251,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, range_bytes: i
                     yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
     ranges = materialize(archives.select("path").mapInArrow(list_ranges, "path string, begin bigint, end bigint"), "ranges")
-    return ranges.repartition(F.col("path"), F.col("begin")).mapInArrow(
+    # A number of partitions keeps adaptive execution from merging them: the table of ranges is small, their records are not.
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS))).mapInArrow(
         read, "page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
               "payload binary")
