@@ -2,7 +2,7 @@
 
 Curated rules name a host and a path; the longest that fits a URL decides. The
 URLs that they decide are labelled examples: FP-growth finds the combinations
-of URL tokens that go with a label, and those with enough support and
+of a host, a path segment and a query field that go with a label, and those with enough support and
 confidence decide the URLs that no curated rule fits. An inverted index finds
 the mined rules of a URL: each rule is filed under its rarest token and checked
 in full when a URL has that token.
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from jotbook.session import materialize
 
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.8
-# Common tokens of one URL, fields first, that mining combines for rules with query
-# fields; rules of host and path alone are mined from all, and matching uses every token.
-MINED_TOKENS = 12
-_VERDICT, _FIELD = "verdict=", "field="
+# A mined rule holds at most one token of each kind: the end of a host, a path segment with
+# its place, the name of a query field. So a URL of many tokens has few combinations.
+KINDS = ("host", "path", "field")
+_VERDICT = "verdict="
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,35 +64,41 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     segments = F.transform(F.filter(F.split(plain, "/"), lambda x: x != ""),
                            lambda x, k: F.concat(F.lit("path"), k.cast("string"), F.lit("="), x))
     fields = F.transform(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#?]+)"), 1),
-                         lambda x: F.concat(F.lit(_FIELD), x))
+                         lambda x: F.concat(F.lit("field="), x))
     return F.array_sort(F.array_distinct(F.concat(endings, segments, F.coalesce(fields, F.array()))))
 
 
 def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Mined rules of labelled ``tokens`` and ``verdict``: ``antecedent``,
     ``verdict``, ``confidence`` and ``support``. A rule stays only if no more
-    general rule for the same verdict is as confident."""
+    general rule for the same verdict is as confident.
+
+    Every choice of one common token or none (``host=*``) of each kind is a basket of its own.
+    A combination with its blanks then occurs once for each URL that has it, and
+    baskets stay short, however many tokens a URL has.
+    """
+    n_urls = labelled.count()
     # No rule holds a token with less support, and few tokens have that much.
-    least = min_support * labelled.count()
-    common = [row.token for row in labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-              .where(F.col("count") >= least).collect()]
-    fields = [token for token in common if token.startswith(_FIELD)]
-
-    def rules(tokens: Column) -> DataFrame:
-        items = labelled.select(F.concat(tokens, F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
-        model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-        return (model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-                .select("antecedent", F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20).alias("verdict"),
-                        "confidence", "support"))
-
-    def kept(tokens: list[str]) -> Column:
-        return F.array_intersect("tokens", F.array(*map(F.lit, tokens)).cast("array<string>"))
-
-    found = rules(kept([token for token in common if not token.startswith(_FIELD)]))
-    if fields:
-        found = found.union(rules(F.slice(kept(common), 1, MINED_TOKENS))
-                            .where(F.exists("antecedent", lambda x: x.startswith(_FIELD))))
-    found = materialize(found, "mined-rules")
+    common = [row.token for row in labelled.select(F.explode(F.array_distinct("tokens")).alias("token"))
+              .groupBy("token").count().where(F.col("count") >= min_support * n_urls).collect()]
+
+    def choices(kind: str) -> Column:
+        known = F.array(*(F.lit(token) for token in common if token.startswith(kind))).cast("array<string>")
+        return F.explode(F.concat(F.array_intersect("tokens", known), F.array(F.lit(f"{kind}=*"))))
+
+    baskets = labelled
+    for kind in KINDS:
+        baskets = baskets.withColumn(kind, choices(kind))
+    baskets = materialize(baskets.select(F.array(*KINDS, F.concat(F.lit(_VERDICT), "verdict")).alias("items")), "baskets")
+    n_baskets = max(1, baskets.count())
+    model = FPGrowth(minSupport=min_support * n_urls / n_baskets, minConfidence=min_confidence).fit(baskets)
+    blanks = F.array(*(F.lit(f"{kind}=*") for kind in KINDS))
+    rules = (model.associationRules
+             .where((F.size("antecedent") == len(KINDS)) & F.col("consequent")[0].startswith(_VERDICT))
+             .select(F.array_sort(F.array_except("antecedent", blanks)).alias("antecedent"),
+                     F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1 << 20).alias("verdict"), "confidence",
+                     (F.col("support") * n_baskets / max(1, n_urls)).alias("support")).where(F.size("antecedent") > 0))
+    found = materialize(rules, "mined-rules")
     wider = found.select(F.col("antecedent").alias("_fewer"), F.col("verdict").alias("_verdict"),
                          F.col("confidence").alias("_confidence"), F.explode("antecedent").alias("_token"))
     narrow = found.withColumn("_token", F.explode("antecedent"))
