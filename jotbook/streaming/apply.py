@@ -113,10 +113,9 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
     batch_id)`` may leave out classified log rows before they count, and
     ``publish(effects, batch_id)`` gets each batch's new effects once written.
     """
-    classified = classify_requests(request_stream(spark, source, files_per_batch))
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A line that is delivered again in a later batch only repeats its answer, so no seqs are kept for it.
+        batch = classify_requests(batch).persist()
         rows = batch if accept is None else accept(batch, batch_id)
         new = rows.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)
         write_batch(new, f"{root}/commands", batch_id)
@@ -138,7 +137,7 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
             df.unpersist()
 
     _seed_levels(spark, root, notes)
-    builder = classified.writeStream.foreachBatch(each_batch)
+    builder = request_stream(spark, source, files_per_batch).writeStream.foreachBatch(each_batch)
     return _run(builder, f"{root}/_checkpoint", available_now)
 
 
