@@ -5,7 +5,8 @@ into overlapping passages, and each passage is a query: block-max WAND returns
 all items whose score reaches a threshold, skipping items that cannot. Weights
 are divided by the score that an item gets from its own text, so one threshold
 (a share of the full score) suits items of all lengths. Candidates are then
-verified: the document must hold both the item's question and its answer.
+verified: the document must hold both the item's question and its answer, each
+with its words in order, though a few of them may be changed, added or missing.
 
 The index is sent to every task, so it is built in shards of limited size and
 the documents are scanned once per shard.
@@ -29,7 +30,7 @@ from jotbook.session import materialize
 PASSAGE_WORDS, STEP_WORDS = 96, 32
 LONGEST_UNIT = PASSAGE_WORDS - STEP_WORDS  # lies whole in some passage
 MIN_SCORE = 0.6
-SHINGLE_WORDS, MIN_OVERLAP = 5, 0.8
+MIN_OVERLAP = 0.8
 SHARD_WORDS = 200_000
 K1, B = 1.2, 0.75
 BLOCK, RANGE = 32, 8
@@ -51,15 +52,32 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [w for sentence in sentences[:-1] for w in sentence], sentences[-1]
 
 
-def overlap(part: list[str], words: list[str]) -> float:
-    """Share of the shingles of ``part`` that ``words`` holds; parts shorter than
-    a shingle count as one."""
-    if not part:
-        return 0.0
-    size = min(SHINGLE_WORDS, len(part))
-    there = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
-    wanted = [tuple(part[i:i + size]) for i in range(len(part) - size + 1)]
-    return sum(x in there for x in wanted) / len(wanted)
+def edits(part: list[str], words: list[str]) -> int:
+    """The fewest words to change, add or leave out so that ``part`` stands in ``words`` in a row."""
+    places = np.arange(len(words) + 1)
+    number = {word: k for k, word in enumerate(part)}
+    text = np.fromiter((number.get(word, -1) for word in words), np.int64, len(words))
+    fewest = np.zeros(len(words) + 1, np.int64)  # for the part so far, ending at each place
+    for word in part:
+        fewest[1:] = np.minimum(fewest[:-1] + (text != number[word]), fewest[1:] + 1)
+        fewest[0] += 1
+        fewest = np.minimum.accumulate(fewest - places) + places
+    return int(fewest.min())
+
+
+def overlaps(question: list[str], answer: list[str], words: list[str]) -> tuple[float, float] | None:
+    """Shares of question and answer that stand in ``words`` in order, or None if too little does.
+
+    A fifth of the words of each part and of both together may differ. One word always may, but
+    an answer or question of a single word has to be there.
+    """
+    parts = [question, answer]
+    changed = [edits(part, words) for part in parts]
+    if any(n > max((1 - MIN_OVERLAP) * len(part), len(part) > 1) for n, part in zip(changed, parts)):
+        return None
+    if sum(changed) > max((1 - MIN_OVERLAP) * (len(question) + len(answer)), 1 + (question is answer)):
+        return None
+    return 1 - changed[0] / len(question), 1 - changed[1] / len(answer)
 
 
 class ItemIndex:
@@ -157,8 +175,8 @@ class ItemIndex:
                     question, answer = self.parts[item]
                     reach = PASSAGE_WORDS + len(question) + len(answer)
                     near = words[max(0, start - reach):start + PASSAGE_WORDS + reach]
-                    shares = overlap(question, near), overlap(answer, near)
-                    if min(shares) >= MIN_OVERLAP:
+                    shares = overlaps(question, answer, near)
+                    if shares:
                         found[item] = score, *shares
         return found
 
@@ -210,7 +228,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
                  shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row for each document and test item that it holds: ``doc_id``,
     ``item_id``, ``score`` (share of the item's full BM25 score) and
-    ``question_overlap``, ``answer_overlap`` (shares of their shingles).
+    ``question_overlap``, ``answer_overlap`` (shares of their words found in order).
 
     Null or wordless documents hold nothing, and null or wordless items are held
     by nothing. Items with equal texts are all reported. Repeated rows of either

@@ -138,3 +138,36 @@ def test_documents_that_hold_items(spark, shard_words):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1), (5, 5), (8, 3), (8, 4)}
     assert {r.doc_id for r in decontaminate.clean(docs, tests).collect()} == {3, 4, 6, 7}
     assert decontaminate.contaminated(docs, tests.where("false")).count() == 0
+
+
+def test_fewest_edits_equal_a_plain_version():
+    rng = random.Random(4)
+
+    def plain(part, words):
+        rows = [[0] * (len(words) + 1)]
+        for word in part:
+            row = [rows[-1][0] + 1]
+            for j, other in enumerate(words):
+                row.append(min(rows[-1][j] + (word != other), rows[-1][j + 1] + 1, row[-1] + 1))
+            rows.append(row)
+        return min(rows[-1])
+
+    for _ in range(300):
+        part, words = (rng.choices("abcde", k=rng.randrange(n)) for n in (9, 20))
+        assert decontaminate.edits(part, words) == plain(part, words)
+
+
+def test_items_with_a_changed_word_are_found_and_halves_are_not():
+    rng = random.Random(12)
+    vocabulary = [f"term{i}" for i in range(3000)]
+    items = [[rng.choices(vocabulary, k=n) for n in (rng.randrange(6, 40), rng.randrange(1, 12))] for _ in range(60)]
+    index = decontaminate.ItemIndex([(i, ". ".join(map(" ".join, item))) for i, item in enumerate(items)])
+    around = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(2)]
+    for i, (question, answer) in enumerate(items):
+        words = question + answer
+        for at in range(len(words)):
+            changed = " ".join([*words[:at], "another", *words[at + 1:]])
+            # An answer of one word has to be there.
+            assert (i in index.find(f"{around[0]} {changed} {around[1]}")) == (len(answer) > 1 or at < len(question))
+        assert i not in index.find(f"{around[0]} {' '.join(question)} {around[1]}")
+        assert i not in index.find(" ".join(rng.sample(words, len(words)))) or len(words) < 9
