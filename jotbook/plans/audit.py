@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
@@ -14,7 +14,7 @@ from jotbook.functions.routes import item_id
 from jotbook.operators.delivery import distinct_deliveries
 from jotbook.operators.mutate import delete_notes, update_notes
 from jotbook.operators.ordered import BUCKET, last_before
-from jotbook.operators.replay import judge, replay_snapshot
+from jotbook.operators.replay import judge, merge_facts, note_facts, replay_snapshot
 from jotbook.plans.bulk import classify_batch, classify_imports, imported_notes
 from jotbook.plans.context import LogRun, publish
 from jotbook.plans.ingest import REQUEST_COMMANDS_CTE, classify_requests, classify_rows, commands_of, quarantine_of
@@ -89,32 +89,42 @@ def restate_daily_stores(spark: SparkSession, folder: str, first: dt.date = FIRS
                          last: dt.date = LAST_MIDNIGHT) -> DataFrame:
     """For every midnight, the notes that late log lines later proved wrong.
 
-    Only notes that some line reached after a midnight can differ there. Each
-    such pair of midnight and note gets its own id, and two replays over these
-    pairs, with and without the late lines, build all midnights' stores at once.
+    Only notes that some line reached after a midnight can differ there. Their
+    history is reduced to one row of facts per note and day, once by the days of
+    the requests and once by the days on which both request and line were in. Running
+    values over these days give both stores at each of the midnights.
     """
     raw = distinct_deliveries(read_note_requests(spark, folder), "seq")
-    late_by = materialize(classify_rows(raw.withColumn("_arrived", F.col("ingested_at"))).where(
-        F.col("reason").isNull() & F.col("op").isin("create", "update", "delete"))
-        .select(*S.COMMAND_COLUMNS, "_arrived"), "changes")
-    notes = read_notes(spark, folder)
-    midnight = F.explode(F.sequence(F.greatest(F.date_add(F.to_date("ts"), 1), F.lit(first)),
-                                    F.least(F.to_date("_arrived"), F.lit(last)))).alias("day")
-    late = late_by.where((F.date_add(F.to_date("ts"), 1) <= F.least(F.to_date("_arrived"), F.lit(last)))
-                         & (F.to_date("_arrived") >= F.lit(first)))
     # Creates without an id are notes of their own.
     key = F.coalesce("id", F.concat(F.lit(_SCOPE), F.col("seq").cast("string")))
-    pairs = materialize(late.select(key.alias("_key"), midnight).distinct(), "late-notes")
-
-    def scoped(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("_key", key).join(pairs, "_key")
-                .withColumn("id", F.concat(F.col("day").cast("string"), F.lit(_SCOPE), F.col("_key"))))
-
-    seeds = scoped(notes).select(*S.NOTE_COLUMNS)
-    before = scoped(late_by).where(F.col("ts") < F.col("day").cast("timestamp_ntz"))
-    true = replay_snapshot(seeds, before.select(*S.COMMAND_COLUMNS))
-    published = replay_snapshot(seeds, before.where(F.col("_arrived") < F.col("day").cast("timestamp_ntz"))
-                                .select(*S.COMMAND_COLUMNS))
+    changes = materialize(classify_rows(raw.withColumn("_arrived", F.col("ingested_at"))).where(
+        F.col("reason").isNull() & F.col("op").isin("create", "update", "delete"))
+        .select(*S.COMMAND_COLUMNS, key.alias("_key"), F.to_date("ts").alias("_sent"), F.to_date("_arrived").alias("_in")),
+        "changes")
+    start, end = F.greatest(F.date_add("_sent", 1), F.lit(first)), F.least("_in", F.lit(last))
+    pairs = materialize(changes.where(start <= end).select("_key", F.explode(F.sequence(start, end)).alias("day"))
+                        .distinct(), "late-notes")
+    known = changes.join(pairs.select("_key").distinct(), "_key", "left_semi")
+
+    def scoped(day: Column) -> Column:
+        return F.concat(day.cast("string"), F.lit(_SCOPE), F.col("_key")).alias("id")
+
+    seeds = read_notes(spark, folder).withColumn("_key", key).join(pairs, "_key").withColumn(
+        "id", scoped(F.col("day"))).select(*S.NOTE_COLUMNS)
+
+    def stores(in_on: Column) -> DataFrame:
+        """The late notes at their midnights, by the commands that were in on an earlier day."""
+        day = F.greatest(F.date_add(in_on, 1), F.lit(first))
+        facts = note_facts(known.where(day <= F.lit(last)).withColumn("id", scoped(day)))
+        daily = facts.select(F.to_date(F.substring("id", 1, 10)).alias("day"), F.substring("id", 12, 1 << 20).alias("_key"),
+                             "born", "last_delete", "last_update")
+        until = Window.partitionBy("_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        asked = daily.unionByName(pairs.withColumn("_asked", F.lit(True)), allowMissingColumns=True).select(
+            scoped(F.col("day")), "_asked", F.min("born").over(until).alias("born"),
+            F.max("last_delete").over(until).alias("last_delete"), F.max("last_update").over(until).alias("last_update"))
+        return merge_facts(seeds, asked.where("_asked").drop("_asked"))
+
+    true, published = stores(F.col("_sent")), stores(F.greatest("_sent", "_in"))
     values = ["title", "tags", "body", "edited_at"]
     both = (true.select("id", "seq", F.struct(*values).alias("t"))
             .join(published.select("id", F.col("seq").alias("_seq"), F.struct(*values).alias("p")), "id", "full"))
