@@ -139,6 +139,27 @@ def merge_facts(notes: DataFrame, facts: DataFrame) -> DataFrame:
         .cast("timestamp_ntz").alias("edited_at"))
 
 
+def changed_notes(notes: DataFrame, commands: DataFrame) -> DataFrame:
+    """What ``commands`` made of the store: new, replaced and deleted notes, with
+    ``delta`` 1, 0 and -1. Notes that nothing changed are left out.
+
+    Of ``notes`` only ``id``, ``seq`` and ``created_at`` are read, and only the notes that
+    the commands name are needed: an update replaces all contents.
+    """
+    stored = notes.select("id", F.col("seq").alias("_seq"), F.col("created_at").alias("_created_at"))
+    facts = note_facts(commands, keep_orphans=True).join(stored, "id", "left")
+    born, upd, old = F.col("born"), F.col("last_update"), F.col("_seq").isNotNull()
+    born_seq = F.coalesce("_seq", born.getField("seq"))
+    gone = F.coalesce(F.col("last_delete") > born_seq, F.lit(False))
+    edited = ~gone & F.coalesce(upd.getField("seq") > born_seq, F.lit(False))
+    return facts.where(F.when(old, gone | edited).otherwise(born_seq.isNotNull() & ~gone)).select(
+        born_seq.alias("seq"), "id",
+        *[F.when(edited, upd.getField(c)).when(~old, born.getField(c)).alias(c) for c in S.PAYLOAD_FIELDS],
+        F.when(old, F.col("_created_at")).otherwise(born.getField("ts")).alias("created_at"),
+        F.when(edited, upd.getField("ts")).alias("edited_at"),
+        F.when(~old, F.lit(1)).when(gone, F.lit(-1)).otherwise(F.lit(0)).alias("delta"))
+
+
 def replay_snapshot(notes: DataFrame, commands: DataFrame,
                     as_of_seq: int | None = None) -> DataFrame:
     """The store after every command of ``commands`` (only those with seq up

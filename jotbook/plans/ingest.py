@@ -36,8 +36,11 @@ def classify_rows(rows: DataFrame) -> DataFrame:
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct seq, classified as by ``classify_rows``."""
-    return classify_rows(distinct_deliveries(requests, "seq"))
+    """One row per distinct seq, classified as by ``classify_rows``.
+
+    Rows are classified before they are shuffled, so that only the columns in use are moved.
+    """
+    return distinct_deliveries(classify_rows(requests), "seq")
 
 
 def commands_of(classified: DataFrame) -> DataFrame:
