@@ -53,7 +53,7 @@ def bounded_outcomes(spark: SparkSession, source: str, notes: DataFrame, root: s
         write_batch(spark.range(1).select(F.lit(final).cast("timestamp_ntz").alias("final")), f"{root}/progress", batch_id)
         return rows.where(F.col("ingested_at") <= F.col("ts") + F.lit(lateness))
 
-    def publish(effects: DataFrame, batch_id: int) -> None:
+    def publish(effects: DataFrame, batch_id: int, since: int) -> None:
         start, end = _final_before(spark, root, batch_id - 1), _final_before(spark, root, batch_id)
         write_batch(_outcomes(spark, root, start, end, batch_id), f"{root}/outcomes", batch_id)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.streaming.apply import apply_stream
+from jotbook.streaming.apply import apply_stream, with_contents
 from jotbook.streaming.sinks import latest_per_key, read_batches, write_batch
 
 FEED_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, title string, tags array<string>, body string, "
@@ -22,8 +22,8 @@ FEED_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, title string, t
 def feed_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
                 files_per_batch: int | None = None, available_now: bool = True):
     """Run the feed from ``source`` over the seed ``notes``; writes ``{root}/feed``."""
-    def publish(effects: DataFrame, batch_id: int) -> None:
-        writes = effects.where(F.col("op").isin("create", "update", "delete"))
+    def publish(effects: DataFrame, batch_id: int, since: int) -> None:
+        writes = with_contents(spark, root, effects.where(F.col("op").isin("create", "update", "delete")), batch_id, since)
         write_batch(writes.select("seq", "ts", "op", "id", "title", "tags", "body",
                                   (F.col("code") >= 400).alias("withdrawn")), f"{root}/feed", batch_id)
 
