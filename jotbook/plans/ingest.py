@@ -1,8 +1,8 @@
 """Turn the raw request log into typed API commands and a quarantine.
 
-Repeated deliveries (rows equal in ``seq``) are dropped after one shuffle by
-seq. The route and the body are then classified with built-in expressions,
-in parallel over the shuffled partitions; nothing leaves the JVM.
+The route and the body are classified with built-in expressions, where the log is
+read; nothing leaves the JVM. Repeated deliveries (rows equal in ``seq``) are then
+dropped after one shuffle by seq.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ def classify_rows(rows: DataFrame) -> DataFrame:
 def classify_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct seq, classified as by ``classify_rows``.
 
-    Rows are classified before they are shuffled, so that only the columns in use are moved.
+    Rows are classified before they are shuffled, and only those with a ``reason`` keep their
+    ``method``, ``path`` and ``payload``: of commands, the parsed columns say it all.
     """
-    return distinct_deliveries(classify_rows(requests), "seq")
+    refused = F.col("reason").isNotNull()
+    rows = classify_rows(requests).withColumns({c: F.when(refused, F.col(c)) for c in ("method", "path", "payload")})
+    return distinct_deliveries(rows, "seq")
 
 
 def commands_of(classified: DataFrame) -> DataFrame:

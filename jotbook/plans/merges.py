@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
+from jotbook.operators.delivery import distinct_deliveries
 from jotbook.operators.ordered import BUCKET, SeqBuckets, last_before
 from jotbook.operators.replay import replay_snapshot
 from jotbook.plans.bulk import APPLY_BATCHES_SQL, apply_request_batches
 from jotbook.plans.context import publish
-from jotbook.plans.ingest import REQUEST_COMMANDS_CTE, classify_requests, commands_of
+from jotbook.plans.ingest import REQUEST_COMMANDS_CTE, classify_requests, classify_rows, commands_of
 from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, CURRENT_NOTES_SQL, replay_cte
 from jotbook.session import materialize
 from jotbook.sources import read_note_requests, read_notes
@@ -92,7 +93,8 @@ def merge_resent_notes(spark: SparkSession, folder: str) -> DataFrame:
     what later requests do under that name they do to that note. Publishes the store, with the other
     names of each note in ``resent_ids``, and a table from these names to the id that stays.
     """
-    classified = materialize(classify_requests(read_note_requests(spark, folder)).where("reason is null"), "classified")
+    classified = materialize(distinct_deliveries(classify_rows(read_note_requests(spark, folder)).where("reason is null"), "seq"),
+                             "classified")
     sent = materialize(first_sent(classified.where(F.col("op") == "create")), "sent")
     resent = F.col("seq") != F.col("first")
     # Of notes sent twice: the first create's id, the resends' ids, and the first id known, which

@@ -122,3 +122,15 @@ def test_note_line_round_trip(spark):
     second = json.loads(lines[2])
     assert list(second) == ["body", "id", "createAt", "updateAt", "updatedAt"]
     assert second["updatedAt"] == "2024-03-02T01:02:03.004Z"
+
+
+def test_commands_do_not_carry_the_raw_request(spark):
+    import datetime as dt
+
+    from jotbook import schema as S
+    from jotbook.plans.ingest import classify_requests
+    at = dt.datetime(2024, 3, 1)
+    log = spark.createDataFrame([(1, at, "POST", "/notes", "a", '{"body":"b"}', "10.0.0.1", at),
+                                 (2, at, "POST", "/notes", "c", "{", "10.0.0.1", at)], S.NOTE_REQUESTS)
+    rows = {r.seq: (r.payload, r.body, r.reason) for r in classify_requests(log).collect()}
+    assert rows == {1: (None, "b", None), 2: ("{", None, "payload")}
