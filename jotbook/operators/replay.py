@@ -31,6 +31,8 @@ from jotbook import schema as S
 from jotbook.operators.mutate import response_columns
 from jotbook.operators.ordered import (BUCKET, SeqBuckets, first_after, last_before,
                                        running_sum, sum_before_min_after)
+from jotbook.session import materialize
+
 
 def lifecycle(notes: DataFrame, commands: DataFrame) -> DataFrame:
     """One row per id ever born: ``id, born_seq, created_at, seeded`` and
@@ -302,30 +304,48 @@ def list_sizes(notes: DataFrame, judged: DataFrame, life: DataFrame,
 
 
 def command_effects(notes: DataFrame, commands: DataFrame,
-                    buckets: SeqBuckets | None = None, with_state: bool = False) -> DataFrame:
+                    buckets: SeqBuckets | None = None) -> DataFrame:
     """Every command's code and the note right after it:
     ``seq, ts, op, id, code, title, tags, body, edited_at``.
 
     The note fields are NULL when no note with that id is stored after the
     command (deletes, misses, lists). A create logged without an id stored
-    a note only it can show. ``with_state`` adds ``alive`` (a note with that
-    id is stored right after the command) and the note's ``note_seq`` and
-    ``note_created_at``: enough to resume a replay after this command.
+    a note only it can show.
     """
     buckets = SeqBuckets.fit(commands) if buckets is None else buckets
     judged = judge(commands, lifecycle(notes, commands))
     states = replay_states(notes, commands, judged, buckets)
     after = F.col("after")
-    extra = [after.isNotNull().alias("alive"), after.getField("note_seq").alias("note_seq"),
-             after.getField("created_at").alias("note_created_at")] if with_state else []
     keyed = states.select("seq", "ts", "op", "id", "code",
-                          *[after.getField(c).alias(c) for c in ("title", "tags", "body", "edited_at")],
-                          *extra)
+                          *[after.getField(c).alias(c) for c in ("title", "tags", "body", "edited_at")])
     create = F.col("op") == "create"
-    extra = [create.alias("alive"), F.when(create, F.col("seq")).alias("note_seq"),
-             F.when(create, F.col("ts")).alias("note_created_at")] if with_state else []
     unkeyed = judged.where(F.col("id").isNull()).select(
         "seq", "ts", "op", "id", "code",
         *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
-        F.lit(None).cast("timestamp_ntz").alias("edited_at"), *extra)
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"))
     return keyed.unionByName(unkeyed)
+
+
+def command_versions(notes: DataFrame, commands: DataFrame) -> DataFrame:
+    """The effects of commands with an id, for contents that are kept elsewhere: notes and
+    commands hold a small ``version`` in place of title, tags and body.
+
+    Returns ``seq, ts, op, id, code``, the ``version`` and ``edited_at`` of the note right after
+    the command, and ``alive`` (it is stored then), ``note_seq`` and ``note_created_at``: enough to
+    resume a replay after this command. The ordered scan carries the versions themselves.
+    """
+    op, buckets = F.col("op"), SeqBuckets.fit(commands)
+    # Written, since the scan uses it twice.
+    judged = materialize(judge(commands, lifecycle(notes, commands)).select(
+        "seq", "ts", "op", "id", "code", "hit", "version", "born_seq", "note_created_at"), "judged")
+    wrote = F.col("hit") & op.isin(*S.WRITE_OPS)
+    written = F.struct("version", F.when(op == "update", F.col("ts")).alias("edited_at"))
+    rows = judged.select("*", buckets.of(F.col("seq")).alias(BUCKET), F.when(wrote, written).alias("_wrote")).drop("version")
+    seeds = notes.select("id", "seq", F.lit(-1).cast("bigint").alias(BUCKET), F.struct("version", "edited_at").alias("_wrote"))
+    scanned = last_before(rows.unionByName(seeds, allowMissingColumns=True), "id", "_wrote", "_before").where(op.isNotNull())
+    alive = F.col("hit") & (op != "delete")
+    after = F.when(alive, F.when(op == "get", F.col("_before")).otherwise(F.col("_wrote")))
+    return scanned.select("seq", "ts", "op", "id", "code", after.getField("version").alias("version"),
+                          after.getField("edited_at").alias("edited_at"), alive.alias("alive"),
+                          F.when(alive, F.col("born_seq")).alias("note_seq"),
+                          F.when(alive, F.col("note_created_at")).alias("note_created_at"))

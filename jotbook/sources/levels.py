@@ -45,7 +45,7 @@ def write_by_id(rows: DataFrame, path: str, n_rows: int) -> None:
     (rows.repartitionByRange(max(1, -(-n_rows // ROWS_PER_FILE)), "id").sortWithinPartitions("id")
      .write.mode("errorifexists").option("parquet.bloom.filter.enabled#id", "true")
      .option("parquet.bloom.filter.expected.ndv#id", str(max(1, min(n_rows, ROWS_PER_FILE))))
-     .option("parquet.page.row.count.limit", "1000").parquet(path))
+     .option("parquet.page.row.count.limit", "1000").option("compression", "zstd").parquet(path))
 
 
 def _among(ids: list[str]) -> Column:

@@ -1,11 +1,13 @@
 """Apply the request log continuously: each command's outcome and the note
 after it, and a rolling 15-minute monitor of commands and misses.
 
-Every micro-batch appends its commands to a command table and writes a new
-revision of the effects of the notes it touched. For each touched note the
+Every micro-batch appends its commands to a command table as they come, which also
+holds the contents of the seed notes, and writes a new revision of the effects of the
+notes it touched. Effects and states only refer to contents (``version``: the seq and copy of
+a row of the command table), so these are written once and fetched with one join. For each touched note the
 replay resumes just before the earliest seq in the batch: the note's state
 there is the last effect already written for it (each effect row records
-whether the note is stored after the command, its values, birth seq and
+whether the note is stored after the command, its version, birth seq and
 creation time), or its row of the seed table. Only the note's commands from
 that seq on are replayed, with the batch replay operators. A late command
 therefore takes its place by seq and revises the answers after it; only the
@@ -21,24 +23,29 @@ and on how late its lines are, not on the size of the store or how long the stre
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotbook import schema as S
-from jotbook.operators.replay import command_effects
-from jotbook.plans.ingest import classify_requests
+from jotbook.operators.delivery import distinct_deliveries
+from jotbook.operators.replay import command_versions
+from jotbook.plans.ingest import classify_rows
 from jotbook.session import materialize
 from jotbook.sources.levels import add_level, earlier, levels, merge_levels, newest, only_ids, read_levels
 from jotbook.streaming.requests import COMMANDS_DDL, _run, request_stream
 from jotbook.streaming.sinks import BATCH, latest_per_key, read_batches, write_batch
 
-EFFECTS_DDL = ("seq bigint, ts timestamp_ntz, op string, id string, code int, title string, "
-               "tags array<string>, body string, edited_at timestamp_ntz, alive boolean, "
-               "note_seq bigint, note_created_at timestamp_ntz")
+VERSION = "struct<seq:bigint,copy:bigint>"
+EFFECTS_DDL = (f"seq bigint, ts timestamp_ntz, op string, id string, code int, version {VERSION}, "
+               "edited_at timestamp_ntz, alive boolean, note_seq bigint, note_created_at timestamp_ntz")
 # What a replay needs of a note's last effect to go on from it.
-STATE = ["alive", "note_seq", "title", "tags", "body", "note_created_at", "edited_at"]
-LEVEL_DDL = ("id string, seq bigint, _batch bigint, alive boolean, note_seq bigint, title string, tags array<string>, "
-             "body string, note_created_at timestamp_ntz, edited_at timestamp_ntz")
+STATE = ["alive", "note_seq", "version", "note_created_at", "edited_at"]
+LEVEL_DDL = (f"id string, seq bigint, _batch bigint, alive boolean, note_seq bigint, version {VERSION}, "
+             "note_created_at timestamp_ntz, edited_at timestamp_ntz")
+STORED_DDL = f"{COMMANDS_DDL}, edited_at timestamp_ntz, copy bigint"
+SEED = "seed"
 COUNTS_DDL = "window_start timestamp_ntz, op string, n_commands bigint, n_misses bigint"
 WINDOW = "15 minutes"
 
@@ -55,15 +62,37 @@ def _keep_last(spark: SparkSession, root: str, effects: DataFrame, batch_id: int
     merge_levels(spark, f"{root}/levels", LEVEL_DDL, batch_id, BATCH)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart the copies of a line: row numbers from a random start."""
+    return rows.withColumn("copy", F.monotonically_increasing_id() + F.lit(secrets.randbits(62)))
+
+
+def _version():
+    return F.struct("seq", "copy")
+
+
 def _seed_levels(spark: SparkSession, root: str, notes: DataFrame) -> None:
-    """Lay out the seed table by id, once."""
+    """Store the seed table's contents, and lay out its states by id, once."""
     if not levels(spark, f"{root}/levels", -1):
-        seeds = notes.where(F.col("id").isNotNull()).select(
-            "id", "seq", F.lit(-1).cast("bigint").alias(BATCH), F.lit(True).alias("alive"), F.col("seq").alias("note_seq"),
-            "title", "tags", "body", F.col("created_at").alias("note_created_at"), "edited_at")
+        write_batch(_numbered(notes.select("seq", F.col("created_at").alias("ts"), F.lit(SEED).alias("op"), "id", "title",
+                                           "tags", "body", "edited_at")), f"{root}/commands", -1)
+        seeds = read_batches(spark, f"{root}/commands", STORED_DDL, upto=-1).where(F.col("id").isNotNull()).select(
+            "id", "seq", BATCH, F.lit(True).alias("alive"), F.col("seq").alias("note_seq"), _version().alias("version"),
+            F.col("ts").alias("note_created_at"), "edited_at")
         add_level(seeds, f"{root}/levels", seeds.count(), -1)
 
 
+def with_contents(spark: SparkSession, root: str, effects: DataFrame, upto: int | None = None,
+                  after: int | None = None) -> DataFrame:
+    """Effects with the title, tags and body of their versions, written in batches after ``after`` and up to ``upto``."""
+    found = read_batches(spark, f"{root}/commands", STORED_DDL, upto=upto, after=after).where(
+        F.col("op").isin(SEED, *S.WRITE_OPS)).select(F.col("seq").alias("_seq"), F.col("copy").alias("_copy"), *S.PAYLOAD_FIELDS)
+    # Effects without a version find nothing; their own seqs spread them over the tasks.
+    same = ((F.coalesce("version.seq", "seq") == F.col("_seq"))
+            & (F.coalesce("version.copy", F.lit(-1)) == F.col("_copy")))
+    return effects.join(found, same, "left").drop("_seq", "_copy")
+
+
 def _known(spark: SparkSession, root: str, touched: DataFrame, batch_id: int):
     """Split the touched notes by the batch after which to resume: yields it (-1: the
     seed table), those notes, and their last effects up to then.
@@ -92,15 +121,16 @@ def _replay_touched(spark: SparkSession, root: str, touched: DataFrame, batch_id
         past = past.unionByName(held.select(past.columns))
         last = past.groupBy("id").agg(F.max_by(F.struct(*STATE), F.struct("seq", BATCH)).alias("_p"))
         resumed = last.where(F.col("_p.alive")).select(
-            F.col("_p.note_seq").alias("seq"), "id", "_p.title", "_p.tags", "_p.body",
-            F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
-        commands = (read_batches(spark, f"{root}/commands", COMMANDS_DDL, upto=batch_id, after=since)
-                    .drop(BATCH).join(ids, "id").where(F.col("seq") >= F.col("_from")).drop("_from")
-                    .dropDuplicates(["seq"]))
+            F.col("_p.note_seq").alias("seq"), "id", "_p.version", F.col("_p.note_created_at").alias("created_at"), "_p.edited_at")
+        commands = (read_batches(spark, f"{root}/commands", STORED_DDL, upto=batch_id, after=since)
+                    .where(F.col("id").isNotNull()).select("seq", "ts", "op", "id", "copy"))
+        if ids is not touched or since != batch_id - 1:
+            commands = commands.join(ids, "id").where(F.col("seq") >= F.col("_from")).drop("_from")
         seeds = resumed if seeds is None else seeds.unionByName(resumed)
         tail = commands if tail is None else tail.unionByName(commands)
+    tail = distinct_deliveries(tail, "seq").select("seq", "ts", "op", "id", _version().alias("version"))
     # Written, since the replay uses both several times.
-    return command_effects(materialize(seeds, "resumed"), materialize(tail, "tail"), with_state=True), since
+    return command_versions(materialize(seeds, "resumed"), materialize(tail, "tail")), since
 
 
 def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
@@ -111,17 +141,18 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
     Writes ``{root}/commands`` and ``{root}/effects`` revisions (and
     ``{root}/counts`` revisions with ``window_counts``). ``accept(rows,
     batch_id)`` may leave out classified log rows before they count, and
-    ``publish(effects, batch_id)`` gets each batch's new effects once written.
+    ``publish(effects, batch_id, since)`` gets each batch's new effects once written;
+    what their commands wrote came in batches after ``since``.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A line that is delivered again in a later batch only repeats its answer, so no seqs are kept for it.
-        batch = classify_requests(batch).persist()
-        rows = batch if accept is None else accept(batch, batch_id)
-        new = rows.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)
-        write_batch(new, f"{root}/commands", batch_id)
+        rows = classify_rows(batch)
+        rows = rows if accept is None else accept(rows, batch_id)
+        write_batch(_numbered(rows.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)), f"{root}/commands", batch_id)
+        new = read_batches(spark, f"{root}/commands", STORED_DDL, upto=batch_id, after=batch_id - 1)
         touched = materialize(new.where(F.col("id").isNotNull()).groupBy("id")
                               .agg(F.min("seq").alias("_from")), "touched")
-        revised, since = unkeyed_effects(new), batch_id
+        revised, since = unkeyed_effects(new), batch_id - 1
         if not touched.isEmpty():
             replayed, since = _replay_touched(spark, root, touched, batch_id)
             revised = replayed.unionByName(revised)
@@ -130,11 +161,10 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
         if window_counts:
             write_batch(revised_counts(spark, root, revised, batch_id, since), f"{root}/counts", batch_id)
         if publish is not None:
-            publish(revised, batch_id)
+            publish(revised, batch_id, since)
         if not touched.isEmpty():
             _keep_last(spark, root, revised, batch_id)
-        for df in (revised, batch):
-            df.unpersist()
+        revised.unpersist()
 
     _seed_levels(spark, root, notes)
     builder = request_stream(spark, source, files_per_batch).writeStream.foreachBatch(each_batch)
@@ -175,12 +205,12 @@ def unkeyed_effects(commands: DataFrame) -> DataFrame:
     """Effects of commands without an id: a list answers 200 and changes
     nothing; a create logged without an id answers 201 and stores a note
     no later command can reach."""
-    new = commands.where(F.col("id").isNull())
+    new = commands.where(F.col("id").isNull()).select("seq", "ts", "op", "id", "copy").dropDuplicates(["seq"])
     create = F.col("op") == "create"
     return new.select(
         "seq", "ts", "op", "id",
         F.when(create, F.lit(201)).otherwise(F.lit(200)).cast("int").alias("code"),
-        *[F.when(create, F.col(c)).alias(c) for c in ("title", "tags", "body")],
+        F.when(create, _version()).alias("version"),
         F.lit(None).cast("timestamp_ntz").alias("edited_at"),
         create.alias("alive"), F.when(create, F.col("seq")).alias("note_seq"),
         F.when(create, F.col("ts")).alias("note_created_at"))
@@ -189,7 +219,7 @@ def unkeyed_effects(commands: DataFrame) -> DataFrame:
 def applied_effects(spark: SparkSession, root: str) -> DataFrame:
     """The apply sink's final content: one row per command (latest revision)."""
     effects = latest_per_key(read_batches(spark, f"{root}/effects", EFFECTS_DDL), ["seq"])
-    return effects.select("seq", "op", "id", "code", "title", "tags", "body", "edited_at")
+    return with_contents(spark, root, effects).select("seq", "op", "id", "code", "title", "tags", "body", "edited_at")
 
 
 def window_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ BATCH = "_batch"
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Append one micro-batch's rows (a replayed batch appends identical rows)."""
-    df.write.mode("append").parquet(f"{root}/{BATCH}={batch_id}")
+    df.write.mode("append").option("compression", "zstd").parquet(f"{root}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None,
