@@ -67,6 +67,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copy", F.monotonically_increasing_id() + F.lit(secrets.randbits(62)))
 
 
+def _without_contents(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in S.PAYLOAD_FIELDS})
+
+
 def _version():
     return F.struct("seq", "copy")
 
@@ -135,18 +139,19 @@ def _replay_touched(spark: SparkSession, root: str, touched: DataFrame, batch_id
 
 def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str, *,
                  files_per_batch: int | None = None, available_now: bool = True,
-                 window_counts: bool = False, accept=None, publish=None):
+                 window_counts: bool = False, contents: bool = True, accept=None, publish=None):
     """Run the apply stream from ``source`` over the seed ``notes``.
 
     Writes ``{root}/commands`` and ``{root}/effects`` revisions (and
-    ``{root}/counts`` revisions with ``window_counts``). ``accept(rows,
+    ``{root}/counts`` revisions with ``window_counts``). Without ``contents``, titles,
+    tags and bodies are not kept: enough for outcomes. ``accept(rows,
     batch_id)`` may leave out classified log rows before they count, and
     ``publish(effects, batch_id, since)`` gets each batch's new effects once written;
     what their commands wrote came in batches after ``since``.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A line that is delivered again in a later batch only repeats its answer, so no seqs are kept for it.
-        rows = classify_rows(batch)
+        rows = classify_rows(batch) if contents else _without_contents(classify_rows(batch))
         rows = rows if accept is None else accept(rows, batch_id)
         write_batch(_numbered(rows.where(F.col("reason").isNull()).select(*S.COMMAND_COLUMNS)), f"{root}/commands", batch_id)
         new = read_batches(spark, f"{root}/commands", STORED_DDL, upto=batch_id, after=batch_id - 1)
@@ -166,7 +171,7 @@ def apply_stream(spark: SparkSession, source: str, notes: DataFrame, root: str,
             _keep_last(spark, root, revised, batch_id)
         revised.unpersist()
 
-    _seed_levels(spark, root, notes)
+    _seed_levels(spark, root, notes if contents else _without_contents(notes))
     builder = request_stream(spark, source, files_per_batch).writeStream.foreachBatch(each_batch)
     return _run(builder, f"{root}/_checkpoint", available_now)
 

@@ -58,7 +58,7 @@ def bounded_outcomes(spark: SparkSession, source: str, notes: DataFrame, root: s
         write_batch(_outcomes(spark, root, start, end, batch_id), f"{root}/outcomes", batch_id)
 
     return apply_stream(spark, source, notes, root, files_per_batch=files_per_batch, available_now=available_now,
-                        accept=accept, publish=publish)
+                        contents=False, accept=accept, publish=publish)
 
 
 def emit_rest(spark: SparkSession, root: str) -> None:

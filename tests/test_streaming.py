@@ -213,3 +213,25 @@ def test_contents_are_written_once(spark):
     assert [r.body for r in applied_effects(spark, root).collect()] == [text] * 49
     assert "body" not in spark.read.parquet(f"{root}/effects").columns
     assert spark.read.parquet(f"{root}/commands").where(F.col("body").isNotNull()).count() == 2
+
+
+def _one_note(spark, path):
+    """Tables of a note that is created, read and missed once; made up for the test."""
+    import datetime as dt
+
+    from jotbook import schema as S
+    at = dt.datetime(2024, 3, 1)
+    rows = [(1, at, "POST", "/notes", "a", '{"body":"text"}', "10.0.0.1", at), (2, at, "GET", "/notes/a", None, None, "10.0.0.1", at),
+            (3, at, "GET", "/notes/b", None, None, "10.0.0.1", at)]
+    spark.createDataFrame(rows, S.NOTE_REQUESTS).write.parquet(f"{path}/note_requests.parquet")
+    spark.createDataFrame([(0, "c", "title", None, "text", at, None)], S.NOTES).write.parquet(f"{path}/notes.parquet")
+    return str(path)
+
+
+def test_bounded_stream_keeps_no_contents(spark, tmp_path):
+    from jotbook.streaming.bounded import bounded_outcomes, emit_rest, emitted_outcomes
+    folder, root = _one_note(spark, tmp_path / "tables"), str(tmp_path / "run")
+    bounded_outcomes(spark, f"{folder}/note_requests*.parquet", read_notes(spark, folder), root)
+    emit_rest(spark, root)
+    assert {r.seq: r.code for r in emitted_outcomes(spark, root).collect()} == {1: 201, 2: 200, 3: 404}
+    assert spark.read.parquet(f"{root}/commands").where("title IS NOT NULL OR body IS NOT NULL").count() == 0
