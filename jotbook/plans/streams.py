@@ -38,7 +38,7 @@ def stream_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outcome_counts_15min(spark: SparkSession, folder: str) -> DataFrame:
     """Commands and misses per 15-minute window and op, on the stream."""
     root = scratch_path(spark, "stream_counts")
-    apply_stream(spark, table_source(folder), read_notes(spark, folder), root, window_counts=True)
+    apply_stream(spark, table_source(folder), read_notes(spark, folder), root, window_counts=True, contents=False)
     return window_counts(spark, root)
 
 

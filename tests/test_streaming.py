@@ -235,3 +235,13 @@ def test_bounded_stream_keeps_no_contents(spark, tmp_path):
     emit_rest(spark, root)
     assert {r.seq: r.code for r in emitted_outcomes(spark, root).collect()} == {1: 201, 2: 200, 3: 404}
     assert spark.read.parquet(f"{root}/commands").where("title IS NOT NULL OR body IS NOT NULL").count() == 0
+
+
+def test_window_counts_keep_no_contents(spark, tmp_path, monkeypatch):
+    from jotbook.plans.streams import stream_outcome_counts_15min
+    kept = tmp_path / "kept"
+    monkeypatch.setattr("jotbook.session.checkpoint_dir", lambda spark: str(kept))
+    counts = stream_outcome_counts_15min(spark, _one_note(spark, tmp_path / "tables")).collect()
+    assert {(r.op, r.n_commands, r.n_misses) for r in counts} == {("create", 1, 0), ("get", 2, 1)}
+    commands = spark.read.parquet(*(str(path / "commands") for path in kept.glob("stream_counts-*")))
+    assert commands.where("title IS NOT NULL OR body IS NOT NULL").count() == 0
