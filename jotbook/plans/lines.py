@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotbook.operators.replay import replay_snapshot
-from jotbook.plans.context import LogRun, publish
+from jotbook import schema as S
+from jotbook.operators.delivery import distinct_deliveries
+from jotbook.operators.ordered import SeqBuckets
+from jotbook.operators.replay import judge, lifecycle, replay_snapshot, replay_states
+from jotbook.plans.context import publish
+from jotbook.plans.ingest import classify_rows
 from jotbook.plans.replay_jobs import CURRENT_NOTES_CTE, REPLAY_OUTCOMES_CTE, VERSIONS_CTE
+from jotbook.session import materialize
+from jotbook.sources import read_note_requests, read_notes
 
 
 def lines_of(body: Column) -> Column:
@@ -24,23 +30,31 @@ def note_line_origins(spark: SparkSession, folder: str) -> DataFrame:
     version that added it, so what versions added is reduced to one row a line by an aggregate
     that combines map-side, however often a note was edited.
     """
-    run = LogRun(spark, folder)
-    from_log, from_export = F.lit(True).alias("logged"), F.lit(False).alias("logged")
-    exported = run.notes.select(F.col("seq").alias("note_seq"), from_export, "seq", lines_of(F.col("body")).alias("lines"))
-    created = run.commands.where(F.col("op") == "create").select(
-        F.col("seq").alias("note_seq"), from_log, "seq", lines_of(F.col("body")).alias("lines"))
-    updated = run.states.where((F.col("op") == "update") & F.col("hit")).select(
-        F.col("before.note_seq").alias("note_seq"), from_log, "seq",
+    # Titles and tags are left out, and the client comes with its command, so that texts move as seldom as can be.
+    unused = {"title": F.lit(None).cast("string"), "tags": F.lit(None).cast("array<string>")}
+    log = classify_rows(read_note_requests(spark, folder)).where(
+        F.col("reason").isNull() & F.col("op").isin("create", "update", "delete"))
+    commands = materialize(distinct_deliveries(log.select("seq", "ts", "op", "id", "body", F.col("remote_addr").alias("client")), "seq")
+                           .withColumns(unused), "bodies")
+    notes = read_notes(spark, folder).withColumns(unused)
+    writes = materialize(judge(commands.where(F.col("op").isin(*S.WRITE_OPS)), lifecycle(notes, commands)).where("hit"), "writes")
+    updates = replay_states(notes, commands, writes, SeqBuckets.fit(commands)).where(F.col("op") == "update")
+
+    from_log = F.struct(F.lit(True).alias("logged"), "seq", "client").alias("version")
+    from_export = F.struct(F.lit(False).alias("logged"), "seq", F.lit(None).cast("string").alias("client")).alias("version")
+    exported = notes.select(F.col("seq").alias("note_seq"), from_export, lines_of(F.col("body")).alias("lines"))
+    created = commands.where(F.col("op") == "create").select(
+        F.col("seq").alias("note_seq"), from_log, lines_of(F.col("body")).alias("lines"))
+    updated = updates.select(
+        F.col("before.note_seq").alias("note_seq"), from_log,
         F.array_except(lines_of(F.col("body")), lines_of(F.col("before.body"))).alias("lines"))
     added = (exported.unionByName(created).unionByName(updated)
-             .select("note_seq", F.struct("logged", "seq").alias("version"), F.explode("lines").alias("line"))
+             .select("note_seq", "version", F.explode("lines").alias("line"))
              .groupBy("note_seq", "line").agg(F.max("version").alias("since")))
-    current = replay_snapshot(run.notes, run.commands).select(
+    current = replay_snapshot(notes, commands).select(
         F.col("seq").alias("note_seq"), "id", F.explode(lines_of(F.col("body"))).alias("line"))
-    clients = run.classified.select(F.col("seq").alias("since_seq"), F.lit(True).alias("logged"), F.col("remote_addr").alias("client"))
-    dated = current.join(added, ["note_seq", "line"]).select("*", "since.logged", F.col("since.seq").alias("since_seq"))
-    return publish(dated.join(clients, ["since_seq", "logged"], "left")
-                   .select("note_seq", "id", "line", "since_seq", "client"), "line_origins")
+    return publish(current.join(added, ["note_seq", "line"]).select(
+        "note_seq", "id", "line", F.col("since.seq").alias("since_seq"), "since.client"), "line_origins")
 
 
 # Reference SQL (DuckDB, tables as views): a line dates from the first version after the last one without it.

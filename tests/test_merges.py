@@ -93,3 +93,16 @@ def test_lines_date_from_their_last_return(spark, tmp_path):
     found = {(r.note_seq, r.line): (r.since_seq, r.client) for r in lines.note_line_origins(spark, folder).collect()}
     assert found == {(0, "a"): (101, "y"), (0, "b"): (103, "z"), (0, "c"): (0, None), (2, " \r"): (2, None),
                      (2, "z"): (2, None), (102, "new"): (102, "x")}
+
+
+def test_line_origins_write_no_titles(spark, tmp_path, monkeypatch):
+    """Lines come from bodies alone, so no table on the way to them holds titles."""
+    kept = tmp_path / "kept"
+    monkeypatch.setattr("jotbook.session.checkpoint_dir", lambda spark: str(kept))
+    folder = str(tmp_path / "tables")
+    _folder(spark, folder, [("a", None, "one")], [(1, "x", "PUT", "a", {"title": "T", "body": "one\ntwo"}),
+                                                  (2, "y", "POST", "b", {"title": "U", "body": "two"})])
+    found = {(r.id, r.line): (r.since_seq, r.client) for r in lines.note_line_origins(spark, folder).collect()}
+    assert found == {("a", "one"): (0, None), ("a", "two"): (100, "x"), ("b", "two"): (101, "y")}
+    written = [spark.read.parquet(str(path)) for path in kept.iterdir()]
+    assert written and not any(table.where(F.col("title").isNotNull()).count() for table in written if "title" in table.columns)
